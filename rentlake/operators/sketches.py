@@ -1,0 +1,46 @@
+"""Bounded-memory summaries: frequent items by Misra-Gries counters.
+
+Each partition keeps at most ``capacity`` counters, merging one Arrow batch
+at a time; when the counters overflow, the ``capacity+1``-th largest count
+is subtracted from all and non-positive counters are dropped.  Per-partition
+estimates never exceed the true count and undercount by at most
+``rows / (capacity + 1)``.  Summing the partitions' counters (a distributed
+group-by) keeps that bound for the whole table, so no step holds more than
+``capacity`` counters plus one batch.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rentlake.session import ship_package
+
+
+def _summarise(column: str, capacity: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters = pd.Series(dtype="int64")
+        for pdf in batches:
+            counts = pdf[column].dropna().astype("int64").value_counts()
+            counters = counters.add(counts, fill_value=0).astype("int64")
+            if len(counters) > capacity:
+                cut = int(counters.nlargest(capacity + 1).iloc[-1])
+                counters = counters[counters > cut] - cut
+        yield pd.DataFrame({"item": counters.index.astype("int64"),
+                            "count": counters.to_numpy(dtype="int64")})
+    return run
+
+
+def frequent_item_counts(df: DataFrame, column: str, capacity: int) -> DataFrame:
+    """Estimated counts ``(item, count)`` of a bigint column's most frequent values.
+
+    Every value whose true count exceeds ``rows / (capacity + 1)`` is present;
+    each estimate is at most that much below the true count.
+    """
+    ship_package(df.sparkSession)
+    partials = df.select(F.col(column).cast("bigint").alias(column)).mapInPandas(
+        _summarise(column, capacity), "item bigint, count bigint")
+    return partials.groupBy("item").agg(F.sum("count").alias("count"))
