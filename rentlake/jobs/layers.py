@@ -315,3 +315,11 @@ def run_export_orders_by_month(spark: SparkSession, source_dir: str) -> DataFram
     from rentlake.session import new_work_dir
     return export_orders_by_month(spark, inputs.cleansed_orders(spark, source_dir),
                                   new_work_dir(spark, "lake"))
+
+
+def run_publish_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the three marts into one lake; one report row per table written."""
+    root = _organized_lake(spark, source_dir)
+    reports = [publish_mart(spark, root, mart, strict=False).select(F.lit(mart).alias("mart"), "*")
+               for mart in (RENTAL, REVENUE, PERFORMANCE)]
+    return reports[0].unionByName(reports[1]).unionByName(reports[2])

@@ -57,7 +57,8 @@ def map_matching_columns(df: DataFrame, selector: FieldSelector, rewrite: FieldR
     ])
 
 
-def _to_date(c: Column, field: T.StructField) -> Column:
+def to_date_rule(c: Column, field: T.StructField) -> Column:
+    """The date rule: strict ``yyyy-MM-dd`` text, or the UTC day of an instant."""
     if isinstance(field.dataType, T.StringType):
         return parse_iso_date(c)
     return F.to_date(c)
@@ -75,7 +76,7 @@ def cleanse_columns(df: DataFrame) -> DataFrame:
         if is_string(f):
             c = normalize_text(c)
         if is_date_named(f):
-            c = _to_date(c, f)
+            c = to_date_rule(c, f)
         if is_status(f):
             c = decode_status(c)
         columns.append(c.alias(f.name))

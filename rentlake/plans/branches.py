@@ -60,3 +60,28 @@ def run_late_return_rate_by_branch_month(spark: SparkSession, source_dir: str) -
 def run_branch_kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return branch_kpi_summary(inputs.current_orders(spark, source_dir),
                               inputs.cleansed(spark, source_dir, "loc_agencia"))
+
+
+_CUR = inputs.CURRENT_ORDERS_SQL
+
+#: DuckDB statement of late-return shares per branch and month.
+LATE_RETURN_RATE_BY_BRANCH_MONTH_SQL = (
+    "SELECT cd_agencia, year(dt_locacao) AS ano, month(dt_locacao) AS mes, count(*) AS returned, "
+    "count(*) FILTER (WHERE dt_entrega > dt_devolucao_prevista) AS late, "
+    "count(*) FILTER (WHERE dt_entrega > dt_devolucao_prevista) / count(*) AS late_rate, "
+    "avg((floor(epoch(dt_entrega)) - floor(epoch(dt_devolucao_prevista))) / 3600.0) "
+    "FILTER (WHERE dt_entrega > dt_devolucao_prevista) AS avg_hours_late "
+    f"FROM ({_CUR}) WHERE dt_locacao IS NOT NULL AND dt_devolucao_prevista IS NOT NULL "
+    "AND dt_entrega IS NOT NULL GROUP BY ALL")
+
+#: DuckDB statement of the branch KPI table.
+BRANCH_KPI_SUMMARY_SQL = (
+    "SELECT b.cd_agencia, b.nm_agencia AS nome_agencia, coalesce(k.rentals, 0) AS rentals, k.revenue, "
+    "k.avg_days, k.late_share, k.one_way_share, coalesce(k.open_rentals, 0) AS open_rentals "
+    f"FROM ({inputs.CLEANSED_SQL['loc_agencia']}) b LEFT JOIN (SELECT cd_agencia, count(*) AS rentals, "
+    "sum(vl_total) AS revenue, avg(qt_dias) AS avg_days, "
+    "count(*) FILTER (WHERE dt_entrega > dt_devolucao_prevista) / nullif(count(*) FILTER "
+    "(WHERE dt_entrega IS NOT NULL AND dt_devolucao_prevista IS NOT NULL), 0) AS late_share, "
+    "count(*) FILTER (WHERE cd_agencia_devolucao <> cd_agencia) / nullif(count(cd_agencia_devolucao), 0) "
+    "AS one_way_share, count(*) FILTER (WHERE status = 'Ativo' AND dt_entrega IS NULL) AS open_rentals "
+    f"FROM ({_CUR}) GROUP BY cd_agencia) k ON b.cd_agencia = k.cd_agencia")

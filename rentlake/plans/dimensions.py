@@ -150,3 +150,54 @@ def run_dim_branch(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_dim_branch_geo(spark: SparkSession, source_dir: str) -> DataFrame:
     return dim_branch_geo(inputs.cleansed(spark, source_dir, "loc_agencia"),
                           run_dim_location_matched(spark, source_dir))
+
+
+_C = inputs.CLEANSED_SQL
+
+#: DuckDB statement of the time dimension.
+DIM_TIME_SQL = (f"SELECT data, year(data) AS ano, month(data) AS mes FROM "
+                f"(SELECT DISTINCT dt_locacao AS data FROM ({inputs.CLEANSED_ORDERS_SQL}))")
+
+#: DuckDB statement of the revenue mart's customer dimension.
+DIM_CUSTOMER_TYPED_SQL = (
+    f"SELECT c.cd_cliente AS id_cliente, c.nm_cliente AS nome_cliente, t.nm_tp_cliente AS tipo_cliente "
+    f"FROM ({_C['loc_cliente']}) c LEFT JOIN ({_C['loc_tp_cliente']}) t ON c.cd_tp_cliente = t.cd_tp_cliente")
+
+#: DuckDB statement of the rental mart's customer dimension.
+DIM_CUSTOMER_LICENCE_SQL = (
+    f"SELECT cd_cliente AS id_cliente, nm_cliente AS nome_cliente, cd_tp_cliente AS tipo_cliente, "
+    f"nr_habilitacao AS numero_habilitacao FROM ({_C['loc_cliente']})")
+
+#: DuckDB statement of the shared vehicle dimension.
+DIM_VEHICLE_SQL = (
+    f"SELECT nr_placa AS id_veiculo, cd_modelo AS id_modelo, tp_automovel AS tipo_automovel, "
+    f"tp_combustivel AS tipo_combustivel FROM ({inputs.CLEANSED_VEHICLES_SQL})")
+
+#: DuckDB statement of the performance mart's vehicle dimension.
+DIM_VEHICLE_MAKER_SQL = (
+    f"SELECT v.nr_placa AS id_veiculo, m.nm_modelo AS modelo, f.cd_fabricante AS fabricante_cd, "
+    f"f.nm_fabricante AS fabricante_nome, v.tp_automovel AS tipo_automovel, "
+    f"v.tp_combustivel AS tipo_combustivel FROM ({inputs.CLEANSED_VEHICLES_SQL}) v "
+    f"LEFT JOIN ({_C['loc_modelo']}) m ON v.cd_modelo = m.cd_modelo "
+    f"LEFT JOIN ({_C['loc_fabricante']}) f ON m.cd_fabricante = f.cd_fabricante")
+
+_LOCATION = ("SELECT c.cd_cidade AS id_cidade, c.nm_cidade AS nome_cidade, {state} AS id_estado, "
+             "s.nm_estado AS nome_estado, s.sigla_estado FROM ({cities}) c LEFT JOIN ({states}) s "
+             "ON c.cd_estado = s.cd_estado")
+
+#: DuckDB statement of the rental mart's location dimension.
+DIM_LOCATION_SQL = _LOCATION.format(state="c.cd_estado", cities=_C["loc_cidade"], states=_C["loc_estado"])
+
+#: DuckDB statement of the performance mart's location dimension.
+DIM_LOCATION_MATCHED_SQL = _LOCATION.format(state="s.cd_estado", cities=_C["loc_cidade"],
+                                            states=_C["loc_estado"])
+
+#: DuckDB statement of the rental mart's branch dimension.
+DIM_BRANCH_SQL = (f"SELECT cd_agencia AS id_agencia, nm_agencia AS nome_agencia, cd_cidade AS id_cidade "
+                  f"FROM ({_C['loc_agencia']})")
+
+#: DuckDB statement of the performance mart's branch dimension.
+DIM_BRANCH_GEO_SQL = (
+    f"SELECT b.cd_agencia AS id_agencia, b.nm_agencia AS nome_agencia, l.id_cidade, l.nome_cidade, "
+    f"l.id_estado, l.nome_estado, l.sigla_estado FROM ({_C['loc_agencia']}) b "
+    f"LEFT JOIN ({DIM_LOCATION_MATCHED_SQL}) l ON b.cd_cidade = l.id_cidade")

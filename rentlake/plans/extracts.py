@@ -54,3 +54,22 @@ def run_active_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return order_totals(inputs.cleansed_orders(spark, source_dir))
+
+
+_C = inputs.CLEANSED_SQL
+
+#: DuckDB statement of cleansed customer rows per type code.
+CUSTOMERS_PER_TYPE_SQL = (f"SELECT cd_tp_cliente, count(*) AS total_clientes "
+                          f"FROM ({_C['loc_cliente']}) GROUP BY cd_tp_cliente")
+
+#: DuckDB statement of customers paired with items whose order number equals the customer code.
+CUSTOMER_RENTAL_ITEMS_SQL = (
+    f"SELECT c.cd_cliente, c.nm_cliente, c.cd_tp_cliente, i.vl_diaria, i.nr_pedido "
+    f"FROM ({_C['loc_cliente']}) c JOIN ({_C['loc_item_locacao']}) i ON c.cd_cliente = i.nr_pedido")
+
+#: DuckDB statement of the cleansed orders with status Ativo.
+ACTIVE_ORDERS_SQL = f"SELECT * FROM ({inputs.CLEANSED_ORDERS_SQL}) WHERE status = 'Ativo'"
+
+#: DuckDB statement of all cleansed orders with days times total.
+ORDER_TOTALS_SQL = (f"SELECT *, qt_dias * CAST(vl_total AS DOUBLE) AS total_calculado "
+                    f"FROM ({inputs.CLEANSED_ORDERS_SQL})")

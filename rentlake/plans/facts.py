@@ -179,3 +179,55 @@ def run_fact_vehicle_performance_by_item(spark: SparkSession, source_dir: str) -
                                             inputs.distinct_items(spark, source_dir),
                                             inputs.cleansed_vehicles(spark, source_dir),
                                             dimensions.run_dim_branch_geo(spark, source_dir))
+
+
+_C = inputs.CLEANSED_SQL
+_PLATE_NUMBER = "TRY_CAST(v.id_veiculo AS BIGINT)"
+
+#: DuckDB statement of the rental fact (default vehicle link).
+FACT_RENTAL_SQL = (
+    f"SELECT o.nr_pedido AS id_locacao, o.dt_locacao AS data_locacao, o.dt_entrega AS data_entrega, "
+    f"o.qt_dias AS quantidade_dias, o.vl_total AS valor_total, o.status AS status_locacao, "
+    f"c.id_cliente, v.id_veiculo, b.id_agencia, l.id_cidade, l.nome_cidade, l.nome_estado, l.sigla_estado "
+    f"FROM ({inputs.CLEANSED_ORDERS_SQL}) o "
+    f"JOIN ({dimensions.DIM_CUSTOMER_LICENCE_SQL}) c ON o.cd_cliente = c.id_cliente "
+    f"JOIN ({dimensions.DIM_VEHICLE_SQL}) v ON o.nr_pedido = {_PLATE_NUMBER} "
+    f"JOIN ({dimensions.DIM_BRANCH_SQL}) b ON o.cd_agencia = b.id_agencia "
+    f"LEFT JOIN ({dimensions.DIM_LOCATION_SQL}) l ON b.id_cidade = l.id_cidade")
+
+#: DuckDB statement of the revenue fact (default vehicle link).
+FACT_REVENUE_SQL = (
+    f"SELECT c.id_cliente, v.id_veiculo, sum(o.vl_total) AS receita_total, sum(o.qt_dias) AS dias_totais "
+    f"FROM ({inputs.CLEANSED_ORDERS_SQL}) o "
+    f"JOIN ({dimensions.DIM_CUSTOMER_TYPED_SQL}) c ON o.cd_cliente = c.id_cliente "
+    f"JOIN ({dimensions.DIM_VEHICLE_SQL}) v ON o.nr_pedido = {_PLATE_NUMBER} "
+    f"GROUP BY c.id_cliente, v.id_veiculo")
+
+#: DuckDB statement of the revenue fact linked through rental items.
+FACT_REVENUE_BY_ITEM_SQL = (
+    f"SELECT c.id_cliente, v.id_veiculo, sum(o.vl_total) AS receita_total, sum(o.qt_dias) AS dias_totais "
+    f"FROM ({inputs.CLEANSED_ORDERS_SQL}) o "
+    f"JOIN ({_C['loc_item_locacao']}) i ON o.nr_pedido = i.nr_pedido "
+    f"JOIN ({dimensions.DIM_VEHICLE_SQL}) v ON i.nr_placa = v.id_veiculo "
+    f"JOIN ({dimensions.DIM_CUSTOMER_TYPED_SQL}) c ON o.cd_cliente = c.id_cliente "
+    f"GROUP BY c.id_cliente, v.id_veiculo")
+
+_PERFORMANCE = (
+    "SELECT g.plate AS id_veiculo, b.id_agencia, g.quantidade_locacoes, g.total_dias_locados, "
+    "g.total_receita, CAST(g.total_receita AS DOUBLE) / nullif(g.amounts, 0) AS media_receita_por_locacao, "
+    "b.id_cidade, b.nome_cidade, b.id_estado, b.nome_estado, b.sigla_estado FROM ("
+    "SELECT v.nr_placa AS plate, o.cd_agencia AS branch, count(*) AS quantidade_locacoes, "
+    "sum(o.qt_dias) AS total_dias_locados, sum(o.vl_total) AS total_receita, count(o.vl_total) AS amounts "
+    "FROM ({orders}) o {link} GROUP BY v.nr_placa, o.cd_agencia) g "
+    "LEFT JOIN ({branches}) b ON g.branch = b.id_agencia")
+
+#: DuckDB statement of the vehicle-performance fact (default vehicle link).
+FACT_VEHICLE_PERFORMANCE_SQL = _PERFORMANCE.format(
+    orders=inputs.CLEANSED_ORDERS_SQL, branches=dimensions.DIM_BRANCH_GEO_SQL,
+    link=f"JOIN ({inputs.CLEANSED_VEHICLES_SQL}) v ON o.nr_pedido = TRY_CAST(v.nr_placa AS BIGINT)")
+
+#: DuckDB statement of the vehicle-performance fact linked through rental items.
+FACT_VEHICLE_PERFORMANCE_BY_ITEM_SQL = _PERFORMANCE.format(
+    orders=inputs.CLEANSED_ORDERS_SQL, branches=dimensions.DIM_BRANCH_GEO_SQL,
+    link=(f"JOIN ({_C['loc_item_locacao']}) i ON o.nr_pedido = i.nr_pedido "
+          f"JOIN ({inputs.CLEANSED_VEHICLES_SQL}) v ON i.nr_placa = v.nr_placa"))

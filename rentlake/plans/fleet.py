@@ -170,3 +170,52 @@ def run_model_popularity_by_state(spark: SparkSession, source_dir: str) -> DataF
                                      inputs.cleansed(spark, source_dir, "loc_agencia"),
                                      inputs.cleansed(spark, source_dir, "loc_cidade"),
                                      inputs.cleansed(spark, source_dir, "loc_estado"))
+
+
+_CUR = inputs.CURRENT_ORDERS_SQL
+_C = inputs.CLEANSED_SQL
+
+#: DuckDB statement of the top three plates by rented days per branch.
+TOP_VEHICLES_PER_BRANCH_SQL = (
+    "SELECT cd_agencia, rank, nr_placa, rentals, rented_days FROM (SELECT *, CAST(row_number() OVER "
+    "(PARTITION BY cd_agencia ORDER BY rented_days DESC, nr_placa) AS INTEGER) AS rank FROM ("
+    "SELECT o.cd_agencia, p.nr_placa, count(*) AS rentals, coalesce(sum(o.qt_dias), 0.0) AS rented_days "
+    f"FROM (SELECT DISTINCT nr_pedido, nr_placa FROM ({_C['loc_item_locacao']})) p JOIN ({_CUR}) o "
+    "ON p.nr_pedido = o.nr_pedido WHERE o.cd_agencia IS NOT NULL GROUP BY ALL)) WHERE rank <= 3")
+
+#: DuckDB statement of distinct plates per branch, fuel and body type.
+BRANCH_FLEET_MIX_SQL = (f"SELECT cd_agencia, tp_combustivel, tp_automovel, count(DISTINCT nr_placa) AS vehicles "
+                        f"FROM ({_C['loc_veiculo']}) GROUP BY ALL")
+
+#: DuckDB statement of the five most rented models per state.
+MODEL_POPULARITY_BY_STATE_SQL = (
+    "SELECT sigla_estado, rank, modelo, rentals FROM (SELECT *, CAST(row_number() OVER (PARTITION BY "
+    "sigla_estado ORDER BY rentals DESC, modelo ASC NULLS LAST) AS INTEGER) AS rank FROM ("
+    "SELECT s.sigla_estado, v.nm_modelo AS modelo, count(*) AS rentals "
+    f"FROM ({_C['loc_item_locacao']}) i JOIN ({_CUR}) o ON i.nr_pedido = o.nr_pedido "
+    f"LEFT JOIN ({inputs.CLEANSED_VEHICLES_SQL}) v ON i.nr_placa = v.nr_placa "
+    f"LEFT JOIN ({_C['loc_agencia']}) b ON o.cd_agencia = b.cd_agencia "
+    f"LEFT JOIN ({_C['loc_cidade']}) c ON b.cd_cidade = c.cd_cidade "
+    f"LEFT JOIN ({_C['loc_estado']}) s ON c.cd_estado = s.cd_estado GROUP BY ALL)) WHERE rank <= 5")
+
+#: DuckDB statement of orders and plates out on rent at noon of each day (by brute force).
+DAILY_FLEET_OCCUPANCY_SQL = (
+    "WITH d AS (SELECT CAST(t AS DATE) AS dia, t + INTERVAL 12 HOUR AS noon FROM "
+    "range(TIMESTAMPTZ '2019-01-01 00:00:00+00', TIMESTAMPTZ '2025-01-01 00:00:00+00', INTERVAL 1 DAY) r(t)), "
+    f"o AS (SELECT nr_pedido, dt_locacao, dt_entrega, status FROM ({_CUR}) WHERE dt_locacao IS NOT NULL), "
+    f"p AS (SELECT DISTINCT nr_pedido, nr_placa FROM ({_C['loc_item_locacao']})), "
+    "out AS (SELECT d.dia, o.nr_pedido FROM d JOIN o ON o.dt_locacao <= d.noon AND "
+    "(o.dt_entrega > d.noon OR (o.dt_entrega IS NULL AND o.status = 'Ativo'))) "
+    "SELECT d.dia, (SELECT count(*) FROM out WHERE out.dia = d.dia) AS orders_on_rent, "
+    "(SELECT count(DISTINCT p.nr_placa) FROM out JOIN p USING (nr_pedido) WHERE out.dia = d.dia) "
+    "AS vehicles_on_rent FROM d")
+
+#: DuckDB statement of double bookings (by brute force over pairs of one plate).
+OVERLAPPING_VEHICLE_RENTALS_SQL = (
+    f"WITH p AS (SELECT DISTINCT nr_pedido, nr_placa FROM ({_C['loc_item_locacao']})), "
+    f"i AS (SELECT p.nr_placa, o.nr_pedido, o.dt_locacao AS s, o.dt_entrega AS e FROM p JOIN ({_CUR}) o "
+    "USING (nr_pedido) WHERE o.dt_locacao IS NOT NULL AND (o.dt_entrega IS NULL OR o.dt_entrega > o.dt_locacao)) "
+    "SELECT a.nr_placa, a.nr_pedido AS nr_pedido_a, b.nr_pedido AS nr_pedido_b, greatest(a.s, b.s) AS overlap_start, "
+    "CASE WHEN a.e IS NULL THEN b.e WHEN b.e IS NULL THEN a.e ELSE least(a.e, b.e) END AS overlap_end "
+    "FROM i a JOIN i b ON a.nr_placa = b.nr_placa AND a.nr_pedido < b.nr_pedido "
+    "AND (b.e IS NULL OR a.s < b.e) AND (a.e IS NULL OR b.s < a.e)")

@@ -42,3 +42,10 @@ def run_branch_flow_components(spark: SparkSession, source_dir: str) -> DataFram
 
 def run_branch_flow_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     return branch_flow_rank(spark, run_branch_flow_matrix(spark, source_dir))
+
+
+#: DuckDB statement of returned rentals per (pick-up, return) branch pair.
+BRANCH_FLOW_MATRIX_SQL = (
+    "SELECT cd_agencia AS origem, cd_agencia_devolucao AS destino, count(*) AS trips, "
+    f"cd_agencia <> cd_agencia_devolucao AS one_way FROM ({inputs.CURRENT_ORDERS_SQL}) "
+    "WHERE cd_agencia IS NOT NULL AND cd_agencia_devolucao IS NOT NULL GROUP BY ALL")

@@ -14,6 +14,7 @@ from rentlake.operators.cleanse import (clean_orders, clean_table, clean_vehicle
 from rentlake.operators.versions import latest_versions
 from rentlake.session import use_utc
 from rentlake.sources.lake import read_exported_table
+from rentlake.sources.schemas import DECLARED_COLUMNS as _DECLARED
 
 
 def raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -55,3 +56,64 @@ def current_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 def distinct_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rental items after the generic cleansing rules (exact repeats removed)."""
     return cleansed(spark, source_dir, "loc_item_locacao")
+
+
+# ---------------------------------------------------------------------------
+# The same inputs stated in DuckDB SQL over the raw tables (one view per
+# source table, named like it).  They state what the cleansing rules return,
+# for checking the Spark plans against an independent engine.
+
+_ISO_DATE_SQL = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+
+
+def _cleansed_columns_sql(table: str) -> str:
+    cols = []
+    for name, dtype in _DECLARED[table]:
+        expr = name
+        if dtype == "string":
+            expr = f"trim(lower({expr}), ' ')"
+        if "data" in name.lower() and dtype in ("string", "date", "timestamp"):
+            if dtype == "string":
+                expr = (f"CASE WHEN regexp_full_match({expr}, '{_ISO_DATE_SQL}') "
+                        f"THEN CAST(try_strptime({expr}, '%Y-%m-%d') AS DATE) END")
+            else:
+                expr = f"CAST({expr} AS DATE)"
+        if name.lower() == "status":
+            expr = f"CASE {expr} WHEN 'a' THEN 'Ativo' WHEN 'i' THEN 'Inativo' ELSE 'Desconhecido' END"
+        cols.append(f"{expr} AS {name}")
+    return ", ".join(cols)
+
+
+def _cleansed_sql(table: str) -> str:
+    return f"SELECT {_cleansed_columns_sql(table)} FROM (SELECT DISTINCT * FROM {table})"
+
+
+_LENGTH_SQL = ("(floor(epoch(dt_entrega)) - floor(epoch(dt_locacao))) / 86400.0")
+
+#: Each source table after the generic cleansing rules.
+CLEANSED_SQL = {t: _cleansed_sql(t) for t in _DECLARED}
+
+#: Every distinct order version, cleansed, with rental length and its product with the total.
+CLEANSED_ORDERS_SQL = (f"SELECT *, {_LENGTH_SQL} AS qt_dias, "
+                       f"{_LENGTH_SQL} * CAST(vl_total AS DOUBLE) AS valor_total_calculado "
+                       f"FROM ({CLEANSED_SQL['loc_pedido_locacao']})")
+
+_ORDER_VERSION_SQL = ", ".join(
+    f"{c} DESC NULLS LAST" for c, _ in _DECLARED["loc_pedido_locacao"]
+    if c not in ("nr_pedido", "dt_atualizacao"))
+
+#: The current (latest) raw version of each order.
+LATEST_ORDERS_SQL = (
+    "SELECT * EXCLUDE (__rank) FROM (SELECT *, row_number() OVER (PARTITION BY nr_pedido "
+    f"ORDER BY dt_atualizacao DESC, {_ORDER_VERSION_SQL}) AS __rank FROM loc_pedido_locacao) "
+    "WHERE __rank = 1")
+
+#: Current orders: the latest version of each order, cleansed, with rental length columns.
+CURRENT_ORDERS_SQL = (
+    f"SELECT *, {_LENGTH_SQL} AS qt_dias, {_LENGTH_SQL} * CAST(vl_total AS DOUBLE) AS valor_total_calculado "
+    f"FROM (SELECT {_cleansed_columns_sql('loc_pedido_locacao')} FROM ({LATEST_ORDERS_SQL}))")
+
+#: Cleansed vehicles with their cleansed models' name and manufacturer.
+CLEANSED_VEHICLES_SQL = (
+    f"SELECT v.*, m.nm_modelo, m.cd_fabricante FROM ({CLEANSED_SQL['loc_veiculo']}) v "
+    f"LEFT JOIN ({CLEANSED_SQL['loc_modelo']}) m ON v.cd_modelo = m.cd_modelo")

@@ -200,3 +200,71 @@ def run_quarantine_invalid_orders(spark: SparkSession, source_dir: str) -> DataF
                                      inputs.cleansed(spark, source_dir, "loc_cliente"),
                                      inputs.cleansed(spark, source_dir, "loc_agencia"),
                                      new_work_dir(spark, "lake"))
+
+
+_CUR = inputs.CURRENT_ORDERS_SQL
+
+#: DuckDB statement of the latest raw version per order.
+ORDERS_LATEST_VERSION_SQL = inputs.LATEST_ORDERS_SQL
+
+#: DuckDB statement of the published current-orders table.
+CURRENT_ORDERS_SNAPSHOT_SQL = _CUR
+
+_HISTORY_ORDER = ", ".join(
+    f"{c} ASC NULLS FIRST" for c in ["dt_atualizacao", "cd_cliente", "cd_funcionario", "cd_agencia",
+                                     "cd_agencia_devolucao", "dt_locacao", "dt_devolucao_prevista",
+                                     "dt_entrega", "vl_total", "status", "ds_observacao"])
+
+#: DuckDB statement of each order's version history.
+ORDER_STATUS_HISTORY_SQL = (
+    "SELECT nr_pedido, CAST(row_number() OVER w AS INTEGER) AS version, upper(trim(status, ' ')) AS status, "
+    "dt_entrega, vl_total, dt_atualizacao AS valid_from, lead(dt_atualizacao) OVER w AS valid_to, "
+    "lead(1) OVER w IS NULL AS is_current FROM (SELECT DISTINCT * FROM loc_pedido_locacao) "
+    f"WINDOW w AS (PARTITION BY nr_pedido ORDER BY {_HISTORY_ORDER})")
+
+#: DuckDB statement of the late current orders.
+LATE_RETURNS_SQL = (
+    "SELECT nr_pedido, cd_cliente, cd_agencia, dt_devolucao_prevista, dt_entrega, "
+    "(floor(epoch(dt_entrega)) - floor(epoch(dt_devolucao_prevista))) / 3600.0 AS hours_late "
+    f"FROM ({_CUR}) WHERE dt_entrega > dt_devolucao_prevista")
+
+#: DuckDB statement of open overdue rentals as of 2025-01-01 UTC.
+OPEN_OVERDUE_RENTALS_SQL = (
+    "SELECT nr_pedido, cd_cliente, cd_agencia, dt_devolucao_prevista, "
+    "(epoch(TIMESTAMPTZ '2025-01-01 00:00:00+00') - floor(epoch(dt_devolucao_prevista))) / 86400.0 "
+    f"AS days_overdue FROM ({_CUR}) WHERE status = 'Ativo' AND dt_entrega IS NULL "
+    "AND dt_devolucao_prevista < TIMESTAMPTZ '2025-01-01 00:00:00+00'")
+
+#: DuckDB statement of current orders per rental-length bucket.
+RENTAL_DURATION_HISTOGRAM_SQL = (
+    "WITH b AS (SELECT CASE WHEN qt_dias IS NULL THEN 'unknown' WHEN qt_dias < 0 THEN 'negative' "
+    "WHEN qt_dias < 1 THEN '0-1' WHEN qt_dias < 2 THEN '1-2' WHEN qt_dias < 3 THEN '2-3' "
+    "WHEN qt_dias < 7 THEN '3-7' WHEN qt_dias < 14 THEN '7-14' WHEN qt_dias < 30 THEN '14-30' "
+    f"ELSE '30+' END AS bucket FROM ({_CUR})), "
+    "names(bucket) AS (VALUES ('negative'), ('0-1'), ('1-2'), ('2-3'), ('3-7'), ('7-14'), ('14-30'), "
+    "('30+'), ('unknown')) "
+    "SELECT n.bucket, count(b.bucket) AS orders, count(b.bucket) / (SELECT count(*) FROM b) AS share "
+    "FROM names n LEFT JOIN b ON n.bucket = b.bucket GROUP BY n.bucket")
+
+#: DuckDB statement of current orders whose total disagrees with their items.
+ORDER_ITEM_RECONCILIATION_SQL = (
+    "SELECT o.nr_pedido, o.vl_total, CAST(i.items_total AS DECIMAL(38,2)) AS items_total, "
+    "coalesce(i.item_count, 0) AS item_count, CAST(o.vl_total - i.items_total AS DECIMAL(38,2)) AS difference "
+    f"FROM ({inputs.LATEST_ORDERS_SQL}) o LEFT JOIN (SELECT nr_pedido, sum(vl_diaria * qt_diarias) AS items_total, "
+    "count(*) AS item_count FROM (SELECT DISTINCT * FROM loc_item_locacao) GROUP BY nr_pedido) i "
+    "ON o.nr_pedido = i.nr_pedido "
+    "WHERE o.vl_total IS NULL OR i.items_total IS NULL OR o.vl_total <> i.items_total")
+
+#: DuckDB statement of the quarantined cleansed orders with their reasons.
+QUARANTINE_INVALID_ORDERS_SQL = (
+    "SELECT nr_pedido, dt_atualizacao, reasons FROM (SELECT o.nr_pedido, o.dt_atualizacao, "
+    "concat_ws(',', CASE WHEN o.dt_locacao IS NULL THEN 'null_start' END, "
+    "CASE WHEN o.qt_dias < 0 THEN 'return_before_start' END, "
+    "CASE WHEN o.vl_total < 0 THEN 'negative_total' END, "
+    "CASE WHEN c.cd_cliente IS NULL THEN 'unknown_customer' END, "
+    "CASE WHEN b.cd_agencia IS NULL THEN 'unknown_branch' END) AS reasons "
+    f"FROM ({inputs.CLEANSED_ORDERS_SQL}) o "
+    f"LEFT JOIN (SELECT DISTINCT cd_cliente FROM ({inputs.CLEANSED_SQL['loc_cliente']})) c "
+    "ON o.cd_cliente = c.cd_cliente "
+    f"LEFT JOIN (SELECT DISTINCT cd_agencia FROM ({inputs.CLEANSED_SQL['loc_agencia']})) b "
+    "ON o.cd_agencia = b.cd_agencia) WHERE reasons <> ''")

@@ -243,3 +243,99 @@ def run_top_customers_by_revenue(spark: SparkSession, source_dir: str) -> DataFr
 
 def run_employee_revenue_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     return employee_revenue_rank(inputs.current_orders(spark, source_dir))
+
+
+_CUR = inputs.CURRENT_ORDERS_SQL
+_C = inputs.CLEANSED_SQL
+
+#: DuckDB statement of monthly revenue per branch.
+MONTHLY_REVENUE_BY_BRANCH_SQL = (
+    "SELECT cd_agencia, year(dt_locacao) AS ano, month(dt_locacao) AS mes, count(*) AS rentals, "
+    "sum(vl_total) AS revenue, sum(qt_dias) AS rental_days, "
+    "CAST(sum(vl_total) AS DOUBLE) / nullif(count(vl_total), 0) AS avg_ticket "
+    f"FROM ({_CUR}) WHERE dt_locacao IS NOT NULL GROUP BY ALL")
+
+_BRANCH_STATE = (f"SELECT b.cd_agencia, s.sigla_estado FROM ({_C['loc_agencia']}) b "
+                 f"LEFT JOIN ({_C['loc_cidade']}) c ON b.cd_cidade = c.cd_cidade "
+                 f"LEFT JOIN ({_C['loc_estado']}) s ON c.cd_estado = s.cd_estado")
+
+#: DuckDB statement of revenue per state and month with the month share.
+REVENUE_BY_STATE_MONTH_SQL = (
+    "SELECT sigla_estado, ano, mes, rentals, revenue, "
+    "CAST(revenue AS DOUBLE) / nullif(CAST(sum(revenue) OVER (PARTITION BY ano, mes) AS DOUBLE), 0) "
+    "AS share_of_month FROM (SELECT g.sigla_estado, year(o.dt_locacao) AS ano, month(o.dt_locacao) AS mes, "
+    "count(*) AS rentals, sum(o.vl_total) AS revenue "
+    f"FROM ({_CUR}) o LEFT JOIN ({_BRANCH_STATE}) g ON o.cd_agencia = g.cd_agencia "
+    "WHERE o.dt_locacao IS NOT NULL GROUP BY ALL)")
+
+_ITEM_VEHICLE = (f"SELECT i.*, i.vl_diaria * i.qt_diarias AS revenue, v.nm_modelo, v.cd_fabricante, "
+                 f"v.tp_combustivel FROM ({_C['loc_item_locacao']}) i "
+                 f"LEFT JOIN ({inputs.CLEANSED_VEHICLES_SQL}) v ON i.nr_placa = v.nr_placa")
+
+#: DuckDB statement of item revenue rolled up by manufacturer and model.
+REVENUE_ROLLUP_MAKER_MODEL_SQL = (
+    "SELECT CASE grouping(fabricante, modelo) WHEN 0 THEN 'model' WHEN 1 THEN 'maker' ELSE 'all' END "
+    "AS level, fabricante, modelo, count(*) AS items, CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue "
+    f"FROM (SELECT f.nm_fabricante AS fabricante, x.nm_modelo AS modelo, x.revenue FROM ({_ITEM_VEHICLE}) x "
+    f"LEFT JOIN ({_C['loc_fabricante']}) f ON x.cd_fabricante = f.cd_fabricante) "
+    "GROUP BY ROLLUP (fabricante, modelo)")
+
+_FUELS = ", ".join(
+    f"CAST(sum(revenue) FILTER (WHERE fuel = '{name}') AS DECIMAL(38,2)) AS {name}"
+    for name in ["flex", "gasolina", "etanol", "diesel", "eletrico", "hibrido", "outros"])
+
+#: DuckDB statement of yearly item revenue pivoted by fuel type.
+FUEL_TYPE_REVENUE_PIVOT_SQL = (
+    f"SELECT ano, {_FUELS} FROM (SELECT year(o.dt_locacao) AS ano, x.revenue, "
+    "CASE x.tp_combustivel WHEN 'flex' THEN 'flex' WHEN 'gasolina' THEN 'gasolina' "
+    "WHEN 'etanol' THEN 'etanol' WHEN 'diesel' THEN 'diesel' WHEN 'elétrico' THEN 'eletrico' "
+    "WHEN 'híbrido' THEN 'hibrido' ELSE 'outros' END AS fuel "
+    f"FROM ({_ITEM_VEHICLE}) x JOIN ({_CUR}) o ON x.nr_pedido = o.nr_pedido "
+    "WHERE o.dt_locacao IS NOT NULL) GROUP BY ano")
+
+#: DuckDB statement of revenue per year and customer type name with the year share.
+CUSTOMER_TYPE_REVENUE_SHARE_SQL = (
+    "SELECT ano, tipo_cliente, rentals, revenue, CAST(revenue AS DOUBLE) / "
+    "nullif(CAST(sum(revenue) OVER (PARTITION BY ano) AS DOUBLE), 0) AS share FROM ("
+    "SELECT year(o.dt_locacao) AS ano, k.tipo_cliente, count(*) AS rentals, sum(o.vl_total) AS revenue "
+    f"FROM ({_CUR}) o LEFT JOIN (SELECT c.cd_cliente, min(t.nm_tp_cliente) AS tipo_cliente FROM "
+    f"(SELECT cd_cliente, min(cd_tp_cliente) AS cd_tp_cliente FROM ({_C['loc_cliente']}) GROUP BY cd_cliente) c "
+    f"LEFT JOIN ({_C['loc_tp_cliente']}) t ON c.cd_tp_cliente = t.cd_tp_cliente GROUP BY c.cd_cliente) k "
+    "ON o.cd_cliente = k.cd_cliente WHERE o.dt_locacao IS NOT NULL GROUP BY ALL)")
+
+#: DuckDB statement of yearly revenue per branch with the previous year and growth.
+REVENUE_YOY_BY_BRANCH_SQL = (
+    "WITH y AS (SELECT cd_agencia, year(dt_locacao) AS ano, sum(vl_total) AS revenue "
+    f"FROM ({_CUR}) WHERE dt_locacao IS NOT NULL GROUP BY ALL) "
+    "SELECT a.cd_agencia, a.ano, a.revenue, p.revenue AS prev_revenue, "
+    "CAST(a.revenue AS DOUBLE) / nullif(CAST(p.revenue AS DOUBLE), 0) - 1 AS growth FROM y a "
+    "LEFT JOIN y p ON a.cd_agencia IS NOT DISTINCT FROM p.cd_agencia AND p.ano = a.ano - 1")
+
+#: DuckDB statement of daily revenue per branch with its running total.
+BRANCH_DAILY_RUNNING_REVENUE_SQL = (
+    "SELECT cd_agencia, dia, revenue, CAST(sum(revenue) OVER (PARTITION BY cd_agencia ORDER BY dia) "
+    "AS DECIMAL(22,2)) AS running_revenue FROM (SELECT cd_agencia, CAST(dt_locacao AS DATE) AS dia, "
+    f"sum(vl_total) AS revenue FROM ({_CUR}) WHERE dt_locacao IS NOT NULL AND cd_agencia IS NOT NULL "
+    "GROUP BY ALL)")
+
+#: DuckDB statement of daily rentals per branch with the seven-day total.
+ROLLING_7DAY_RENTALS_BY_BRANCH_SQL = (
+    "SELECT cd_agencia, dia, rentals, sum(rentals) OVER (PARTITION BY cd_agencia ORDER BY dia "
+    "RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) AS rentals_7d FROM (SELECT cd_agencia, "
+    f"CAST(dt_locacao AS DATE) AS dia, count(*) AS rentals FROM ({_CUR}) WHERE dt_locacao IS NOT NULL "
+    "AND cd_agencia IS NOT NULL GROUP BY ALL)")
+
+#: DuckDB statement of the hundred customers with the highest revenue.
+TOP_CUSTOMERS_BY_REVENUE_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY r.revenue DESC, r.cd_cliente) AS INTEGER) AS rank, "
+    "r.cd_cliente, n.nm_cliente, r.rentals, r.revenue FROM (SELECT cd_cliente, count(*) AS rentals, "
+    f"sum(vl_total) AS revenue FROM ({_CUR}) WHERE cd_cliente IS NOT NULL GROUP BY cd_cliente) r "
+    f"LEFT JOIN (SELECT cd_cliente, min(nm_cliente) AS nm_cliente FROM ({_C['loc_cliente']}) GROUP BY cd_cliente) n "
+    "ON r.cd_cliente = n.cd_cliente WHERE r.revenue IS NOT NULL ORDER BY rank LIMIT 100")
+
+#: DuckDB statement of employees ranked by revenue within their branch.
+EMPLOYEE_REVENUE_RANK_SQL = (
+    "SELECT *, CAST(dense_rank() OVER (PARTITION BY cd_agencia ORDER BY revenue DESC NULLS LAST) AS INTEGER) "
+    "AS rank_in_branch FROM (SELECT cd_agencia, cd_funcionario, count(*) AS rentals, sum(vl_total) AS revenue "
+    f"FROM ({_CUR}) WHERE cd_funcionario IS NOT NULL AND cd_agencia IS NOT NULL "
+    "GROUP BY cd_agencia, cd_funcionario)")
