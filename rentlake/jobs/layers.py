@@ -323,3 +323,13 @@ def run_publish_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     reports = [publish_mart(spark, root, mart, strict=False).select(F.lit(mart).alias("mart"), "*")
                for mart in (RENTAL, REVENUE, PERFORMANCE)]
     return reports[0].unionByName(reports[1]).unionByName(reports[2])
+
+
+def _export_sql() -> str:
+    from rentlake.plans.inputs import CLEANSED_ORDERS_SQL
+    return (f"SELECT *, CAST(year(dt_locacao) AS INTEGER) AS ano, CAST(month(dt_locacao) AS INTEGER) AS mes "
+            f"FROM ({CLEANSED_ORDERS_SQL})")
+
+
+#: DuckDB statement of the partitioned order export as read back.
+EXPORT_ORDERS_BY_MONTH_SQL = _export_sql()

@@ -219,3 +219,21 @@ OVERLAPPING_VEHICLE_RENTALS_SQL = (
     "CASE WHEN a.e IS NULL THEN b.e WHEN b.e IS NULL THEN a.e ELSE least(a.e, b.e) END AS overlap_end "
     "FROM i a JOIN i b ON a.nr_placa = b.nr_placa AND a.nr_pedido < b.nr_pedido "
     "AND (b.e IS NULL OR a.s < b.e) AND (a.e IS NULL OR b.s < a.e)")
+
+#: DuckDB statement of per-plate utilization (union of rental intervals by running maximum).
+FLEET_UTILIZATION_SQL = (
+    f"WITH p AS (SELECT DISTINCT nr_pedido, nr_placa FROM ({_C['loc_item_locacao']})), "
+    "i AS (SELECT p.nr_placa, o.nr_pedido, greatest(floor(epoch(o.dt_locacao)), 1546300800) AS s, "
+    "least(floor(epoch(o.dt_entrega)), 1735689600) AS e "
+    f"FROM p JOIN ({_CUR}) o USING (nr_pedido) WHERE o.dt_locacao IS NOT NULL AND o.dt_entrega IS NOT NULL "
+    "AND o.dt_entrega > o.dt_locacao), "
+    "u AS (SELECT nr_placa, sum(greatest(0, e - greatest(s, coalesce(reach, s)))) AS covered FROM ("
+    "SELECT *, max(e) OVER (PARTITION BY nr_placa ORDER BY s, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) "
+    "AS reach FROM i WHERE e > s) GROUP BY nr_placa), "
+    "r AS (SELECT nr_placa, count(*) AS rentals FROM i GROUP BY nr_placa), "
+    f"v AS (SELECT nr_placa, min(data_aquisicao) AS acquired FROM ({_C['loc_veiculo']}) GROUP BY nr_placa) "
+    "SELECT v.nr_placa, coalesce(r.rentals, 0) AS rentals, coalesce(u.covered, 0) / 86400.0 AS rented_days, "
+    "CASE WHEN date_diff('day', greatest(coalesce(v.acquired, DATE '2019-01-01'), DATE '2019-01-01'), "
+    "DATE '2025-01-01') > 0 THEN (coalesce(u.covered, 0) / 86400.0) / date_diff('day', "
+    "greatest(coalesce(v.acquired, DATE '2019-01-01'), DATE '2019-01-01'), DATE '2025-01-01') END AS utilization "
+    "FROM v LEFT JOIN r USING (nr_placa) LEFT JOIN u USING (nr_placa)")

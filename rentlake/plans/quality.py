@@ -179,3 +179,34 @@ def run_referential_integrity_report(spark: SparkSession, source_dir: str) -> Da
 
 def run_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return column_profile(spark, source_dir)
+
+
+def _duplicate_sql(table: str, keys: list[str]) -> str:
+    cols = ", ".join(c for c, _ in DECLARED_COLUMNS[table])
+    key = ", ".join(keys)
+    null = " OR ".join(f"{k} IS NULL" for k in keys)
+    return (f"SELECT '{table}' AS table_name, CAST(sum(copies) AS BIGINT) AS total_rows, "
+            f"CAST(sum(copies) - sum(rows) AS BIGINT) AS exact_repeats, "
+            f"CAST(count(*) FILTER (WHERE NOT is_null AND rows >= 2) AS BIGINT) AS conflicting_keys, "
+            f"CAST(coalesce(sum(rows) FILTER (WHERE NOT is_null AND rows >= 2), 0) AS BIGINT) AS conflicting_rows, "
+            f"CAST(coalesce(sum(copies) FILTER (WHERE is_null), 0) AS BIGINT) AS null_keys "
+            f"FROM (SELECT {key}, count(*) AS rows, sum(n) AS copies, bool_or({null}) AS is_null "
+            f"FROM (SELECT {cols}, count(*) AS n FROM {table} GROUP BY ALL) GROUP BY {key})")
+
+
+#: DuckDB statement of the duplicate-key report.
+DUPLICATE_KEY_REPORT_SQL = " UNION ALL ".join(_duplicate_sql(t, NATURAL_KEYS[t]) for t in SOURCE_TABLES)
+
+
+def _link_sql(child: str, child_col: str, parent: str, parent_col: str) -> str:
+    from rentlake.plans.inputs import CLEANSED_SQL
+    return (f"SELECT '{child}.{child_col}' AS child, '{parent}.{parent_col}' AS parent, "
+            f"count(*) AS child_rows, count(*) FILTER (WHERE c.{child_col} IS NULL) AS null_keys, "
+            f"count(*) FILTER (WHERE c.{child_col} IS NOT NULL AND p.k IS NULL) AS orphan_rows, "
+            f"count(DISTINCT c.{child_col}) FILTER (WHERE c.{child_col} IS NOT NULL AND p.k IS NULL) AS orphan_keys "
+            f"FROM ({CLEANSED_SQL[child]}) c LEFT JOIN (SELECT DISTINCT {parent_col} AS k "
+            f"FROM ({CLEANSED_SQL[parent]})) p ON c.{child_col} = p.k")
+
+
+#: DuckDB statement of the referential-integrity report.
+REFERENTIAL_INTEGRITY_REPORT_SQL = " UNION ALL ".join(_link_sql(*link) for link in FOREIGN_KEYS)
