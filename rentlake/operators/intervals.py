@@ -3,7 +3,8 @@
 All three avoid comparing every pair of intervals of a key:
 
 * :func:`union_length` sorts each key's intervals by start and adds, per
-  interval, only the part beyond the running maximum of earlier ends;
+  interval, only the part beyond the running maximum of earlier ends (a
+  large key is split across tasks by :mod:`rentlake.operators.ordered`);
 * :func:`coverage_counts` turns ranges of integer positions into +1/-1
   changes and a running sum over the positions (a difference array), so its
   cost does not grow with interval length;
@@ -18,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rentlake.operators.ordered import max_before_in_key
+
 
 def union_length(intervals: DataFrame, key: str, start: str, end: str) -> DataFrame:
     """Total length of the union of each key's ``[start, end)`` intervals.
@@ -26,22 +29,20 @@ def union_length(intervals: DataFrame, key: str, start: str, end: str) -> DataFr
     Returns ``(key, union_length)`` for keys with at least one interval.
     """
     valid = intervals.where(F.col(start).isNotNull() & F.col(end).isNotNull()
-                            & (F.col(end) > F.col(start)))
-    w = (Window.partitionBy(key).orderBy(F.col(start), F.col(end))
-         .rowsBetween(Window.unboundedPreceding, -1))
-    reach = F.max(F.col(end)).over(w)
+                            & (F.col(end) > F.col(start))).select(key, start, end)
+    reached = max_before_in_key(valid, key, [start, end], end, "__reach")
+    reach = F.col("__reach")
     piece = F.greatest(F.lit(0), F.col(end) - F.greatest(F.col(start), F.coalesce(reach, F.col(start))))
-    return (valid.withColumn("__piece", piece)
+    return (reached.withColumn("__piece", piece)
             .groupBy(key).agg(F.sum("__piece").alias("union_length")))
 
 
 def merged_ranges(ranges: DataFrame, key: str, first: str, last: str) -> DataFrame:
     """Disjoint integer ranges ``[first, last]`` covering the union of each key's ranges."""
-    w = (Window.partitionBy(key).orderBy(F.col(first), F.col(last))
-         .rowsBetween(Window.unboundedPreceding, -1))
-    reach = F.max(F.col(last)).over(w)
+    valid = ranges.where(F.col(first) <= F.col(last)).select(key, first, last)
+    reach = F.col("__reach")
     new_first = F.greatest(F.col(first), F.coalesce(reach + 1, F.col(first)))
-    return (ranges.where(F.col(first) <= F.col(last))
+    return (max_before_in_key(valid, key, [first, last], last, "__reach")
             .withColumn("__first", new_first)
             .where(F.col("__first") <= F.col(last))
             .select(F.col(key), F.col("__first").alias(first), F.col(last)))

@@ -11,7 +11,6 @@ instead of adding to it, and the checkpoint ensures no file is skipped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentlake.plans.quality import schema_differences

@@ -6,7 +6,6 @@ import datetime as dt
 import random
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from rentlake.operators.graph import connected_components, damped_walk_scores
 from rentlake.operators.intervals import coverage_counts, overlapping_pairs, union_length
@@ -141,3 +140,27 @@ def test_frequent_items_bounds_on_skewed_data(spark):
         if count > n / (capacity + 1):
             assert true[item] - got.get(item, 0) <= n / (capacity + 1)
     assert 10 in got and 77 in got
+
+
+def test_ordered_helpers_split_a_hot_key(spark):
+    from rentlake.operators.ordered import max_before_in_key, previous_in_key
+    rng = random.Random(8)
+    # Key 1 holds most rows; it must come out right although it spans many tasks.
+    rows = [(1, i, rng.randrange(1000)) for i in range(3000)] + [(k, i, rng.randrange(1000))
+                                                                 for k in range(2, 40) for i in range(5)]
+    df = spark.createDataFrame(rows, "k long, t long, v long")
+    prev = previous_in_key(df, "k", ["t"], ["v", "t"], partitions=16).collect()
+    by_key = {}
+    for k, t, v in sorted(rows):
+        by_key.setdefault(k, []).append((t, v))
+    expected_prev = {}
+    expected_max = {}
+    for k, seq in by_key.items():
+        best = None
+        for i, (t, v) in enumerate(seq):
+            expected_prev[(k, t)] = seq[i - 1] if i else (None, None)
+            expected_max[(k, t)] = best
+            best = v if best is None else max(best, v)
+    assert {(r.k, r.t): (r.previous_t, r.previous_v) for r in prev} == expected_prev
+    top = max_before_in_key(df, "k", ["t"], "v", "m", partitions=16).collect()
+    assert {(r.k, r.t): r.m for r in top} == expected_max
