@@ -93,7 +93,7 @@ def with_rental_length(orders: DataFrame) -> DataFrame:
 
     ``qt_dias`` is the rental length in days from ``dt_locacao`` to
     ``dt_entrega``; ``valor_total_calculado`` multiplies it by ``vl_total``
-    (unrounded), as the source system's reports do.
+    (unrounded), as the published reports expect.
     """
     return orders.withColumns({
         "qt_dias": duration_days(F.col("dt_locacao"), F.col("dt_entrega")),

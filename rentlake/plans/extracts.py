@@ -18,7 +18,7 @@ def customer_rental_items(customers: DataFrame, items: DataFrame,
     """Customers paired with the items whose ``item_key`` equals the customer code.
 
     The default links a customer code to an item's order number, as the
-    source system's example extract does; it matches only where the numbers
+    published example extract always has; it matches only where the numbers
     happen to coincide.  Pass another item column to link differently.
     """
     c = customers.alias("c")

@@ -1,9 +1,9 @@
 """Facts of the rental, revenue and vehicle-performance star schemas.
 
-The source system links an order to a vehicle by comparing the order
+The published marts link an order to a vehicle by comparing the order
 number with the licence plate read as a whole number (``ORDER_NUMBER``
-key); only plates that are integer text can match, and other plates never
-match and raise no error.  The ``*_by_item`` facts use the vehicles that
+key), which existing reports depend on; only plates that are integer text
+can match, and other plates never match and raise no error.  The ``*_by_item`` facts use the vehicles that
 were actually rented, through the rental items.
 
 Money is summed as decimal; means are the double of that sum over the count
