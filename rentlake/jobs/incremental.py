@@ -14,7 +14,6 @@ rerun repeats nothing:
 from __future__ import annotations
 
 import datetime as dt
-import json
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +21,8 @@ from pyspark.sql import functions as F
 from rentlake.operators.cleanse import cleanse_columns, with_rental_length
 from rentlake.operators.versions import latest_versions, version_struct
 from rentlake.session import new_work_dir, use_utc
-from rentlake.sources.lake import (INGESTION, ORGANIZATION, overwrite_table, read_text,
-                                   table_path, write_text)
+from rentlake.sources.lake import (INGESTION, ORGANIZATION, latest_commit, overwrite_table,
+                                   table_path, write_commit)
 
 CHANGES_TABLE = "loc_pedido_locacao_changes"
 MERGED_TABLE = "loc_pedido_locacao_merged"
@@ -55,14 +54,13 @@ def update_range(orders: DataFrame, updated: str = "dt_atualizacao") -> tuple:
 
 # ---------------------------------------------------------------- change ingestion
 
-def _mark_path(lake_root: str, table: str) -> str:
-    return f"{table_path(lake_root, INGESTION, table)}/_mark.json"
+def _marks(lake_root: str, table: str) -> str:
+    return f"{table_path(lake_root, INGESTION, table)}/_marks"
 
 
 def read_mark(spark: SparkSession, lake_root: str, table: str = CHANGES_TABLE) -> dict:
     """The stored high-water mark: ``{"load": n, "mark": micros or None}``."""
-    text = read_text(spark, _mark_path(lake_root, table))
-    return json.loads(text) if text else {"load": 0, "mark": None}
+    return latest_commit(spark, _marks(lake_root, table)) or {"load": 0, "mark": None}
 
 
 def ingest_order_changes(spark: SparkSession, source: DataFrame, lake_root: str,
@@ -88,7 +86,7 @@ def ingest_order_changes(spark: SparkSession, source: DataFrame, lake_root: str,
     stats = obs.get
     if not stats["n"]:
         return 0
-    write_text(spark, _mark_path(lake_root, table), json.dumps({"load": load, "mark": stats["mark"]}))
+    write_commit(spark, _marks(lake_root, table), load, {"load": load, "mark": stats["mark"]})
     return int(stats["n"])
 
 
@@ -116,8 +114,8 @@ def run_incremental_order_ingest(spark: SparkSession, source_dir: str) -> DataFr
 
 # ---------------------------------------------------------------- current-version merge
 
-def _pointer(target: str) -> str:
-    return f"{target}/_current.json"
+def _commits(target: str) -> str:
+    return f"{target}/_commits"
 
 
 def _stored(orders_latest: DataFrame) -> DataFrame:
@@ -135,7 +133,7 @@ def merge_order_batch(spark: SparkSession, batch: DataFrame, target: str, batch_
     and nothing is deleted.  The new table is written as a new version and
     the pointer moves after the write, so a stop leaves the old version.
     """
-    state = json.loads(read_text(spark, _pointer(target)) or '{"version": 0, "merged": []}')
+    state = latest_commit(spark, _commits(target)) or {"version": 0, "merged": []}
     if batch_id in state["merged"]:
         return
     incoming = _stored(latest_versions(batch)).alias("n")
@@ -151,13 +149,12 @@ def merge_order_batch(spark: SparkSession, batch: DataFrame, target: str, batch_
         merged = joined.select([F.when(take_new, F.col(f"n.`{c}`")).otherwise(F.col(f"c.`{c}`")).alias(c)
                                 for c in incoming.columns])
     overwrite_table(merged, path)
-    state = {"version": version, "merged": state["merged"] + [batch_id]}
-    write_text(spark, _pointer(target), json.dumps(state))
+    write_commit(spark, _commits(target), version, {"version": version, "merged": state["merged"] + [batch_id]})
 
 
 def read_merged(spark: SparkSession, target: str) -> DataFrame:
     """The current version of the merged table, without the internal version key."""
-    state = json.loads(read_text(spark, _pointer(target)) or '{"version": 0}')
+    state = latest_commit(spark, _commits(target)) or {"version": 0}
     if state["version"] == 0:
         raise FileNotFoundError(f"nothing merged into {target}")
     return spark.read.parquet(f"{target}/v={state['version']}").drop("__version")

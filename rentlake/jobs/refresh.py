@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from rentlake.jobs import layers
 from rentlake.jobs.report import FAILED, OK, SKIPPED, describe_error
 from rentlake.sources.lake import (INGESTION, ORGANIZATION, QUERY, overwrite_table, read_text,
-                                   table_path, write_text)
+                                   table_path, write_new_text)
 from rentlake.sources.schemas import SOURCE_TABLES
 
 REFRESH_SCHEMA = T.StructType([
@@ -61,7 +61,7 @@ def lake_refresh(spark: SparkSession, read_source: layers.TableReader, lake_root
             rows.append((stage, table, FAILED, None, describe_error(exc, secrets)))
             done[(stage, table)] = False
             return
-        write_text(spark, marker, json.dumps({"row_count": count}))
+        write_new_text(spark, marker, json.dumps({"row_count": count}))
         rows.append((stage, table, OK, count, None))
         done[(stage, table)] = True
 

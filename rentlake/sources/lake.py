@@ -110,21 +110,56 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(names)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically: write a sibling, then rename it."""
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    fs = target.getFileSystem(conf)
-    tmp = jvm.org.apache.hadoop.fs.Path(path + ".inprogress")
-    out = fs.create(tmp, True)
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that must not exist yet, atomically.
+
+    The text goes to a uniquely named sibling first, which is then renamed;
+    readers see either no file or the whole file.  Existing files are never
+    replaced.
+    """
+    import uuid
+
+    jvm, target, fs = _fs(spark, path)
+    if fs.exists(target):
+        raise FileExistsError(path)
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.inprogress")
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(tmp, target)
+    if fs.exists(target) or not fs.rename(tmp, target):
+        raise FileExistsError(path)
+
+
+def write_commit(spark: SparkSession, folder: str, seq: int, payload: dict) -> None:
+    """Record commit ``seq`` of a table as ``<folder>/<seq>.json`` (append-only)."""
+    import json
+
+    write_new_text(spark, f"{folder.rstrip('/')}/{seq:020d}.json", json.dumps(payload))
+
+
+def latest_commit(spark: SparkSession, folder: str) -> dict | None:
+    """The payload of the highest commit in ``folder``, or ``None`` before the first."""
+    import json
+
+    _, hpath, fs = _fs(spark, folder)
+    if not fs.exists(hpath):
+        return None
+    seqs = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if name.endswith(".json") and name[:-5].isdigit():
+            seqs.append(int(name[:-5]))
+    if not seqs:
+        return None
+    return json.loads(read_text(spark, f"{folder.rstrip('/')}/{max(seqs):020d}.json"))
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

@@ -18,28 +18,22 @@ its own folders, so every change is recorded exactly once.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlake.operators.versions import latest_versions, version_struct
 from rentlake.session import use_utc
-from rentlake.sources.lake import read_text, write_text
+from rentlake.sources.lake import latest_commit, write_commit
 from rentlake.sources.schemas import declared_schema
 
 #: Columns of a change row after ``nr_pedido`` and ``sign``.
 CONTRIBUTION = ["cd_agencia", "dt_locacao", "vl_total", "status", "dt_entrega"]
 
 
-def _pointer(root: str) -> str:
-    return f"{root}/_committed.json"
-
-
 def committed_batch(spark: SparkSession, root: str) -> int:
     """The last committed micro-batch id (-1 before the first)."""
-    text = read_text(spark, _pointer(root))
-    return json.loads(text)["batch"] if text else -1
+    commit = latest_commit(spark, f"{root}/_commits")
+    return commit["batch"] if commit else -1
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
@@ -70,7 +64,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str)
     changes = insert if retract is None else retract.unionByName(insert)
     changes.write.mode("overwrite").parquet(f"{root}/changes/batch={batch_id}")
     state.write.mode("overwrite").parquet(f"{root}/state/v={batch_id}")
-    write_text(spark, _pointer(root), json.dumps({"batch": batch_id}))
+    write_commit(spark, f"{root}/_commits", batch_id, {"batch": batch_id})
 
 
 def order_stream(spark: SparkSession, landing_dir: str, glob: str = "*.parquet",
