@@ -113,6 +113,16 @@ def run_incremental_order_ingest(spark: SparkSession, source_dir: str) -> DataFr
 
 
 # ---------------------------------------------------------------- current-version merge
+#
+# The current-orders table is kept merge-on-read: a base snapshot plus the
+# change sets of the batches merged since, each holding the batch's latest
+# version per order.  The table is, per order, the version that wins the
+# latest-version rule over base and change sets.  That rule is a maximum, so
+# a batch merges without reading the table, merging a batch twice changes
+# nothing, and the order or cut of batches does not matter.  Every
+# ``compact_every`` batches the table is rewritten as a new base.  Each
+# write goes to a new folder and becomes visible with its commit file.
+
 
 def _commits(target: str) -> str:
     return f"{target}/_commits"
@@ -125,53 +135,66 @@ def _stored(orders_latest: DataFrame) -> DataFrame:
     return with_rental_length(cleanse_columns(keyed))
 
 
-def merge_order_batch(spark: SparkSession, batch: DataFrame, target: str, batch_id: str) -> None:
+def _state(spark: SparkSession, target: str) -> dict:
+    return latest_commit(spark, _commits(target)) or {"seq": 0, "base": None, "changes": [], "merged": []}
+
+
+def _current_view(spark: SparkSession, target: str, state: dict) -> DataFrame | None:
+    folders = ([state["base"]] if state["base"] else []) + state["changes"]
+    if not folders:
+        return None
+    rows = spark.read.parquet(*[f"{target}/{f}" for f in folders])
+    cols = [c for c in rows.columns if c != "nr_pedido"]
+    best = rows.groupBy("nr_pedido").agg(F.max(F.struct(*[F.col(c) for c in ["__version"] + [
+        c for c in cols if c != "__version"]])).alias("__best"))
+    return best.select("nr_pedido", *[F.col(f"__best.`{c}`").alias(c) for c in cols])
+
+
+def merge_order_batch(spark: SparkSession, batch: DataFrame, target: str, batch_id: str,
+                      compact_every: int = 12) -> None:
     """Upsert one batch of raw order rows into the current-orders table at ``target``.
 
     Rows of the batch compete by the latest-version rule among themselves
-    and with the stored row of the same order; unseen orders are inserted
-    and nothing is deleted.  The new table is written as a new version and
-    the pointer moves after the write, so a stop leaves the old version.
+    and, when the table is read, with the stored rows of the same order;
+    unseen orders are inserted and nothing is deleted.
     """
-    state = latest_commit(spark, _commits(target)) or {"version": 0, "merged": []}
+    import uuid
+
+    state = _state(spark, target)
     if batch_id in state["merged"]:
         return
-    incoming = _stored(latest_versions(batch)).alias("n")
-    version = state["version"] + 1
-    path = f"{target}/v={version}"
-    if state["version"] == 0:
-        merged = incoming
-    else:
-        current = spark.read.parquet(f"{target}/v={state['version']}").alias("c")
-        take_new = F.col("c.nr_pedido").isNull() | (
-            F.col("n.nr_pedido").isNotNull() & (F.col("n.__version") > F.col("c.__version")))
-        joined = current.join(incoming, F.col("c.nr_pedido") == F.col("n.nr_pedido"), "full_outer")
-        merged = joined.select([F.when(take_new, F.col(f"n.`{c}`")).otherwise(F.col(f"c.`{c}`")).alias(c)
-                                for c in incoming.columns])
-    overwrite_table(merged, path)
-    write_commit(spark, _commits(target), version, {"version": version, "merged": state["merged"] + [batch_id]})
+    seq = state["seq"] + 1
+    folder = f"changes/{seq:06d}-{uuid.uuid4().hex[:8]}"
+    overwrite_table(_stored(latest_versions(batch)), f"{target}/{folder}")
+    state = {"seq": seq, "base": state["base"], "changes": state["changes"] + [folder],
+             "merged": state["merged"] + [batch_id]}
+    if len(state["changes"]) >= compact_every:
+        base = f"base/{seq:06d}-{uuid.uuid4().hex[:8]}"
+        overwrite_table(_current_view(spark, target, state), f"{target}/{base}")
+        state = {**state, "base": base, "changes": []}
+    write_commit(spark, _commits(target), seq, state)
 
 
 def read_merged(spark: SparkSession, target: str) -> DataFrame:
-    """The current version of the merged table, without the internal version key."""
-    state = latest_commit(spark, _commits(target)) or {"version": 0}
-    if state["version"] == 0:
+    """The current-orders table as of the last commit, without the internal version key."""
+    view = _current_view(spark, target, _state(spark, target))
+    if view is None:
         raise FileNotFoundError(f"nothing merged into {target}")
-    return spark.read.parquet(f"{target}/v={state['version']}").drop("__version")
+    return view.drop("__version")
 
 
 def merge_in_batches(spark: SparkSession, raw_orders: DataFrame, target: str,
                      cuts: list[dt.datetime], updated: str = "dt_atualizacao") -> DataFrame:
     """Split ``raw_orders`` at the ``cuts`` by update time and merge the batches in order."""
-    edges = [None] + [_micros(c) for c in sorted(cuts)] + [None]
-    ts = F.unix_micros(F.col(updated))
+    edges = [None] + sorted(c if c.tzinfo else c.replace(tzinfo=dt.timezone.utc) for c in cuts) + [None]
     for lo, hi in zip(edges[:-1], edges[1:]):
         cond = F.lit(True)
         if lo is not None:
-            cond = cond & (ts >= F.lit(lo))
+            cond = cond & (F.col(updated) >= F.lit(lo))
         if hi is not None:
-            cond = cond & (ts < F.lit(hi))
-        merge_order_batch(spark, raw_orders.where(cond), target, f"{lo}-{hi}")
+            cond = cond & (F.col(updated) < F.lit(hi))
+        merge_order_batch(spark, raw_orders.where(cond), target,
+                          f"{lo.isoformat() if lo else ''}/{hi.isoformat() if hi else ''}")
     return read_merged(spark, target)
 
 
@@ -182,3 +205,15 @@ def run_incremental_order_merge(spark: SparkSession, source_dir: str) -> DataFra
     first, last = update_range(raw)
     target = table_path(new_work_dir(spark, "lake"), ORGANIZATION, MERGED_TABLE)
     return merge_in_batches(spark, raw, target, month_starts(first, last))
+
+
+def _sql():
+    from rentlake.plans.inputs import CURRENT_ORDERS_SQL
+    return CURRENT_ORDERS_SQL
+
+
+#: DuckDB statement of the merged table after the last batch: the cleansed current orders.
+INCREMENTAL_ORDER_MERGE_SQL = _sql()
+
+#: DuckDB statement of the ingested change table after the final run: every raw row once.
+INCREMENTAL_ORDER_INGEST_SQL = "SELECT * FROM loc_pedido_locacao"

@@ -128,3 +128,20 @@ def run_streaming_branch_daily_revenue(spark: SparkSession, source_dir: str) ->
 
 def run_streaming_open_rentals_state(spark: SparkSession, source_dir: str) -> DataFrame:
     return open_rentals_from_changes(read_change_log(spark, _fresh_log(spark, source_dir)))
+
+
+def _sql(body: str) -> str:
+    from rentlake.plans.inputs import LATEST_ORDERS_SQL
+    return body.format(latest=LATEST_ORDERS_SQL)
+
+
+#: DuckDB statement of rentals and revenue per branch and day over the current versions.
+STREAMING_BRANCH_DAILY_REVENUE_SQL = _sql(
+    "SELECT cd_agencia, CAST(dt_locacao AS DATE) AS dia, count(*) AS rentals, "
+    "CAST(sum(vl_total) AS DECIMAL(22,2)) AS revenue FROM ({latest}) "
+    "WHERE cd_agencia IS NOT NULL AND dt_locacao IS NOT NULL GROUP BY ALL")
+
+#: DuckDB statement of the open current versions per branch.
+STREAMING_OPEN_RENTALS_STATE_SQL = _sql(
+    "SELECT cd_agencia, count(*) AS open_rentals, min(dt_locacao) AS oldest_start FROM ({latest}) "
+    "WHERE upper(trim(status, ' ')) = 'A' AND dt_entrega IS NULL GROUP BY cd_agencia")

@@ -100,3 +100,7 @@ def run_streaming_order_ingest(spark: SparkSession, source_dir: str) -> DataFram
     from rentlake.session import new_work_dir
     return land_order_stream(spark, source_dir, new_work_dir(spark, "lake"),
                              glob="loc_pedido_locacao.parquet")
+
+
+#: DuckDB statement of the landed rows: every raw order row, repeats kept.
+STREAMING_ORDER_INGEST_SQL = "SELECT * FROM loc_pedido_locacao"
