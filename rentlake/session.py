@@ -18,6 +18,27 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_conf(input_bytes: int, executors: int, cores_per_executor: int,
+                 partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Settings that size scan and shuffle partitions for a given input volume.
+
+    Scans split files into ``partition_bytes`` pieces; shuffles start with
+    enough partitions for the whole input at that size (at least two waves
+    of tasks) and let adaptive execution coalesce small ones and split
+    skewed ones, so a partition stays well inside one task's memory.
+    """
+    slots = executors * cores_per_executor
+    shuffle = max(2 * slots, -(-input_bytes // partition_bytes))
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(partition_bytes // 4),
+    }
+
+
 def use_utc(spark: SparkSession) -> None:
     """Pin the session time zone to UTC.
 
@@ -74,8 +95,8 @@ def build_session(app_name: str = "rentlake", master: str | None = None,
     return builder.getOrCreate()
 
 
-__all__ = ["RECOMMENDED_CONF", "use_utc", "shared_dir", "new_work_dir",
-           "local_path", "build_session"]
+__all__ = ["RECOMMENDED_CONF", "cluster_conf", "use_utc", "shared_dir", "new_work_dir",
+           "local_path", "build_session", "ship_package"]
 
 
 _SHIPPED: set[str] = set()
