@@ -114,3 +114,34 @@ def test_state_stream_equals_batch(spark, sf0001, tmp_path):
     open_batch = (latest.where(is_open).groupBy("cd_agencia")
                   .agg(F.count(F.lit(1)).alias("open_rentals"), F.min("dt_locacao").alias("oldest_start")))
     assert diff_rows(_bag(current_versions.open_rentals_from_changes(changes)), _bag(open_batch)) == []
+
+
+def test_watermark_drops_rows_arriving_too_late(spark, tmp_path):
+    from rentlake.sources.schemas import declared_schema
+    from rentlake.streaming import watermark
+
+    schema = declared_schema("loc_pedido_locacao")
+    landing = tmp_path / "landing"
+    base = dt.datetime(2024, 5, 1, 10, tzinfo=UTC)
+
+    def file(name, starts):
+        rows = [(i, 1, 1, 7, 7, s, None, None, None, "A", None, s) for i, s in enumerate(starts)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / name))
+        part = glob.glob(str(tmp_path / name / "part-*.parquet"))[0]
+        os.makedirs(landing, exist_ok=True)
+        target = landing / f"{name}.parquet"
+        shutil.copy(part, target)
+        # Files arrive in name order: give them increasing modification times.
+        stamp = 1_700_000_000 + ord(name) * 100
+        os.utime(target, (stamp, stamp))
+
+    file("a", [base, base + dt.timedelta(minutes=10)])
+    file("b", [base + dt.timedelta(days=5)])
+    file("c", [base + dt.timedelta(days=6)])
+    file("d", [base + dt.timedelta(minutes=20), base + dt.timedelta(days=10)])
+    out = watermark.run_hourly_starts(spark, str(landing), str(tmp_path / "out"), str(tmp_path / "ck"),
+                                      lateness="1 day")
+    got = {(r.hour_start.replace(tzinfo=None), r.starts) for r in out.collect()}
+    # The 10:20 start in file d arrives after the watermark passed its hour: dropped.
+    assert (base.replace(tzinfo=None), 2) in got
+    assert all(n <= 2 for _, n in got)
