@@ -32,6 +32,35 @@ def branch_flow_rank(spark: SparkSession, matrix: DataFrame, damping: float = 0.
     return scores.select(F.col("vertex").alias("cd_agencia"), "score")
 
 
+def branch_return_imbalance(current: DataFrame) -> DataFrame:
+    """Vehicles each branch gains or loses per week through one-way rentals.
+
+    A one-way rental departs its pick-up branch in the week it starts and
+    arrives at its return branch in the week it is returned.  One row per
+    (branch, week starting Monday) with any movement: departures, arrivals
+    and net = arrivals - departures.  Both movements are counted per branch
+    and week before they are combined.
+    """
+    one_way = current.where(F.col("cd_agencia").isNotNull() & F.col("cd_agencia_devolucao").isNotNull()
+                            & (F.col("cd_agencia") != F.col("cd_agencia_devolucao")))
+    departures = (one_way.where(F.col("dt_locacao").isNotNull())
+                  .groupBy(F.col("cd_agencia"), F.date_trunc("week", "dt_locacao").cast("date").alias("semana"))
+                  .agg(F.count(F.lit(1)).alias("departures")))
+    arrivals = (one_way.where(F.col("dt_entrega").isNotNull())
+                .groupBy(F.col("cd_agencia_devolucao").alias("cd_agencia"),
+                         F.date_trunc("week", "dt_entrega").cast("date").alias("semana"))
+                .agg(F.count(F.lit(1)).alias("arrivals")))
+    joined = departures.join(arrivals, ["cd_agencia", "semana"], "full_outer")
+    return joined.select("cd_agencia", "semana",
+                         F.coalesce("departures", F.lit(0)).alias("departures"),
+                         F.coalesce("arrivals", F.lit(0)).alias("arrivals"),
+                         (F.coalesce("arrivals", F.lit(0)) - F.coalesce("departures", F.lit(0))).alias("net"))
+
+
+def run_branch_return_imbalance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return branch_return_imbalance(inputs.current_orders(spark, source_dir))
+
+
 def run_branch_flow_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     return branch_flow_matrix(inputs.current_orders(spark, source_dir))
 
@@ -49,3 +78,16 @@ BRANCH_FLOW_MATRIX_SQL = (
     "SELECT cd_agencia AS origem, cd_agencia_devolucao AS destino, count(*) AS trips, "
     f"cd_agencia <> cd_agencia_devolucao AS one_way FROM ({inputs.CURRENT_ORDERS_SQL}) "
     "WHERE cd_agencia IS NOT NULL AND cd_agencia_devolucao IS NOT NULL GROUP BY ALL")
+
+#: DuckDB statement of weekly one-way departures and arrivals per branch.
+BRANCH_RETURN_IMBALANCE_SQL = (
+    "WITH o AS (SELECT * FROM (" + inputs.CURRENT_ORDERS_SQL + ") WHERE cd_agencia IS NOT NULL "
+    "AND cd_agencia_devolucao IS NOT NULL AND cd_agencia <> cd_agencia_devolucao), "
+    "d AS (SELECT cd_agencia, CAST(date_trunc('week', dt_locacao) AS DATE) AS semana, count(*) AS departures "
+    "FROM o WHERE dt_locacao IS NOT NULL GROUP BY ALL), "
+    "a AS (SELECT cd_agencia_devolucao AS cd_agencia, CAST(date_trunc('week', dt_entrega) AS DATE) AS semana, "
+    "count(*) AS arrivals FROM o WHERE dt_entrega IS NOT NULL GROUP BY ALL) "
+    "SELECT coalesce(d.cd_agencia, a.cd_agencia) AS cd_agencia, coalesce(d.semana, a.semana) AS semana, "
+    "coalesce(d.departures, 0) AS departures, coalesce(a.arrivals, 0) AS arrivals, "
+    "coalesce(a.arrivals, 0) - coalesce(d.departures, 0) AS net "
+    "FROM d FULL OUTER JOIN a ON d.cd_agencia = a.cd_agencia AND d.semana = a.semana")
