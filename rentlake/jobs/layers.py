@@ -279,10 +279,12 @@ def _organized_lake(spark: SparkSession, source_dir: str) -> str:
 
 
 def run_organize_layer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ingest the export into a fresh lake, cleanse every table; return the cleansing report."""
     return organize_layer(spark, _ingested_lake(spark, source_dir))
 
 
 def run_query_layer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build a fresh cleansed lake and write the example extracts; return their report."""
     return query_layer(spark, _organized_lake(spark, source_dir))
 
 
@@ -293,24 +295,29 @@ def _publish(spark: SparkSession, source_dir: str, mart: str) -> DataFrame:
 
 
 def run_publish_rental_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the rental star schema into a fresh lake; return its fact rows."""
     return _publish(spark, source_dir, RENTAL)
 
 
 def run_publish_revenue_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the revenue star schema into a fresh lake; return its fact rows."""
     return _publish(spark, source_dir, REVENUE)
 
 
 def run_publish_performance_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the vehicle-performance star schema into a fresh lake; return its fact rows."""
     return _publish(spark, source_dir, PERFORMANCE)
 
 
 def run_lake_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build a lake with all three layers and list every table with its rows."""
     root = _organized_lake(spark, source_dir)
     query_layer(spark, root, strict=True)
     return lake_inventory(spark, root)
 
 
 def run_export_orders_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the cleansed orders partitioned by year and month of start; read them back."""
     from rentlake.plans import inputs
     from rentlake.session import new_work_dir
     return export_orders_by_month(spark, inputs.cleansed_orders(spark, source_dir),

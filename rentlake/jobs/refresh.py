@@ -86,6 +86,7 @@ def lake_refresh(spark: SparkSession, read_source: layers.TableReader, lake_root
 
 
 def run_lake_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh a fresh lake from the export through all six stages; return the report."""
     from rentlake.session import new_work_dir
     return lake_refresh(spark, layers.parquet_export_reader(spark, source_dir),
                         new_work_dir(spark, "lake"), run_id="refresh")

@@ -22,8 +22,10 @@ def run_clean_table(spark: SparkSession, source_dir: str, table: str = "loc_clie
 
 
 def run_clean_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every distinct order version, cleansed, with rental days and days times the total."""
     return inputs.cleansed_orders(spark, source_dir)
 
 
 def run_clean_vehicles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cleansed fleet with each vehicle's model name and manufacturer code attached."""
     return inputs.cleansed_vehicles(spark, source_dir)

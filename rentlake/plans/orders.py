@@ -173,6 +173,7 @@ def run_order_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_current_orders_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the current-orders table (latest version per order, cleansed) and read it back."""
     return publish_current_orders(spark, inputs.raw(spark, source_dir, "loc_pedido_locacao"),
                                   new_work_dir(spark, "lake"))
 

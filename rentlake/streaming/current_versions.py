@@ -123,10 +123,12 @@ def _fresh_log(spark: SparkSession, source_dir: str) -> str:
 
 
 def run_streaming_branch_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the order export through per-order state; rentals and revenue per branch and day."""
     return branch_daily_revenue_from_changes(read_change_log(spark, _fresh_log(spark, source_dir)))
 
 
 def run_streaming_open_rentals_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the order export through per-order state; open rentals per branch."""
     return open_rentals_from_changes(read_change_log(spark, _fresh_log(spark, source_dir)))
 
 

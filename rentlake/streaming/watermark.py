@@ -37,6 +37,7 @@ def run_hourly_starts(spark: SparkSession, landing_dir: str, target: str, checkp
 
 
 def run_streaming_hourly_starts_watermarked(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the order export; rental starts per branch and hour, late rows dropped."""
     from rentlake.session import new_work_dir
     root = new_work_dir(spark, "stream")
     return run_hourly_starts(spark, source_dir, f"{root}/hourly_starts", f"{root}/_checkpoint",
