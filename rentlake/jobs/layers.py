@@ -334,7 +334,7 @@ def run_publish_marts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _export_sql() -> str:
     from rentlake.plans.inputs import CLEANSED_ORDERS_SQL
-    return (f"SELECT *, CAST(year(dt_locacao) AS INTEGER) AS ano, CAST(month(dt_locacao) AS INTEGER) AS mes "
+    return (f"SELECT *, CAST(year(timezone('UTC', dt_locacao)) AS INTEGER) AS ano, CAST(month(timezone('UTC', dt_locacao)) AS INTEGER) AS mes "
             f"FROM ({CLEANSED_ORDERS_SQL})")
 
 

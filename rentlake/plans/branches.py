@@ -66,7 +66,7 @@ _CUR = inputs.CURRENT_ORDERS_SQL
 
 #: DuckDB statement of late-return shares per branch and month.
 LATE_RETURN_RATE_BY_BRANCH_MONTH_SQL = (
-    "SELECT cd_agencia, year(dt_locacao) AS ano, month(dt_locacao) AS mes, count(*) AS returned, "
+    "SELECT cd_agencia, year(timezone('UTC', dt_locacao)) AS ano, month(timezone('UTC', dt_locacao)) AS mes, count(*) AS returned, "
     "count(*) FILTER (WHERE dt_entrega > dt_devolucao_prevista) AS late, "
     "count(*) FILTER (WHERE dt_entrega > dt_devolucao_prevista) / count(*) AS late_rate, "
     "avg((floor(epoch(dt_entrega)) - floor(epoch(dt_devolucao_prevista))) / 3600.0) "

@@ -155,7 +155,7 @@ def run_dim_branch_geo(spark: SparkSession, source_dir: str) -> DataFrame:
 _C = inputs.CLEANSED_SQL
 
 #: DuckDB statement of the time dimension.
-DIM_TIME_SQL = (f"SELECT data, year(data) AS ano, month(data) AS mes FROM "
+DIM_TIME_SQL = (f"SELECT data, year(timezone('UTC', data)) AS ano, month(timezone('UTC', data)) AS mes FROM "
                 f"(SELECT DISTINCT dt_locacao AS data FROM ({inputs.CLEANSED_ORDERS_SQL}))")
 
 #: DuckDB statement of the revenue mart's customer dimension.

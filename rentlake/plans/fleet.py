@@ -200,8 +200,8 @@ MODEL_POPULARITY_BY_STATE_SQL = (
 
 #: DuckDB statement of orders and plates out on rent at noon of each day (by brute force).
 DAILY_FLEET_OCCUPANCY_SQL = (
-    "WITH d AS (SELECT CAST(t AS DATE) AS dia, t + INTERVAL 12 HOUR AS noon FROM "
-    "range(TIMESTAMPTZ '2019-01-01 00:00:00+00', TIMESTAMPTZ '2025-01-01 00:00:00+00', INTERVAL 1 DAY) r(t)), "
+    "WITH d AS (SELECT CAST(t AS DATE) AS dia, timezone('UTC', t + INTERVAL 12 HOUR) AS noon FROM "
+    "range(TIMESTAMP '2019-01-01 00:00:00', TIMESTAMP '2025-01-01 00:00:00', INTERVAL 1 DAY) r(t)), "
     f"o AS (SELECT nr_pedido, dt_locacao, dt_entrega, status FROM ({_CUR}) WHERE dt_locacao IS NOT NULL), "
     f"p AS (SELECT DISTINCT nr_pedido, nr_placa FROM ({_C['loc_item_locacao']})), "
     "out AS (SELECT d.dia, o.nr_pedido FROM d JOIN o ON o.dt_locacao <= d.noon AND "

@@ -83,9 +83,9 @@ BRANCH_FLOW_MATRIX_SQL = (
 BRANCH_RETURN_IMBALANCE_SQL = (
     "WITH o AS (SELECT * FROM (" + inputs.CURRENT_ORDERS_SQL + ") WHERE cd_agencia IS NOT NULL "
     "AND cd_agencia_devolucao IS NOT NULL AND cd_agencia <> cd_agencia_devolucao), "
-    "d AS (SELECT cd_agencia, CAST(date_trunc('week', dt_locacao) AS DATE) AS semana, count(*) AS departures "
+    "d AS (SELECT cd_agencia, CAST(date_trunc('week', timezone('UTC', dt_locacao)) AS DATE) AS semana, count(*) AS departures "
     "FROM o WHERE dt_locacao IS NOT NULL GROUP BY ALL), "
-    "a AS (SELECT cd_agencia_devolucao AS cd_agencia, CAST(date_trunc('week', dt_entrega) AS DATE) AS semana, "
+    "a AS (SELECT cd_agencia_devolucao AS cd_agencia, CAST(date_trunc('week', timezone('UTC', dt_entrega)) AS DATE) AS semana, "
     "count(*) AS arrivals FROM o WHERE dt_entrega IS NOT NULL GROUP BY ALL) "
     "SELECT coalesce(d.cd_agencia, a.cd_agencia) AS cd_agencia, coalesce(d.semana, a.semana) AS semana, "
     "coalesce(d.departures, 0) AS departures, coalesce(a.arrivals, 0) AS arrivals, "

@@ -77,7 +77,8 @@ def _cleansed_columns_sql(table: str) -> str:
                 expr = (f"CASE WHEN regexp_full_match({expr}, '{_ISO_DATE_SQL}') "
                         f"THEN CAST(try_strptime({expr}, '%Y-%m-%d') AS DATE) END")
             else:
-                expr = f"CAST({expr} AS DATE)"
+                expr = (f"CAST({expr} AS DATE)" if dtype == "date"
+                        else f"CAST(timezone('UTC', {expr}) AS DATE)")
         if name.lower() == "status":
             expr = f"CASE {expr} WHEN 'a' THEN 'Ativo' WHEN 'i' THEN 'Inativo' ELSE 'Desconhecido' END"
         cols.append(f"{expr} AS {name}")

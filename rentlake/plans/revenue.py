@@ -250,7 +250,7 @@ _C = inputs.CLEANSED_SQL
 
 #: DuckDB statement of monthly revenue per branch.
 MONTHLY_REVENUE_BY_BRANCH_SQL = (
-    "SELECT cd_agencia, year(dt_locacao) AS ano, month(dt_locacao) AS mes, count(*) AS rentals, "
+    "SELECT cd_agencia, year(timezone('UTC', dt_locacao)) AS ano, month(timezone('UTC', dt_locacao)) AS mes, count(*) AS rentals, "
     "sum(vl_total) AS revenue, sum(qt_dias) AS rental_days, "
     "CAST(sum(vl_total) AS DOUBLE) / nullif(count(vl_total), 0) AS avg_ticket "
     f"FROM ({_CUR}) WHERE dt_locacao IS NOT NULL GROUP BY ALL")
@@ -263,7 +263,7 @@ _BRANCH_STATE = (f"SELECT b.cd_agencia, s.sigla_estado FROM ({_C['loc_agencia']}
 REVENUE_BY_STATE_MONTH_SQL = (
     "SELECT sigla_estado, ano, mes, rentals, revenue, "
     "CAST(revenue AS DOUBLE) / nullif(CAST(sum(revenue) OVER (PARTITION BY ano, mes) AS DOUBLE), 0) "
-    "AS share_of_month FROM (SELECT g.sigla_estado, year(o.dt_locacao) AS ano, month(o.dt_locacao) AS mes, "
+    "AS share_of_month FROM (SELECT g.sigla_estado, year(timezone('UTC', o.dt_locacao)) AS ano, month(timezone('UTC', o.dt_locacao)) AS mes, "
     "count(*) AS rentals, sum(o.vl_total) AS revenue "
     f"FROM ({_CUR}) o LEFT JOIN ({_BRANCH_STATE}) g ON o.cd_agencia = g.cd_agencia "
     "WHERE o.dt_locacao IS NOT NULL GROUP BY ALL)")
@@ -286,7 +286,7 @@ _FUELS = ", ".join(
 
 #: DuckDB statement of yearly item revenue pivoted by fuel type.
 FUEL_TYPE_REVENUE_PIVOT_SQL = (
-    f"SELECT ano, {_FUELS} FROM (SELECT year(o.dt_locacao) AS ano, x.revenue, "
+    f"SELECT ano, {_FUELS} FROM (SELECT year(timezone('UTC', o.dt_locacao)) AS ano, x.revenue, "
     "CASE x.tp_combustivel WHEN 'flex' THEN 'flex' WHEN 'gasolina' THEN 'gasolina' "
     "WHEN 'etanol' THEN 'etanol' WHEN 'diesel' THEN 'diesel' WHEN 'elétrico' THEN 'eletrico' "
     "WHEN 'híbrido' THEN 'hibrido' ELSE 'outros' END AS fuel "
@@ -297,7 +297,7 @@ FUEL_TYPE_REVENUE_PIVOT_SQL = (
 CUSTOMER_TYPE_REVENUE_SHARE_SQL = (
     "SELECT ano, tipo_cliente, rentals, revenue, CAST(revenue AS DOUBLE) / "
     "nullif(CAST(sum(revenue) OVER (PARTITION BY ano) AS DOUBLE), 0) AS share FROM ("
-    "SELECT year(o.dt_locacao) AS ano, k.tipo_cliente, count(*) AS rentals, sum(o.vl_total) AS revenue "
+    "SELECT year(timezone('UTC', o.dt_locacao)) AS ano, k.tipo_cliente, count(*) AS rentals, sum(o.vl_total) AS revenue "
     f"FROM ({_CUR}) o LEFT JOIN (SELECT c.cd_cliente, min(t.nm_tp_cliente) AS tipo_cliente FROM "
     f"(SELECT cd_cliente, min(cd_tp_cliente) AS cd_tp_cliente FROM ({_C['loc_cliente']}) GROUP BY cd_cliente) c "
     f"LEFT JOIN ({_C['loc_tp_cliente']}) t ON c.cd_tp_cliente = t.cd_tp_cliente GROUP BY c.cd_cliente) k "
@@ -305,7 +305,7 @@ CUSTOMER_TYPE_REVENUE_SHARE_SQL = (
 
 #: DuckDB statement of yearly revenue per branch with the previous year and growth.
 REVENUE_YOY_BY_BRANCH_SQL = (
-    "WITH y AS (SELECT cd_agencia, year(dt_locacao) AS ano, sum(vl_total) AS revenue "
+    "WITH y AS (SELECT cd_agencia, year(timezone('UTC', dt_locacao)) AS ano, sum(vl_total) AS revenue "
     f"FROM ({_CUR}) WHERE dt_locacao IS NOT NULL GROUP BY ALL) "
     "SELECT a.cd_agencia, a.ano, a.revenue, p.revenue AS prev_revenue, "
     "CAST(a.revenue AS DOUBLE) / nullif(CAST(p.revenue AS DOUBLE), 0) - 1 AS growth FROM y a "
@@ -314,7 +314,7 @@ REVENUE_YOY_BY_BRANCH_SQL = (
 #: DuckDB statement of daily revenue per branch with its running total.
 BRANCH_DAILY_RUNNING_REVENUE_SQL = (
     "SELECT cd_agencia, dia, revenue, CAST(sum(revenue) OVER (PARTITION BY cd_agencia ORDER BY dia) "
-    "AS DECIMAL(22,2)) AS running_revenue FROM (SELECT cd_agencia, CAST(dt_locacao AS DATE) AS dia, "
+    "AS DECIMAL(22,2)) AS running_revenue FROM (SELECT cd_agencia, CAST(timezone('UTC', dt_locacao) AS DATE) AS dia, "
     f"sum(vl_total) AS revenue FROM ({_CUR}) WHERE dt_locacao IS NOT NULL AND cd_agencia IS NOT NULL "
     "GROUP BY ALL)")
 
@@ -322,7 +322,7 @@ BRANCH_DAILY_RUNNING_REVENUE_SQL = (
 ROLLING_7DAY_RENTALS_BY_BRANCH_SQL = (
     "SELECT cd_agencia, dia, rentals, sum(rentals) OVER (PARTITION BY cd_agencia ORDER BY dia "
     "RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) AS rentals_7d FROM (SELECT cd_agencia, "
-    f"CAST(dt_locacao AS DATE) AS dia, count(*) AS rentals FROM ({_CUR}) WHERE dt_locacao IS NOT NULL "
+    f"CAST(timezone('UTC', dt_locacao) AS DATE) AS dia, count(*) AS rentals FROM ({_CUR}) WHERE dt_locacao IS NOT NULL "
     "AND cd_agencia IS NOT NULL GROUP BY ALL)")
 
 #: DuckDB statement of the hundred customers with the highest revenue.

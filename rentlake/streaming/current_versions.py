@@ -139,7 +139,7 @@ def _sql(body: str) -> str:
 
 #: DuckDB statement of rentals and revenue per branch and day over the current versions.
 STREAMING_BRANCH_DAILY_REVENUE_SQL = _sql(
-    "SELECT cd_agencia, CAST(dt_locacao AS DATE) AS dia, count(*) AS rentals, "
+    "SELECT cd_agencia, CAST(timezone('UTC', dt_locacao) AS DATE) AS dia, count(*) AS rentals, "
     "CAST(sum(vl_total) AS DECIMAL(22,2)) AS revenue FROM ({latest}) "
     "WHERE cd_agencia IS NOT NULL AND dt_locacao IS NOT NULL GROUP BY ALL")
 

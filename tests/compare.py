@@ -12,9 +12,13 @@ import duckdb
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
-    """An in-memory DuckDB with one view per Parquet table of ``folder``, in UTC."""
+    """An in-memory DuckDB with one view per Parquet table of ``folder``.
+
+    The connection runs in a zone away from UTC, so statements must state
+    their calendar fields in UTC themselves.
+    """
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute("SET TimeZone = 'America/Sao_Paulo'")
     for path in sorted(glob.glob(os.path.join(folder, "*.parquet"))):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
