@@ -70,8 +70,27 @@ def coverage_counts(spark: SparkSession, ranges: DataFrame, first: str, last: st
             .select("position", F.col("covered").cast("bigint")))
 
 
+def _pairs_in_bins(base: DataFrame, starts: DataFrame, last_start: DataFrame, width_micros: int) -> DataFrame:
+    """Pairs (a, b) with a from ``base`` and b a later start inside a's interval, by bins."""
+    width = F.lit(width_micros)
+    reach = F.least(F.coalesce(F.col("e") - 1, F.col("__last_start")), F.col("__last_start"))
+    spread = (base.join(last_start, "k")
+              .withColumn("bin", F.explode(F.sequence(F.floor(F.col("s") / width),
+                                                      F.floor(F.greatest(reach, F.col("s")) / width))))
+              .select("k", "bin", F.col("id").alias("id_a"), F.col("s").alias("s_a"),
+                      F.col("e").alias("e_a"), F.col("ts_e").alias("end_a")))
+    points = starts.select("k", F.floor(F.col("s") / width).alias("bin"), F.col("id").alias("id_b"),
+                           F.col("s").alias("s_b"), F.col("ts_s").alias("start_b"),
+                           F.col("ts_e").alias("end_b"))
+    after: Column = (F.col("s_b") > F.col("s_a")) | ((F.col("s_b") == F.col("s_a"))
+                                                     & (F.col("id_b") > F.col("id_a")))
+    inside = F.col("e_a").isNull() | (F.col("s_b") < F.col("e_a"))
+    return spread.join(points, ["k", "bin"]).where(after & inside)
+
+
 def overlapping_pairs(intervals: DataFrame, key: str, ident: str, start: str, end: str,
-                      bin_micros: int = 86_400_000_000) -> DataFrame:
+                      bin_micros: int = 86_400_000_000,
+                      open_bin_micros: int = 30 * 86_400_000_000) -> DataFrame:
     """Pairs of intervals of one key that share an instant.
 
     ``intervals`` has one row per (key, ident) with timestamp ``start`` and
@@ -82,27 +101,19 @@ def overlapping_pairs(intervals: DataFrame, key: str, ident: str, start: str, en
     Each interval ``a`` is matched with the intervals ``b`` ordered after it
     (by start, then ident) whose start lies before ``a``'s end.  ``a`` is
     spread over the time bins it covers up to the key's last start, and
-    ``b`` sits in the bin of its start.
+    ``b`` sits in the bin of its start.  Bounded intervals use ``bin_micros``
+    bins; unbounded ones, which reach the key's last start, use the coarser
+    ``open_bin_micros`` so that a long-open rental stays a few rows.  Every
+    pair has exactly one earlier member, so the two passes never repeat a pair.
     """
     base = intervals.select(F.col(key).alias("k"), F.col(ident).alias("id"),
                             F.unix_micros(F.col(start)).alias("s"),
                             F.unix_micros(F.col(end)).alias("e"),
                             F.col(start).alias("ts_s"), F.col(end).alias("ts_e"))
     last_start = base.groupBy("k").agg(F.max("s").alias("__last_start"))
-    width = F.lit(bin_micros)
-    reach = F.least(F.coalesce(F.col("e") - 1, F.col("__last_start")), F.col("__last_start"))
-    spread = (base.join(last_start, "k")
-              .withColumn("bin", F.explode(F.sequence(F.floor(F.col("s") / width),
-                                                      F.floor(F.greatest(reach, F.col("s")) / width))))
-              .select("k", "bin", F.col("id").alias("id_a"), F.col("s").alias("s_a"),
-                      F.col("e").alias("e_a"), F.col("ts_e").alias("end_a")))
-    points = base.select("k", F.floor(F.col("s") / width).alias("bin"), F.col("id").alias("id_b"),
-                         F.col("s").alias("s_b"), F.col("ts_s").alias("start_b"),
-                         F.col("ts_e").alias("end_b"))
-    after: Column = (F.col("s_b") > F.col("s_a")) | ((F.col("s_b") == F.col("s_a"))
-                                                     & (F.col("id_b") > F.col("id_a")))
-    inside = F.col("e_a").isNull() | (F.col("s_b") < F.col("e_a"))
-    pairs = spread.join(points, ["k", "bin"]).where(after & inside)
+    pairs = (_pairs_in_bins(base.where(F.col("e").isNotNull()), base, last_start, bin_micros)
+             .unionByName(_pairs_in_bins(base.where(F.col("e").isNull()), base, last_start,
+                                         open_bin_micros)))
     return pairs.select(F.col("k").alias(key),
                         F.least("id_a", "id_b").alias(f"{ident}_a"),
                         F.greatest("id_a", "id_b").alias(f"{ident}_b"),

@@ -109,7 +109,8 @@ def test_overlapping_pairs_match_brute_force(spark):
     rows.append(("p0", 501, base, base + dt.timedelta(days=1)))
     df = spark.createDataFrame(rows, "k string, id long, s timestamp, e timestamp")
     got = {(r.k, r.id_a, r.id_b): (r.overlap_start, r.overlap_end)
-           for r in overlapping_pairs(df, "k", "id", "s", "e", bin_micros=6 * 3600 * 10**6).collect()}
+           for r in overlapping_pairs(df, "k", "id", "s", "e", bin_micros=6 * 3600 * 10**6,
+                                                open_bin_micros=50 * 3600 * 10**6).collect()}
     far = dt.datetime(9999, 1, 1, tzinfo=UTC)
     expected = {}
     for i, (k1, a, s1, e1) in enumerate(rows):
