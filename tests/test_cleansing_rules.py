@@ -120,3 +120,55 @@ def test_performance_keeps_unknown_branches_and_means_skip_nulls(spark):
     assert len(rows) == 2 and all(r.id_agencia is None for r in rows)
     big = next(r for r in rows if r.quantidade_locacoes == 3)
     assert big.total_receita == Decimal("400.00") and big.media_receita_por_locacao == 200.0
+
+
+def test_rental_length_of_dates(spark):
+    from rentlake.functions.columns import duration_days
+    df = spark.createDataFrame([(dt.date(2024, 1, 1), dt.date(2024, 1, 3))], "a date, b date")
+    assert df.select(duration_days(F.col("a"), F.col("b")).alias("d")).first().d == 2.0
+
+
+def test_unknown_or_null_customers_drop_from_revenue_but_not_performance(spark):
+    t0 = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    raw = [_order(7, t0, t0 + dt.timedelta(days=1), customer=1),
+           _order(7, t0, t0 + dt.timedelta(days=2), customer=999),
+           (7, None, None, 1, None, t0, None, t0 + dt.timedelta(days=3), Decimal("5.00"), "I", None, t0)]
+    orders = clean_orders(spark.createDataFrame(raw, ORDER_DDL))
+    customers = spark.createDataFrame([(1, "c", "t")], "id_cliente bigint, nome_cliente string, tipo_cliente string")
+    vehicles = spark.createDataFrame([("7", 1, "suv", "flex")],
+                                     "id_veiculo string, id_modelo int, tipo_automovel string, tipo_combustivel string")
+    revenue = facts.fact_revenue(orders, customers, vehicles).collect()
+    assert [(r.id_cliente, r.receita_total, r.dias_totais) for r in revenue] == [(1, Decimal("100.00"), 1.0)]
+    geo = spark.createDataFrame([], "id_agencia bigint, nome_agencia string, id_cidade int, nome_cidade string, "
+                                "id_estado int, nome_estado string, sigla_estado string")
+    perf = facts.fact_vehicle_performance(orders, spark.createDataFrame([("7",)], "nr_placa string"), geo)
+    assert perf.first().quantidade_locacoes == 3
+
+
+def test_latest_version_is_the_greatest_row_whatever_the_order(spark):
+    import random
+    from rentlake.operators.versions import latest_versions
+    rng = random.Random(1)
+    t0 = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    rows = []
+    for nr in range(1, 40):
+        for _ in range(rng.randrange(1, 5)):
+            upd = t0 + dt.timedelta(hours=rng.randrange(3))
+            status = rng.choice(["A", "I", " i", None])
+            total = rng.choice([None, Decimal("10.00"), Decimal("9.50")])
+            rows.append((nr, rng.choice([None, 1, 2]), None, 1, None, t0, None, None, total, status, None, upd))
+
+    def key(r):
+        return tuple((v is not None, v) for v in (r[11],) + r[1:11])
+
+    expected = {}
+    for r in rows:
+        if r[0] not in expected or key(r) > key(expected[r[0]]):
+            expected[r[0]] = r
+    for seed in (2, 3):
+        rng.shuffle(rows)
+        df = spark.createDataFrame(rows, ORDER_DDL).repartition(5)
+        got = {r.nr_pedido: tuple(r) for r in latest_versions(df).collect()}
+        norm = {k: tuple(v.astimezone(UTC).replace(tzinfo=None) if isinstance(v, dt.datetime) else v for v in row)
+                for k, row in expected.items()}
+        assert got == norm
