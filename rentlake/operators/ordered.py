@@ -6,7 +6,9 @@ rows are range-partitioned by (key, order), so a large key is cut into
 consecutive stretches held by different tasks.  Each task computes its
 stretch locally; the value a stretch needs from the rows before it comes
 from one summary row per (key, stretch), a table no larger than the number
-of keys plus the number of partitions.
+of keys plus the number of partitions.  The range-partitioned rows are
+checkpointed once (reliably, in the session's checkpoint folder), so the
+input is computed a single time.
 """
 
 from __future__ import annotations
@@ -14,11 +16,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rentlake.session import shared_dir
+
+
+def _attach(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """Join per-stretch summary values onto rows; a null key is a key like any other."""
+    s = summary.withColumnRenamed(key, "__skey").withColumnRenamed("__stretch", "__sstretch")
+    cond = rows[key].eqNullSafe(s["__skey"]) & (rows["__stretch"] == s["__sstretch"])
+    return rows.join(s, cond, "left").drop("__skey", "__sstretch")
+
 
 def _stretches(df: DataFrame, key: str, order: list[str], partitions: int | None) -> DataFrame:
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, F.col(key), *[F.col(c) for c in order]).withColumn(
+    ranged = df.repartitionByRange(n, F.col(key), *[F.col(c) for c in order]).withColumn(
         "__stretch", F.spark_partition_id())
+    # Materialised once: the rows and the per-stretch summaries read the same
+    # stretches, and a retried task cannot move a row to another stretch.
+    shared_dir(df.sparkSession)
+    return ranged.checkpoint(eager=True)
 
 
 def previous_in_key(df: DataFrame, key: str, order: list[str], carry: list[str],
@@ -37,7 +52,7 @@ def previous_in_key(df: DataFrame, key: str, order: list[str], carry: list[str],
                        *[F.col(c).alias(f"v_{c}") for c in carry])).alias("__tail"))
     before = tails.select(key, "__stretch",
                           F.lag("__tail").over(Window.partitionBy(key).orderBy("__stretch")).alias("__before"))
-    joined = local.join(before, [key, "__stretch"], "left")
+    joined = _attach(local, before, key)
     out = [F.when(F.col("__pos") == 1, F.col(f"__before.v_{c}")).otherwise(F.col(f"__lag_{c}"))
            .alias(f"{prefix}{c}") for c in carry]
     return joined.select(*[F.col(f"`{c}`") for c in df.columns], *out)
@@ -54,6 +69,39 @@ def max_before_in_key(df: DataFrame, key: str, order: list[str], value: str, nam
     earlier = (Window.partitionBy(key).orderBy("__stretch")
                .rowsBetween(Window.unboundedPreceding, -1))
     before = tails.select(key, "__stretch", F.max("__tail").over(earlier).alias("__before"))
-    joined = local.join(before, [key, "__stretch"], "left")
+    joined = _attach(local, before, key)
     return joined.select(*[F.col(f"`{c}`") for c in df.columns],
                          F.greatest(F.col("__local"), F.col("__before")).alias(name))
+
+
+def neighbours_in_key(df: DataFrame, key: str, order: list[str], carry: list[str],
+                      prefix: str = "next_", partitions: int | None = None) -> DataFrame:
+    """Add ``position`` (1, 2, ... within the key), ``prefix + c`` and ``is_last``.
+
+    ``prefix + c`` is the value of carry column ``c`` on the next row of the
+    key in ``order`` (null on the last row); ``order`` should be unique
+    within a key and sorts ascending with nulls first.  A stretch's offset is
+    the sum of the sizes of the key's earlier stretches.
+    """
+    ranged = _stretches(df, key, order, partitions)
+    w = Window.partitionBy(key, "__stretch").orderBy(*order)
+    whole = Window.partitionBy(key, "__stretch")
+    local = ranged.select("*", F.row_number().over(w).alias("__pos"),
+                          F.count(F.lit(1)).over(whole).alias("__n"),
+                          *[F.lead(c).over(w).alias(f"__lead_{c}") for c in carry])
+    heads = ranged.groupBy(key, "__stretch").agg(
+        F.count(F.lit(1)).alias("__size"),
+        F.min(F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)],
+                       *[F.col(c).alias(f"v_{c}") for c in carry])).alias("__head"))
+    by_stretch = Window.partitionBy(key).orderBy("__stretch")
+    earlier = by_stretch.rowsBetween(Window.unboundedPreceding, -1)
+    summary = heads.select(key, "__stretch",
+                           F.coalesce(F.sum("__size").over(earlier), F.lit(0)).alias("__offset"),
+                           F.lead("__head").over(by_stretch).alias("__next_head"))
+    joined = _attach(local, summary, key)
+    tail = F.col("__pos") == F.col("__n")
+    out = [F.when(tail, F.col(f"__next_head.v_{c}")).otherwise(F.col(f"__lead_{c}")).alias(f"{prefix}{c}")
+           for c in carry]
+    return joined.select(*[F.col(f"`{c}`") for c in df.columns],
+                         (F.col("__offset") + F.col("__pos")).cast("int").alias("position"), *out,
+                         (tail & F.col("__next_head").isNull()).alias("is_last"))

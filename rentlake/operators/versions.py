@@ -11,9 +11,11 @@ not depend on row order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentlake.operators.ordered import neighbours_in_key
+
 
 def version_order_columns(df: DataFrame, key: str, updated: str) -> list[str]:
     """The columns compared to order versions: update time, then the rest in table order."""
@@ -39,14 +41,12 @@ def version_history(raw: DataFrame, key: str = "nr_pedido",
 
     Adds ``version`` (1, 2, ... in version order), ``valid_from`` (its update
     time), ``valid_to`` (the next version's update time, null for the last)
-    and ``is_current``.  A key's versions are few, so a window per key is cheap.
+    and ``is_current``.  Rows are ordered within a key without sending the
+    whole key to one task, so a key with very many versions is still split.
     """
     distinct = raw.dropDuplicates()
-    order = [F.col(c).asc_nulls_first() for c in version_order_columns(raw, key, updated)]
-    w = Window.partitionBy(key).orderBy(*order)
-    nxt = F.lead(F.col(updated)).over(w)
-    return (distinct
-            .withColumn("version", F.row_number().over(w).cast("int"))
-            .withColumn("valid_from", F.col(updated))
-            .withColumn("valid_to", nxt)
-            .withColumn("is_current", F.lead(F.lit(1)).over(w).isNull()))
+    order = version_order_columns(raw, key, updated)
+    ranked = neighbours_in_key(distinct, key, order, [updated])
+    return ranked.select(*raw.columns, F.col("position").alias("version"),
+                         F.col(updated).alias("valid_from"), F.col(f"next_{updated}").alias("valid_to"),
+                         F.col("is_last").alias("is_current"))

@@ -165,3 +165,24 @@ def test_ordered_helpers_split_a_hot_key(spark):
     assert {(r.k, r.t): (r.previous_t, r.previous_v) for r in prev} == expected_prev
     top = max_before_in_key(df, "k", ["t"], "v", "m", partitions=16).collect()
     assert {(r.k, r.t): r.m for r in top} == expected_max
+
+
+def test_neighbours_split_a_hot_key(spark):
+    from rentlake.operators.ordered import neighbours_in_key
+    rng = random.Random(12)
+    rows = [(1, t, rng.randrange(100)) for t in rng.sample(range(100000), 2500)]
+    rows += [(k, t, rng.randrange(100)) for k in range(2, 30) for t in rng.sample(range(1000), 4)]
+    rows.append((None, 5, 1))
+    df = spark.createDataFrame(rows, "k long, t long, v long")
+    got = {(r.k, r.t): (r.position, r.next_v, r.is_last)
+           for r in neighbours_in_key(df, "k", ["t"], ["v"], partitions=16).collect()}
+    expected = {}
+    by_key = {}
+    for k, t, v in rows:
+        by_key.setdefault(k, []).append((t, v))
+    for k, seq in by_key.items():
+        seq.sort()
+        for i, (t, v) in enumerate(seq):
+            last = i == len(seq) - 1
+            expected[(k, t)] = (i + 1, None if last else seq[i + 1][1], last)
+    assert got == expected
