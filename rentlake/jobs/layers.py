@@ -340,3 +340,30 @@ def _export_sql() -> str:
 
 #: DuckDB statement of the partitioned order export as read back.
 EXPORT_ORDERS_BY_MONTH_SQL = _export_sql()
+
+
+def _report_sql(parts: list[tuple[str, str]]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{name}' AS table_name, 'ok' AS status, (SELECT count(*) FROM ({body})) AS row_count, "
+        f"CAST(NULL AS VARCHAR) AS error" for name, body in parts)
+
+
+def _layer_sqls() -> tuple[str, str, str]:
+    from rentlake.plans import extracts, inputs
+    ingest = _report_sql([(t, f"SELECT * FROM {t}") for t in SOURCE_TABLES])
+    organize = _report_sql([(t, inputs.CLEANSED_ORDERS_SQL if t == "loc_pedido_locacao"
+                             else inputs.CLEANSED_VEHICLES_SQL if t == "loc_veiculo"
+                             else inputs.CLEANSED_SQL[t]) for t in SOURCE_TABLES])
+    query = _report_sql([
+        ("loc_cliente_aggregated", extracts.CUSTOMERS_PER_TYPE_SQL),
+        ("loc_cliente_joined", extracts.CUSTOMER_RENTAL_ITEMS_SQL),
+        ("loc_tp_cliente_aggregated", f"SELECT cd_tp_cliente FROM ({inputs.CLEANSED_SQL['loc_tp_cliente']}) "
+                                      f"GROUP BY cd_tp_cliente"),
+        ("loc_pedido_locacao_filtered", extracts.ACTIVE_ORDERS_SQL),
+        ("loc_pedido_locacao_calculated", extracts.ORDER_TOTALS_SQL),
+    ])
+    return ingest, organize, query
+
+
+#: DuckDB statements of the ingest, organize and query-layer reports over an export.
+INGEST_LAYER_SQL, ORGANIZE_LAYER_SQL, QUERY_LAYER_SQL = _layer_sqls()

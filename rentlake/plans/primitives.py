@@ -91,3 +91,9 @@ def run_duration_days(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = inputs.raw(spark, source_dir, "loc_pedido_locacao")
     return raw.select("nr_pedido", "dt_locacao", "dt_entrega",
                       duration_days(F.col("dt_locacao"), F.col("dt_entrega")).alias("qt_dias"))
+
+
+#: DuckDB statement of the rows of each cleansed source table.
+ROW_COUNT_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM ({inputs.CLEANSED_SQL[t]})) AS row_count"
+    for t in SOURCE_TABLES)
