@@ -342,7 +342,8 @@ def _export_sql() -> str:
 EXPORT_ORDERS_BY_MONTH_SQL = _export_sql()
 
 
-def _report_sql(parts: list[tuple[str, str]]) -> str:
+def report_sql(parts: list[tuple[str, str]]) -> str:
+    """DuckDB statement of a job report: each (table, statement) written ok with its rows."""
     return " UNION ALL ".join(
         f"SELECT '{name}' AS table_name, 'ok' AS status, (SELECT count(*) FROM ({body})) AS row_count, "
         f"CAST(NULL AS VARCHAR) AS error" for name, body in parts)
@@ -350,11 +351,11 @@ def _report_sql(parts: list[tuple[str, str]]) -> str:
 
 def _layer_sqls() -> tuple[str, str, str]:
     from rentlake.plans import extracts, inputs
-    ingest = _report_sql([(t, f"SELECT * FROM {t}") for t in SOURCE_TABLES])
-    organize = _report_sql([(t, inputs.CLEANSED_ORDERS_SQL if t == "loc_pedido_locacao"
+    ingest = report_sql([(t, f"SELECT * FROM {t}") for t in SOURCE_TABLES])
+    organize = report_sql([(t, inputs.CLEANSED_ORDERS_SQL if t == "loc_pedido_locacao"
                              else inputs.CLEANSED_VEHICLES_SQL if t == "loc_veiculo"
                              else inputs.CLEANSED_SQL[t]) for t in SOURCE_TABLES])
-    query = _report_sql([
+    query = report_sql([
         ("loc_cliente_aggregated", extracts.CUSTOMERS_PER_TYPE_SQL),
         ("loc_cliente_joined", extracts.CUSTOMER_RENTAL_ITEMS_SQL),
         ("loc_tp_cliente_aggregated", f"SELECT cd_tp_cliente FROM ({inputs.CLEANSED_SQL['loc_tp_cliente']}) "
@@ -367,3 +368,34 @@ def _layer_sqls() -> tuple[str, str, str]:
 
 #: DuckDB statements of the ingest, organize and query-layer reports over an export.
 INGEST_LAYER_SQL, ORGANIZE_LAYER_SQL, QUERY_LAYER_SQL = _layer_sqls()
+
+
+def mart_table_sql() -> dict[str, list[tuple[str, str]]]:
+    """DuckDB statements of each mart's tables, in write order."""
+    from rentlake.plans import dimensions, facts
+    return {
+        RENTAL: [("dim_localizacao", dimensions.DIM_LOCATION_SQL),
+                 ("dim_cliente", dimensions.DIM_CUSTOMER_LICENCE_SQL),
+                 ("dim_veiculo", dimensions.DIM_VEHICLE_SQL),
+                 ("dim_agencia", dimensions.DIM_BRANCH_SQL),
+                 ("fato_locacao", facts.FACT_RENTAL_SQL)],
+        REVENUE: [("dim_tempo", dimensions.DIM_TIME_SQL),
+                  ("dim_cliente", dimensions.DIM_CUSTOMER_TYPED_SQL),
+                  ("dim_veiculo", dimensions.DIM_VEHICLE_SQL),
+                  ("fato_receita", facts.FACT_REVENUE_SQL)],
+        PERFORMANCE: [("dim_localizacao", dimensions.DIM_LOCATION_MATCHED_SQL),
+                      ("dim_veiculo", dimensions.DIM_VEHICLE_MAKER_SQL),
+                      ("dim_agencia", dimensions.DIM_BRANCH_GEO_SQL),
+                      ("fato_desempenho_veiculo", facts.FACT_VEHICLE_PERFORMANCE_SQL)],
+    }
+
+
+def _marts_sql() -> str:
+    parts = []
+    for mart, tables in mart_table_sql().items():
+        parts.append(f"SELECT '{mart}' AS mart, * FROM ({report_sql(tables)})")
+    return " UNION ALL ".join(parts)
+
+
+#: DuckDB statement of the three marts' publishing report.
+PUBLISH_MARTS_SQL = _marts_sql()

@@ -90,3 +90,14 @@ def run_lake_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     from rentlake.session import new_work_dir
     return lake_refresh(spark, layers.parquet_export_reader(spark, source_dir),
                         new_work_dir(spark, "lake"), run_id="refresh")
+
+
+def _refresh_sql() -> str:
+    stages = [("ingestion", layers.INGEST_LAYER_SQL), ("organization", layers.ORGANIZE_LAYER_SQL),
+              ("query", layers.QUERY_LAYER_SQL)]
+    stages += [(mart, layers.report_sql(tables)) for mart, tables in layers.mart_table_sql().items()]
+    return " UNION ALL ".join(f"SELECT '{stage}' AS stage, * FROM ({body})" for stage, body in stages)
+
+
+#: DuckDB statement of a complete refresh's report.
+LAKE_REFRESH_SQL = _refresh_sql()
