@@ -399,3 +399,23 @@ def _marts_sql() -> str:
 
 #: DuckDB statement of the three marts' publishing report.
 PUBLISH_MARTS_SQL = _marts_sql()
+
+
+def _inventory_sql() -> str:
+    from rentlake.plans import extracts, inputs
+    parts = [("ingestion", t, f"SELECT * FROM {t}") for t in SOURCE_TABLES]
+    parts += [("organization", t, inputs.CLEANSED_ORDERS_SQL if t == "loc_pedido_locacao"
+               else inputs.CLEANSED_VEHICLES_SQL if t == "loc_veiculo" else inputs.CLEANSED_SQL[t])
+              for t in SOURCE_TABLES]
+    parts += [("query", "loc_cliente_aggregated", extracts.CUSTOMERS_PER_TYPE_SQL),
+              ("query", "loc_cliente_joined", extracts.CUSTOMER_RENTAL_ITEMS_SQL),
+              ("query", "loc_tp_cliente_aggregated",
+               f"SELECT cd_tp_cliente FROM ({inputs.CLEANSED_SQL['loc_tp_cliente']}) GROUP BY cd_tp_cliente"),
+              ("query", "loc_pedido_locacao_filtered", extracts.ACTIVE_ORDERS_SQL),
+              ("query", "loc_pedido_locacao_calculated", extracts.ORDER_TOTALS_SQL)]
+    return " UNION ALL ".join(f"SELECT '{layer}' AS layer, '{name}' AS table_name, "
+                              f"(SELECT count(*) FROM ({body})) AS row_count" for layer, name, body in parts)
+
+
+#: DuckDB statement of the inventory of a lake with all three layers built.
+LAKE_INVENTORY_SQL = _inventory_sql()

@@ -18,7 +18,7 @@ from rentlake.operators.cleanse import (clean_table, is_date_named, is_status, i
 from rentlake.plans import inputs
 from rentlake.session import new_work_dir
 from rentlake.sources.lake import ORGANIZATION, overwrite_table, table_path
-from rentlake.sources.schemas import SOURCE_TABLES
+from rentlake.sources.schemas import DECLARED_COLUMNS, SOURCE_TABLES
 
 
 def run_parquet_scan(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -97,3 +97,39 @@ def run_duration_days(spark: SparkSession, source_dir: str) -> DataFrame:
 ROW_COUNT_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, (SELECT count(*) FROM ({inputs.CLEANSED_SQL[t]})) AS row_count"
     for t in SOURCE_TABLES)
+
+
+def _normalised_sql(table: str, rule) -> str:
+    cols = []
+    for name, dtype in DECLARED_COLUMNS[table]:
+        cols.append(f"{rule(name, dtype)} AS {name}")
+    return f"SELECT {', '.join(cols)} FROM {table}"
+
+
+#: DuckDB statement of the raw orders.
+PARQUET_SCAN_SQL = "SELECT * FROM loc_pedido_locacao"
+
+#: DuckDB statement of the table left at the overwritten path: the cleansed customers.
+PARQUET_OVERWRITE_SQL = inputs.CLEANSED_SQL["loc_cliente"]
+
+#: DuckDB statement of raw customers without exact repeats.
+DEDUP_ROWS_SQL = "SELECT DISTINCT * FROM loc_cliente"
+
+#: DuckDB statement of raw customers with every text column normalised.
+MAP_MATCHING_COLUMNS_SQL = _normalised_sql(
+    "loc_cliente", lambda n, t: f"trim(lower({n}), ' ')" if t == "string" else n)
+
+#: DuckDB statement of raw branches with every text column normalised.
+NORMALIZE_STRINGS_SQL = _normalised_sql(
+    "loc_agencia", lambda n, t: f"trim(lower({n}), ' ')" if t == "string" else n)
+
+#: DuckDB statement of raw orders with the status decoded.
+DECODE_STATUS_SQL = _normalised_sql(
+    "loc_pedido_locacao",
+    lambda n, t: (f"CASE lower(trim({n}, ' ')) WHEN 'a' THEN 'Ativo' WHEN 'i' THEN 'Inativo' "
+                  f"ELSE 'Desconhecido' END") if n == "status" else n)
+
+#: DuckDB statement of each raw order's rental length in days.
+DURATION_DAYS_SQL = ("SELECT nr_pedido, dt_locacao, dt_entrega, "
+                     "(floor(epoch(dt_entrega)) - floor(epoch(dt_locacao))) / 86400.0 AS qt_dias "
+                     "FROM loc_pedido_locacao")
