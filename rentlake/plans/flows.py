@@ -91,3 +91,23 @@ BRANCH_RETURN_IMBALANCE_SQL = (
     "coalesce(d.departures, 0) AS departures, coalesce(a.arrivals, 0) AS arrivals, "
     "coalesce(a.arrivals, 0) - coalesce(d.departures, 0) AS net "
     "FROM d FULL OUTER JOIN a ON d.cd_agencia = a.cd_agencia AND d.semana = a.semana")
+
+
+def components_sql(edges: str, vertex: str, component: str, size: str) -> str:
+    """DuckDB statement labelling each vertex of ``edges(src, dst)`` by its component's minimum.
+
+    Reachability is enumerated by a recursive union, which is exact but
+    grows with the square of a component's size; it states the result
+    for checking, not for production use.
+    """
+    return (f"WITH RECURSIVE e AS (SELECT src, dst FROM ({edges}) WHERE src <> dst "
+            "UNION SELECT dst, src FROM (" + edges + ") WHERE src <> dst), "
+            "walk(v, r) AS (SELECT DISTINCT src, src FROM e UNION SELECT e.dst, w.r FROM walk w "
+            "JOIN e ON e.src = w.v), c AS (SELECT v, min(r) AS comp FROM walk GROUP BY v) "
+            f"SELECT v AS {vertex}, comp AS {component}, count(*) OVER (PARTITION BY comp) AS {size} FROM c")
+
+
+#: DuckDB statement of branch networks linked by one-way trips.
+BRANCH_FLOW_COMPONENTS_SQL = components_sql(
+    f"SELECT origem AS src, destino AS dst FROM ({BRANCH_FLOW_MATRIX_SQL}) WHERE one_way",
+    "cd_agencia", "component", "component_size")

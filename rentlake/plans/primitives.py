@@ -133,3 +133,23 @@ DECODE_STATUS_SQL = _normalised_sql(
 DURATION_DAYS_SQL = ("SELECT nr_pedido, dt_locacao, dt_entrega, "
                      "(floor(epoch(dt_entrega)) - floor(epoch(dt_locacao))) / 86400.0 AS qt_dias "
                      "FROM loc_pedido_locacao")
+
+#: DuckDB statement of raw customers with the date rule applied to date-named columns.
+PARSE_DATES_SQL = _normalised_sql(
+    "loc_cliente",
+    lambda n, t: ((f"CASE WHEN regexp_full_match({n}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+                   f"THEN CAST(try_strptime({n}, '%Y-%m-%d') AS DATE) END") if t == "string"
+                  else f"CAST({n} AS DATE)") if "data" in n.lower() else n)
+
+#: DuckDB statement of the renamed vehicle and model columns after their join.
+RENAME_COLUMNS_SQL = (
+    f"SELECT v.nr_placa, v.cd_modelo AS veiculo_cd_modelo, m.cd_modelo AS modelo_cd_modelo, "
+    f"m.nm_modelo AS modelo_nome FROM ({inputs.CLEANSED_SQL['loc_veiculo']}) v "
+    f"LEFT JOIN ({inputs.CLEANSED_SQL['loc_modelo']}) m ON v.cd_modelo = m.cd_modelo")
+
+#: DuckDB statement of vehicles joined to models on their shared key, one copy kept.
+DROP_JOIN_KEY_SQL = (
+    f"SELECT v.cd_modelo, v.nr_placa, v.tp_automovel, v.tp_combustivel, v.nr_ano_fabricacao, v.cd_agencia, "
+    f"v.km_atual, v.status, v.data_aquisicao, m.nm_modelo, m.cd_fabricante AS modelo_cd_fabricante "
+    f"FROM ({inputs.CLEANSED_SQL['loc_veiculo']}) v "
+    f"LEFT JOIN ({inputs.CLEANSED_SQL['loc_modelo']}) m ON v.cd_modelo = m.cd_modelo")
