@@ -26,7 +26,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from rentlake.llm.text import ASCII_SPACES, Block, ChunkIds, blocks, byte_set, gather_spans, id_lists, map_texts
+from rentlake.llm.text import (ASCII_SPACES, Block, ChunkIds, blocks, byte_set, gather_spans, id_lists,
+                                map_texts, mark_after_letter)
 from rentlake.session import ship_package
 
 #: Token pairs whose compatibility a task keeps.
@@ -153,12 +154,12 @@ class ByteBpe:
     def _chunk_starts(self, block: Block, unusual: np.ndarray) -> np.ndarray:
         """Starts of chunks that encode alone as they do in their text.
 
-        A chunk is a word with the space before it, or a run of white space
-        without the last one before a word.
+        A chunk is a word with the space before it, the punctuation after a
+        word, or a run of white space without the last one before a word.
         """
         space = _IS_SPACE[block.data]
-        opens = np.zeros(len(space), bool)
-        opens[1:] = space[1:] & ~space[:-1]
+        opens = mark_after_letter(block.data)
+        opens[1:] |= space[1:] & ~space[:-1]
         opens[:-1] |= space[:-1] & ~space[1:]
         opens[1:] |= ~space[1:] & space[:-1] & (block.data[:-1] != 0x20)
         filled = np.diff(block.bounds) > 0

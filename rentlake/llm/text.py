@@ -22,6 +22,9 @@ BLOCK_BYTES = 1 << 21
 #: White space of ASCII: tab, line feed, vertical tab, form feed, carriage return and space.
 ASCII_SPACES = b"\t\n\x0b\x0c\r "
 
+_LETTERS = bytes(range(0x41, 0x5B)) + bytes(range(0x61, 0x7B))
+_MARKS = b".,;:!?"
+
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _POWERS = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
@@ -49,6 +52,16 @@ def byte_set(members: bytes) -> np.ndarray:
     return table
 
 
+_IS_LETTER, _IS_MARK = byte_set(_LETTERS), byte_set(_MARKS)
+
+
+def mark_after_letter(data: np.ndarray) -> np.ndarray:
+    """Where a punctuation mark follows a letter: no token of the usual split rules spans such a place."""
+    found = np.zeros(len(data), bool)
+    found[1:] = _IS_LETTER[data[:-1]] & _IS_MARK[data[1:]]
+    return found
+
+
 def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
     """The texts in order, as blocks of whole documents of about ``block_bytes`` each."""
     column = texts.cast(pa.large_binary()).fill_null(b"")

@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rentlake.llm.text import ASCII_SPACES, Block, ChunkIds, blocks, byte_set, gather_spans, id_lists, map_texts
+from rentlake.llm.text import (ASCII_SPACES, Block, ChunkIds, blocks, byte_set, gather_spans, id_lists,
+                                map_texts, mark_after_letter)
 from rentlake.session import new_work_dir, shared_dir, ship_package
 
 MAGIC = b"TOKRANK1"
@@ -36,6 +37,7 @@ NULL_ID = np.iinfo(np.int64).min
 _WIDTHS = np.array([0, 1, 2, 4], np.int64)
 _SLOT_WIDTHS = _WIDTHS[(np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3]
 _IS_SPACE = byte_set(ASCII_SPACES)
+_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 
 def pack(doc_ids: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> bytes:
@@ -90,31 +92,46 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        special = [(t.content, i) for i, t in self._tokenizer.get_added_tokens_decoder().items()]
-        self._mark, self._mark_id = special[0] if special else (None, -1)
-        self._names = [name.encode() for name, _ in special]
+        special = self._tokenizer.get_added_tokens_decoder()
+        self._names = [token.content.encode() for token in special.values()]
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(1 + max(vocabulary.values()), bool)
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        # Words that differ in case alone then share their ids; special tokens need their own case.
+        self._ignores_case = (self._tokenizer.normalizer is not None
+                              and self._tokenizer.normalizer.normalize_str("ABCXYZ") == "abcxyz"
+                              and all(name.startswith(b"<|") for name in self._names))
         self._chunks = ChunkIds(self._encode_words)
 
-    def _encode_words(self, words: list[bytes]) -> Iterator[list[int]]:
-        """Encode words together, with a special token between them to tell their ids apart."""
-        for at in range(0, len(words), 1000):
-            some = words[at:at + 1000]
-            texts = [w.decode("utf-8", "replace") for w in some]
-            if self._mark is None or any(name in w for name in self._names for w in some):
-                yield from (e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False))
-                continue
-            ids = np.array(self._tokenizer.encode(self._mark.join(texts), add_special_tokens=False).ids)
-            marks = np.flatnonzero(ids == self._mark_id)
-            yield from (part.tolist() for part in np.split(ids[ids != self._mark_id], marks - np.arange(len(marks))))
+    def _encode_words(self, words: list[bytes]) -> list[list[int]]:
+        """Encode chunks.  Plain words go together, since their last tokens tell them apart."""
+        texts = [w.decode("utf-8", "replace") for w in words]
+        found: list[list[int] | None] = [None] * len(words)
+        plain = [i for i, t in enumerate(texts) if t.strip(" ").lower().isalpha()]
+        for at in range(0, len(plain), 1000):
+            some = plain[at:at + 1000]
+            ids = self._tokenizer.encode_batch_fast([" ".join([texts[i] for i in some])], add_special_tokens=False)[0].ids
+            ends = np.flatnonzero(self._ends_word[ids]) + 1
+            if len(ends) == len(some):
+                for i, start, end in zip(some, [0, *ends[:-1].tolist()], ends.tolist(), strict=True):
+                    found[i] = ids[start:end]
+        rest = [i for i, ids in enumerate(found) if ids is None]
+        for i, one in zip(rest, self._tokenizer.encode_batch_fast([texts[i] for i in rest], add_special_tokens=False),
+                          strict=True):
+            found[i] = one.ids
+        return found
 
     def encode(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a block, and where the ids of each text start."""
         if not len(block.data):
             return np.zeros(0, np.int32), np.zeros(len(block.bounds), np.int64)
         space = _IS_SPACE[block.data]
-        opens = np.zeros(len(space), bool)
-        opens[1:] = ~space[1:] & space[:-1]
+        opens = mark_after_letter(block.data)
+        opens[1:] |= ~space[1:] & space[:-1]
         opens[block.bounds[:-1][np.diff(block.bounds) > 0]] = True
+        if self._ignores_case and b"<|" not in block.data.tobytes():
+            block = Block(block.first, _LOWER[block.data], block.bounds)
         return self._chunks(block, np.flatnonzero(opens))
 
 
