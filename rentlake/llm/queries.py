@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rentlake.llm import bpe, token_files
+from rentlake.llm import bpe, contamination, simhash, token_files
 from rentlake.llm.text import map_texts
 
 
@@ -50,3 +50,18 @@ def run_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     return map_texts(token_files.read(files), [T.StructField("n_tokens", T.LongType()),
                                                T.StructField("ids_crc32", T.LongType())], digest, ["doc_id", "start"])
+
+
+def run_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document shares with the benchmark, and whether that is too much."""
+    found = contamination.find_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"),
+                                        keep=["doc_id"])
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        contamination.is_contaminated().alias("contaminated"))
+
+
+def run_simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to."""
+    found = simhash.near_duplicates(_table(spark, folder, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
