@@ -121,11 +121,13 @@ def links(values: DataFrame, max_bits: int = 2) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", shingle: int = 3,
                     max_bits: int = 2) -> DataFrame:
-    """Each document's fingerprint and the smallest ``key`` that a chain of near-duplicates reaches.
+    """Each document's group of near-duplicates.
 
-    Returns ``key``, ``fingerprint`` (long) and ``component_id``, one row for each
-    row of ``docs``.  Texts without words share fingerprint 0 and are linked as
-    any others.  Null keys are never a component's name unless it has no other.
+    Returns one row for each row of ``docs``: ``key``, ``fingerprint`` (long),
+    ``component_id``, the smallest ``key`` that a chain of near-duplicates
+    reaches, and ``component``, a fingerprint that names the group where keys repeat.
+    Texts without words share fingerprint 0 and are linked as any others.  A
+    group whose keys are all null has a null ``component_id``.
     """
     spark = docs.sparkSession
     shared_dir(spark)
@@ -135,5 +137,18 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", sh
     joined = values.join(grouped.withColumnRenamed("vertex", "fingerprint"), "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint"))
     names = joined.groupBy("component").agg(F.min("smallest").alias("component_id"))
-    named = joined.join(names, "component").select("fingerprint", "component_id").checkpoint()
-    return marked.join(named, "fingerprint").select(key, "fingerprint", "component_id")
+    # Written out, so that Spark can split a fingerprint with very many documents in the join.
+    named = joined.join(names, "component").select("fingerprint", "component_id", "component").checkpoint()
+    return marked.join(named, "fingerprint").select(key, "fingerprint", "component_id", "component")
+
+
+def keep_one(docs: DataFrame, text: str = "text", key: str = "doc_id", shingle: int = 3,
+             max_bits: int = 2) -> DataFrame:
+    """One row of ``docs`` from each group of near-duplicates: one with the smallest ``key``."""
+    groups = near_duplicates(docs, text, key, shingle, max_bits)
+    chosen = (groups.where(F.col(key).eqNullSafe(F.col("component_id"))).groupBy("component")
+              .agg(F.min(F.struct(F.col(key).alias("kept_key"), F.col("fingerprint").alias("kept_print"))).alias("kept"))
+              .select("kept.*"))
+    marked = fingerprints(docs, text, shingle, into="__fingerprint")
+    same = marked[key].eqNullSafe(chosen["kept_key"]) & (marked["__fingerprint"] == chosen["kept_print"])
+    return marked.join(chosen, same, "left_semi").dropDuplicates([key, "__fingerprint"]).select(*docs.columns)
