@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 BLOCK_BYTES = 1 << 21
+#: Rows whose results a task holds at a time.
+BATCH_ROWS = 1000
 
 #: White space of ASCII: tab, line feed, vertical tab, form feed, carriage return and space.
 ASCII_SPACES = b"\t\n\x0b\x0c\r "
@@ -140,7 +142,7 @@ class ChunkIds:
     """
 
     def __init__(self, encode: Callable[[list[bytes]], Iterable[list[int]]],
-                 fixed: dict[bytes, list[int]] | None = None, limit: int = 800_000):
+                 fixed: dict[bytes, list[int]] | None = None, limit: int = 500_000):
         self._encode, self._fixed, self._limit = encode, fixed or {}, limit
         self._forget()
 
@@ -192,8 +194,9 @@ def map_texts(df: DataFrame, columns: list[T.StructField],
     schema = T.StructType([*(df.schema[c] for c in kept), *columns])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            arrays = [batch.column(c) for c in kept] + compute(batch)
-            yield pa.RecordBatch.from_arrays(arrays, names=schema.names)
+        for whole in batches:
+            for first in range(0, len(whole), BATCH_ROWS):
+                batch = whole.slice(first, BATCH_ROWS)
+                yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + compute(batch), names=schema.names)
 
     return df.mapInArrow(run, schema)

@@ -95,7 +95,8 @@ class WordTokenizer:
         special = self._tokenizer.get_added_tokens_decoder()
         self._names = [token.content.encode() for token in special.values()]
         vocabulary = self._tokenizer.get_vocab()
-        self._ends_word = np.zeros(1 + max(vocabulary.values()), bool)
+        self.largest_id = max(vocabulary.values())
+        self._ends_word = np.zeros(self.largest_id + 1, bool)
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         self._ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         # Words that differ in case alone then share their ids; special tokens need their own case.
@@ -157,6 +158,7 @@ def write(docs: DataFrame, tokenizer_path: str, end_id: int, text: str = "text",
     folder = folder or new_work_dir(spark, "token-files")
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = spark.sparkContext.broadcast(file.read())
+    kind = "<u2" if max(end_id, word_tokenizer(definition.value).largest_id) < 1 << 16 else "<u4"
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = docs.agg(F.percentile_approx(F.col(key).cast("long"), [i / parts for i in range(1, parts)] or [0.5],
                                         100 * parts)).first()[0] or []
@@ -167,7 +169,7 @@ def write(docs: DataFrame, tokenizer_path: str, end_id: int, text: str = "text",
         payload = []
         for block in blocks(batch.column("text")):
             ids, bounds = word_tokenizer(definition.value).encode(block)
-            small = ids.astype("<u4")
+            small = ids.astype(kind)
             payload += [small[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
         return [pa.array(keys), pa.array(np.searchsorted(cuts, keys, side="right"), pa.int32()),
                 pa.array(payload, pa.binary())]
@@ -192,7 +194,7 @@ def write(docs: DataFrame, tokenizer_path: str, end_id: int, text: str = "text",
                     yield flush()
                     held, size, part = [], 0, part + 1
                 place = p
-                held.append((k, np.append(np.frombuffer(ids, "<u4"), np.uint32(end_id))))
+                held.append((k, np.append(np.frombuffer(ids, kind), np.array(end_id, kind))))
                 size += len(held[-1][1])
         if held:
             yield flush()
