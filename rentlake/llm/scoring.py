@@ -24,9 +24,9 @@ from rentlake.llm.text import Block, blocks, map_texts
 from rentlake.session import shared_dir, ship_package
 
 #: Most n-grams in the table that every task gets.
-FREQUENT = 1 << 17
+FREQUENT = 1 << 20
 #: Tokens in an n-gram, and the weight of the single-token model when its history is rare.
-ORDER, SMOOTHING = 5, 4.0
+ORDER, SMOOTHING = 4, 4.0
 
 
 def ngrams(block: Block) -> np.ndarray:
@@ -117,10 +117,9 @@ def cross_entropy_difference(docs: DataFrame, is_target: str, key: str = "doc_id
         docs.select(F.col(key).alias("key"), F.col(text).alias("text")),
         [T.StructField("n_tokens", T.LongType()), T.StructField("target_sum", number), T.StructField("all_sum", number),
          T.StructField("rare", many)], look_up, ["key"]).withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    rare = (scored.select("row", F.explode("rare").alias("ngram")).groupBy("row", "ngram").count()
+    rare = (scored.select("row", F.explode("rare").alias("ngram"))
             .join(losses.where(~frequent), "ngram").groupBy("row")
-            .agg(F.sum(F.col("count") * F.col("target_loss")).alias("target_rare"),
-                 F.sum(F.col("count") * F.col("all_loss")).alias("all_rare")))
+            .agg(F.sum("target_loss").alias("target_rare"), F.sum("all_loss").alias("all_rare")))
     joined = scored.drop("rare").join(rare, "row", "left")
     per_token = {m: (F.col(f"{m}_sum") + F.coalesce(f"{m}_rare", F.lit(0.0)))
                  / F.when(F.col("n_tokens") > 0, F.col("n_tokens")) for m in ("target", "all")}
