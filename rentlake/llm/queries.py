@@ -106,7 +106,8 @@ def run_target_likeness(spark: SparkSession, folder: str) -> DataFrame:
     """Score how much more every document resembles those of good quality than all documents."""
     good = agreed_labels(_table(spark, folder, "labels"), "quality").where("quality = 1").select(
         "doc_id", F.lit(True).alias("is_good"))
-    docs = _table(spark, folder, "documents").select("doc_id", "text").join(good, "doc_id", "left")
+    # Labels grow with the documents, so the join is planned for large ones at every size.
+    docs = _table(spark, folder, "documents").select("doc_id", "text").join(good.hint("merge"), "doc_id", "left")
     return scoring.cross_entropy_difference(docs, "is_good")
 
 
