@@ -45,9 +45,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Encode documents, and decode them again to show that nothing is lost."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    coded = bpe.decode(bpe.encode(docs, path), path)
-    return coded.select("doc_id", "lang", "source", "token_ids", F.size("token_ids").alias("n_tokens"),
-                        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("is_lossless"))
+    return bpe.round_trip(docs, path).select(
+        "doc_id", "lang", "source", "token_ids", F.size("token_ids").alias("n_tokens"),
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("is_lossless"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -251,3 +251,18 @@ def decode(docs: DataFrame, tokenizer_path: str, ids: str = "token_ids", into: s
         return [byte_bpe(definition.value).decode_batch(flat, np.concatenate([[0], np.cumsum(sizes)]))]
 
     return map_texts(docs, [T.StructField(into, T.StringType())], compute, keep)
+
+
+def round_trip(docs: DataFrame, tokenizer_path: str, text: str = "text", ids: str = "token_ids",
+               decoded: str = "decoded", keep: list[str] | None = None) -> DataFrame:
+    """Add the ids of every whole text and the text that these ids give back, in one pass over the texts."""
+    ship_package(docs.sparkSession)
+    definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
+
+    def compute(batch: pa.RecordBatch) -> list[pa.Array]:
+        vocabulary = byte_bpe(definition.value)
+        found = vocabulary.encode_batch(batch.column(text))
+        return [id_lists(*found), vocabulary.decode_batch(*found)]
+
+    return map_texts(docs, [T.StructField(ids, T.ArrayType(T.IntegerType())), T.StructField(decoded, T.StringType())],
+                     compute, keep)

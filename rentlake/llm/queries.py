@@ -35,9 +35,8 @@ def _tokenizer(name: str) -> str:
 
 def run_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document; digests show the ids and the text that came back."""
-    path = _tokenizer("byte_bpe_50k.json")
-    coded = bpe.encode(_table(spark, folder, "documents"), path, keep=["doc_id"])
-    return bpe.decode(coded, path).select(
+    coded = bpe.round_trip(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), keep=["doc_id"])
+    return coded.select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
