@@ -80,7 +80,7 @@ def fit(docs: DataFrame, text: str = "text", language: str = "lang") -> Language
                 here = names[block.first:block.first + block.size]
                 for name in set(here):
                     mine = np.array([n == name for n in here])[own]
-                    sums[name] = sums.get(name, 0) + np.bincount(places[mine], share[own[mine]], PLACES)
+                    sums[name] = sums.get(name, 0.0) + np.bincount(places[mine], share[own[mine]], PLACES)
         for name, total in sums.items():
             used = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array([name] * len(used), pa.string()), pa.array(used),
@@ -119,7 +119,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", closenes
             total = np.bincount(own, minlength=block.size)
             margins = np.stack([np.bincount(own, weights[places, bit], block.size) for bit in range(codes.shape[1])],
                                axis=1) if codes.size else np.zeros((block.size, 0))
-            margins /= np.sqrt(np.maximum(total, 1))[:, None]
+            margins = margins / np.sqrt(np.maximum(total, 1))[:, None]
             cost = np.logaddexp(0, -margins[:, None, :] * codes[None]).sum(axis=2)
             best = np.argmin(cost, axis=1) if names else np.zeros(block.size, np.int64)
             chance = 1 / np.exp(cost.min(axis=1, initial=np.inf, keepdims=True) - cost).sum(axis=1) \

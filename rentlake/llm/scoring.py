@@ -104,7 +104,7 @@ def cross_entropy_difference(docs: DataFrame, is_target: str, key: str = "doc_id
             doc = np.repeat(np.arange(block.size), np.diff(block.bounds))
             hit, miss = np.flatnonzero(found), np.flatnonzero(~found)
             sizes.append(np.diff(block.bounds))
-            sums.append(np.stack([np.bincount(doc[hit], t[at[hit]], block.size) for t in (target, everything)]))
+            sums.append(np.stack([np.bincount(doc[hit], t[at[hit]], block.size) for t in (target, everything)]).astype(float))
             rare.append(keys[miss])
             cuts += (np.searchsorted(doc[miss], np.arange(1, block.size + 1)) + cuts[-1]).tolist()
         both = np.concatenate(sums, axis=1) if sums else np.zeros((2, 0))
