@@ -68,7 +68,7 @@ def main(argv: list[str] | None = None) -> None:
         else:
             raise SystemExit("give --export or --jdbc-url with --jdbc-properties")
         report = refresh.lake_refresh(spark, reader, args.lake, args.run_id, secrets=secrets)
-        report.show(200, truncate=False)
+        report.show(report.count(), truncate=False)
         if report.where("status = 'failed'").limit(1).count():
             raise SystemExit(1)
     else:

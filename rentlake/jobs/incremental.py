@@ -136,7 +136,7 @@ def _stored(orders_latest: DataFrame) -> DataFrame:
 
 
 def _state(spark: SparkSession, target: str) -> dict:
-    return latest_commit(spark, _commits(target)) or {"seq": 0, "base": None, "changes": [], "merged": []}
+    return latest_commit(spark, _commits(target)) or {"seq": 0, "base": None, "changes": []}
 
 
 def _current_view(spark: SparkSession, target: str, state: dict) -> DataFrame | None:
@@ -150,24 +150,22 @@ def _current_view(spark: SparkSession, target: str, state: dict) -> DataFrame |
     return best.select("nr_pedido", *[F.col(f"__best.`{c}`").alias(c) for c in cols])
 
 
-def merge_order_batch(spark: SparkSession, batch: DataFrame, target: str, batch_id: str,
+def merge_order_batch(spark: SparkSession, batch: DataFrame, target: str,
                       compact_every: int = 12) -> None:
     """Upsert one batch of raw order rows into the current-orders table at ``target``.
 
     Rows of the batch compete by the latest-version rule among themselves
     and, when the table is read, with the stored rows of the same order;
-    unseen orders are inserted and nothing is deleted.
+    unseen orders are inserted and nothing is deleted.  Merging rows again
+    changes nothing, so a batch may overlap or repeat earlier ones.
     """
     import uuid
 
     state = _state(spark, target)
-    if batch_id in state["merged"]:
-        return
     seq = state["seq"] + 1
     folder = f"changes/{seq:06d}-{uuid.uuid4().hex[:8]}"
     overwrite_table(_stored(latest_versions(batch)), f"{target}/{folder}")
-    state = {"seq": seq, "base": state["base"], "changes": state["changes"] + [folder],
-             "merged": state["merged"] + [batch_id]}
+    state = {"seq": seq, "base": state["base"], "changes": state["changes"] + [folder]}
     if len(state["changes"]) >= compact_every:
         base = f"base/{seq:06d}-{uuid.uuid4().hex[:8]}"
         overwrite_table(_current_view(spark, target, state), f"{target}/{base}")
@@ -193,8 +191,7 @@ def merge_in_batches(spark: SparkSession, raw_orders: DataFrame, target: str,
             cond = cond & (F.col(updated) >= F.lit(lo))
         if hi is not None:
             cond = cond & (F.col(updated) < F.lit(hi))
-        merge_order_batch(spark, raw_orders.where(cond), target,
-                          f"{lo.isoformat() if lo else ''}/{hi.isoformat() if hi else ''}")
+        merge_order_batch(spark, raw_orders.where(cond), target)
     return read_merged(spark, target)
 
 

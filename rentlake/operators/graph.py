@@ -118,4 +118,6 @@ def damped_walk_scores(spark: SparkSession, edges: DataFrame, damping: float = 0
                 break
         else:
             scores = new
+    else:
+        raise RuntimeError("random-walk scores did not converge")
     return scores.select(F.col("v").alias("vertex"), F.col("s").alias("score"))

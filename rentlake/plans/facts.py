@@ -92,9 +92,11 @@ def fact_revenue_by_item(orders: DataFrame, items: DataFrame, customers: DataFra
     i = items.select("nr_pedido", "nr_placa").alias("i")
     v = vehicles.select("id_veiculo").alias("v")
     c = customers.select("id_cliente").alias("c")
+    # Customers come before vehicles: the exchange by plate after that join lets
+    # Spark split the partition of a customer with very many orders.
     joined = (o.join(i, F.col("o.nr_pedido") == F.col("i.nr_pedido"), "inner")
-              .join(v, F.col("i.nr_placa") == F.col("v.id_veiculo"), "inner")
-              .join(c, F.col("o.cd_cliente") == F.col("c.id_cliente"), "inner"))
+              .join(c, F.col("o.cd_cliente") == F.col("c.id_cliente"), "inner")
+              .join(v, F.col("i.nr_placa") == F.col("v.id_veiculo"), "inner"))
     return revenue_measures(joined, "c.id_cliente", "v.id_veiculo")
 
 

@@ -48,9 +48,14 @@ def current_orders_from_raw(raw_orders: DataFrame) -> DataFrame:
     return with_rental_length(cleanse_columns(latest_versions(raw_orders)))
 
 
-def current_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One cleansed row per order: its current version."""
-    return current_orders_from_raw(raw(spark, source_dir, "loc_pedido_locacao"))
+def current_orders(spark: SparkSession, source_dir: str, remarks: bool = False) -> DataFrame:
+    """One cleansed row per order: its current version.
+
+    The long remarks column comes only on demand.  It is the last column that
+    breaks ties between versions, so the others do not depend on it.
+    """
+    orders = raw(spark, source_dir, "loc_pedido_locacao")
+    return current_orders_from_raw(orders if remarks else orders.drop("ds_observacao"))
 
 
 def distinct_items(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -50,19 +50,28 @@ def test_failed_ingest_leaves_mark_and_table(spark, sf0001, workdir):
 
 def test_merge_equals_full_rebuild_for_any_cuts(spark, sf0001, tmp_path):
     raw = inputs.raw(spark, sf0001, "loc_pedido_locacao")
-    expected = _bag(inputs.current_orders(spark, sf0001))
+    expected = _bag(inputs.current_orders(spark, sf0001, remarks=True))
     yearly = [dt.datetime(y, 1, 1, tzinfo=UTC) for y in range(2020, 2026)]
     target = str(tmp_path / "a")
     merged = incremental.merge_in_batches(spark, raw, target, yearly)
     assert diff_rows(_bag(merged), expected) == []
-    incremental.merge_order_batch(spark, raw, target, "everything")
-    incremental.merge_order_batch(spark, raw, target, "everything")
+    incremental.merge_order_batch(spark, raw, target)
+    incremental.merge_order_batch(spark, raw, target)
     assert diff_rows(_bag(incremental.read_merged(spark, target)), expected) == []
     other = incremental.merge_in_batches(spark, raw, str(tmp_path / "b"),
                                          [dt.datetime(2022, 7, 1, tzinfo=UTC)])
     assert diff_rows(_bag(other), expected) == []
 
 
+def test_merge_of_a_range_that_grew_since_equals_full_rebuild(spark, sf0001, tmp_path):
+    raw = inputs.raw(spark, sf0001, "loc_pedido_locacao")
+    cuts = [dt.datetime(2022, 6, 1, tzinfo=UTC), dt.datetime(2022, 7, 1, tzinfo=UTC)]
+    half = raw.where(F.col("dt_atualizacao") < F.lit(dt.datetime(2022, 6, 15, tzinfo=UTC)))
+    incremental.merge_in_batches(spark, half, str(tmp_path / "lake"), cuts)
+    merged = incremental.merge_in_batches(spark, raw, str(tmp_path / "lake"), cuts)
+    assert diff_rows(_bag(merged), _bag(inputs.current_orders(spark, sf0001, remarks=True))) == []
+
+
 def _split_export(spark, sf0001, folder, parts):
     """Write the raw orders as several files, ordered by update time."""
     raw = inputs.raw(spark, sf0001, "loc_pedido_locacao")
@@ -103,7 +112,7 @@ def test_state_stream_equals_batch(spark, sf0001, tmp_path):
     current_versions.run_change_log(spark, landing, root, files_per_batch=2)
     current_versions.run_change_log(spark, landing, root, files_per_batch=2)
     changes = current_versions.read_change_log(spark, root)
-    current = inputs.current_orders(spark, sf0001)
+    current = inputs.current_orders(spark, sf0001, remarks=True)
     daily = (current.where(F.col("cd_agencia").isNotNull() & F.col("dt_locacao").isNotNull())
              .groupBy("cd_agencia", F.to_date("dt_locacao").alias("dia"))
              .agg(F.count(F.lit(1)).alias("rentals"), F.sum("vl_total").alias("revenue")))
