@@ -1,11 +1,10 @@
 """Incremental loads of the order table: change ingestion and current-version merge.
 
-Both jobs commit by writing a small pointer file after their data is
-written, so a stopped or failed run leaves the visible table unchanged and a
-rerun repeats nothing:
+Both jobs make their data visible in one last step, so a stopped or failed
+run leaves the table unchanged and a rerun repeats nothing:
 
 * :func:`ingest_order_changes` appends the rows updated after the stored
-  high-water mark as a new load folder, then stores the new mark;
+  high-water mark as a new load folder, whose name holds the new mark;
 * :func:`merge_order_batch` upserts one batch of changes into a versioned
   current-orders table; the winner rule is a maximum, so merging a batch
   twice, or batches cut differently, gives the same table.
@@ -14,6 +13,7 @@ rerun repeats nothing:
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,17 +21,13 @@ from pyspark.sql import functions as F
 from rentlake.operators.cleanse import cleanse_columns, with_rental_length
 from rentlake.operators.versions import latest_versions, version_struct
 from rentlake.session import new_work_dir, use_utc
-from rentlake.sources.lake import (INGESTION, ORGANIZATION, latest_commit, overwrite_table,
-                                   table_path, write_commit)
+from rentlake.sources.lake import (INGESTION, ORGANIZATION, exists, latest_commit, list_dirs, overwrite_table,
+                                   publish_folder, table_path, write_commit)
 
 CHANGES_TABLE = "loc_pedido_locacao_changes"
 MERGED_TABLE = "loc_pedido_locacao_merged"
 
-
-def _micros(ts: dt.datetime) -> int:
-    if ts.tzinfo is None:
-        ts = ts.replace(tzinfo=dt.timezone.utc)
-    return int(round(ts.timestamp() * 1_000_000))
+_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def month_starts(first: dt.datetime, last: dt.datetime) -> list[dt.datetime]:
@@ -54,13 +50,10 @@ def update_range(orders: DataFrame, updated: str = "dt_atualizacao") -> tuple:
 
 # ---------------------------------------------------------------- change ingestion
 
-def _marks(lake_root: str, table: str) -> str:
-    return f"{table_path(lake_root, INGESTION, table)}/_marks"
-
-
-def read_mark(spark: SparkSession, lake_root: str, table: str = CHANGES_TABLE) -> dict:
-    """The stored high-water mark: ``{"load": n, "mark": micros or None}``."""
-    return latest_commit(spark, _marks(lake_root, table)) or {"load": 0, "mark": None}
+def read_mark(spark: SparkSession, lake_root: str, table: str = CHANGES_TABLE) -> int | None:
+    """The high-water mark, in microseconds since 1970: the greatest update time ingested so far."""
+    loads = list_dirs(spark, table_path(lake_root, INGESTION, table))
+    return max((int(name.removeprefix("load=")) for name in loads), default=None)
 
 
 def ingest_order_changes(spark: SparkSession, source: DataFrame, lake_root: str,
@@ -68,36 +61,32 @@ def ingest_order_changes(spark: SparkSession, source: DataFrame, lake_root: str,
                          table: str = CHANGES_TABLE, updated: str = "dt_atualizacao") -> int:
     """Append source rows updated after the mark and at most ``upper_bound``; return rows appended.
 
-    The rows go to a new ``load=<n>`` folder; the mark moves only after that
-    write succeeded.  A rerun of a failed run rewrites the same load folder.
+    The rows are written aside and then renamed to ``load=<mark>``, which
+    adds them to the table and stores the new mark in one step.  A run that fails, or
+    finds no rows, changes neither.
     """
-    state = read_mark(spark, lake_root, table)
+    mark = read_mark(spark, lake_root, table)
     rows = source
-    if state["mark"] is not None:
-        rows = rows.where(F.unix_micros(F.col(updated)) > F.lit(state["mark"]))
+    if mark is not None:
+        rows = rows.where(F.col(updated) > F.lit(_EPOCH + dt.timedelta(microseconds=mark)))
     if upper_bound is not None:
-        rows = rows.where(F.unix_micros(F.col(updated)) <= F.lit(_micros(upper_bound)))
-    load = state["load"] + 1
-    base = table_path(lake_root, INGESTION, table)
-    obs = Observation(f"load_{load}")
-    observed = rows.observe(obs, F.count(F.lit(1)).alias("n"),
-                            F.max(F.unix_micros(F.col(updated))).alias("mark"))
-    observed.write.mode("overwrite").parquet(f"{base}/load={load}")
-    stats = obs.get
-    if not stats["n"]:
+        rows = rows.where(F.col(updated) <= F.lit(upper_bound if upper_bound.tzinfo
+                                                  else upper_bound.replace(tzinfo=dt.timezone.utc)))
+    if rows.isEmpty():
         return 0
-    write_commit(spark, _marks(lake_root, table), load, {"load": load, "mark": stats["mark"]})
-    return int(stats["n"])
+    base = table_path(lake_root, INGESTION, table)
+    aside = f"{base}/_unfinished/{uuid.uuid4().hex}"
+    seen = Observation("load")
+    rows.observe(seen, F.count(F.lit(1)).alias("n"),
+                 F.max(F.unix_micros(F.col(updated))).alias("mark")).write.parquet(aside)
+    publish_folder(spark, aside, f"{base}/load={seen.get['mark']}")
+    return int(seen.get["n"])
 
 
 def read_ingested_changes(spark: SparkSession, lake_root: str, columns: list[str],
                           table: str = CHANGES_TABLE) -> DataFrame:
-    """The committed loads of the change table (loads after the mark are ignored)."""
-    state = read_mark(spark, lake_root, table)
-    base = table_path(lake_root, INGESTION, table)
-    if state["load"] == 0:
-        raise FileNotFoundError(f"nothing committed in {base}")
-    return spark.read.parquet(base).where(F.col("load") <= state["load"]).select(*columns)
+    """All rows ingested into the change table."""
+    return spark.read.parquet(table_path(lake_root, INGESTION, table)).select(*columns)
 
 
 def run_incremental_order_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -139,6 +128,11 @@ def _state(spark: SparkSession, target: str) -> dict:
     return latest_commit(spark, _commits(target)) or {"seq": 0, "base": None, "changes": []}
 
 
+def is_merged(spark: SparkSession, target: str) -> bool:
+    """Whether ``target`` is a table merged from batches, to be read by :func:`read_merged`."""
+    return exists(spark, _commits(target))
+
+
 def _current_view(spark: SparkSession, target: str, state: dict) -> DataFrame | None:
     folders = ([state["base"]] if state["base"] else []) + state["changes"]
     if not folders:
@@ -159,8 +153,6 @@ def merge_order_batch(spark: SparkSession, batch: DataFrame, target: str,
     unseen orders are inserted and nothing is deleted.  Merging rows again
     changes nothing, so a batch may overlap or repeat earlier ones.
     """
-    import uuid
-
     state = _state(spark, target)
     seq = state["seq"] + 1
     folder = f"changes/{seq:06d}-{uuid.uuid4().hex[:8]}"

@@ -17,9 +17,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentlake.jobs import incremental
 from rentlake.jobs.report import FAILED, OK, Outcome, describe_error, report_frame
 from rentlake.operators.cleanse import attach_models, clean_orders, clean_table
 from rentlake.plans import dimensions, extracts, facts
@@ -97,26 +99,27 @@ def organize_layer(spark: SparkSession, lake_root: str, tables: list[str] | None
     return report_frame(spark, outcomes)
 
 
-def query_extracts(spark: SparkSession, lake_root: str, tables: list[str]) -> list[tuple[str, Callable[[], DataFrame]]]:
-    """The extracts to write for the listed cleansed tables, as (output name, builder)."""
+def query_extracts(spark: SparkSession, lake_root: str,
+                   tables: list[str]) -> list[tuple[str, list[str], Callable[[], DataFrame]]]:
+    """The extracts to write for the listed cleansed tables, as (output name, tables it reads, builder)."""
     def org(t: str) -> DataFrame:
         return read_lake_table(spark, lake_root, ORGANIZATION, t)
 
-    todo: list[tuple[str, Callable[[], DataFrame]]] = []
+    todo: list[tuple[str, list[str], Callable[[], DataFrame]]] = []
     for table in tables:
         try:
             has_type = "cd_tp_cliente" in [c.lower() for c in org(table).columns]
-        except Exception:
+        except AnalysisException:  # not there: its extracts are still due
             has_type = table in ("loc_cliente", "loc_tp_cliente")
         if has_type:
-            todo.append((f"{table}_aggregated", lambda t=table: extracts.customers_per_type(org(t))))
+            todo.append((f"{table}_aggregated", [table], lambda t=table: extracts.customers_per_type(org(t))))
         if table == "loc_cliente":
-            todo.append(("loc_cliente_joined", lambda: extracts.customer_rental_items(
+            todo.append(("loc_cliente_joined", [table, "loc_item_locacao"], lambda: extracts.customer_rental_items(
                 org("loc_cliente"), org("loc_item_locacao"))))
         if table == "loc_pedido_locacao":
-            todo.append(("loc_pedido_locacao_filtered",
+            todo.append(("loc_pedido_locacao_filtered", [table],
                          lambda: extracts.active_orders(org("loc_pedido_locacao"))))
-            todo.append(("loc_pedido_locacao_calculated",
+            todo.append(("loc_pedido_locacao_calculated", [table],
                          lambda: extracts.order_totals(org("loc_pedido_locacao"))))
     return todo
 
@@ -132,7 +135,7 @@ def query_layer(spark: SparkSession, lake_root: str, tables: list[str] | None =
             if strict:
                 raise FileNotFoundError(table_path(lake_root, ORGANIZATION, table))
             outcomes.append(Outcome(table, FAILED, None, f"missing cleansed table {table}"))
-    for name, build in query_extracts(spark, lake_root, [t for t in listed if t in present]):
+    for name, _, build in query_extracts(spark, lake_root, [t for t in listed if t in present]):
         _run(outcomes, name, build, table_path(lake_root, QUERY, name), strict)
     return report_frame(spark, outcomes)
 
@@ -146,16 +149,26 @@ MART_TABLES = {
     PERFORMANCE: ["dim_localizacao", "dim_veiculo", "dim_agencia", "fato_desempenho_veiculo"],
 }
 
-#: Cleansed tables each mart reads.
+#: What each table of a mart reads: cleansed tables, and tables of the same mart.
 MART_INPUTS = {
-    RENTAL: ["loc_pedido_locacao", "loc_cliente", "loc_veiculo", "loc_agencia", "loc_cidade",
-             "loc_estado"],
-    REVENUE: ["loc_pedido_locacao", "loc_cliente", "loc_tp_cliente", "loc_veiculo"],
-    PERFORMANCE: ["loc_pedido_locacao", "loc_veiculo", "loc_modelo", "loc_fabricante",
-                  "loc_agencia", "loc_cidade", "loc_estado"],
+    RENTAL: {"dim_localizacao": ["loc_cidade", "loc_estado"], "dim_cliente": ["loc_cliente"],
+             "dim_veiculo": ["loc_veiculo"], "dim_agencia": ["loc_agencia"],
+             "fato_locacao": ["loc_pedido_locacao", "dim_cliente", "dim_veiculo", "dim_agencia", "dim_localizacao"]},
+    REVENUE: {"dim_tempo": ["loc_pedido_locacao"], "dim_cliente": ["loc_cliente", "loc_tp_cliente"],
+              "dim_veiculo": ["loc_veiculo"], "fato_receita": ["loc_pedido_locacao", "dim_cliente", "dim_veiculo"]},
+    PERFORMANCE: {"dim_localizacao": ["loc_cidade", "loc_estado"],
+                  "dim_veiculo": ["loc_veiculo", "loc_modelo", "loc_fabricante"],
+                  "dim_agencia": ["loc_agencia", "dim_localizacao"],
+                  "fato_desempenho_veiculo": ["loc_pedido_locacao", "loc_veiculo", "dim_agencia"]},
 }
 
 
+def mart_sources(mart: str) -> list[str]:
+    """The source tables behind a mart; vehicles are cleansed together with their models."""
+    read = {name for names in MART_INPUTS[mart].values() for name in names} | {"loc_modelo"}
+    return [t for t in SOURCE_TABLES if t in read]
+
+
 def mart_builders(spark: SparkSession, lake_root: str, mart: str) -> list[tuple[str, Callable[[], DataFrame]]]:
     """(table, builder) pairs of one mart, in write order.
 
@@ -217,28 +230,31 @@ def read_mart_fact(spark: SparkSession, lake_root: str, mart: str) -> DataFrame:
     return read_lake_table(spark, lake_root, QUERY, f"{mart}/{MART_TABLES[mart][-1]}")
 
 
+def _tables_below(spark: SparkSession, folder: str, name: str = "") -> list[str]:
+    """Paths of the tables in a layer's folder; a folder of folders is a group, unless they are partitions."""
+    found = []
+    for sub in list_dirs(spark, f"{folder}/{name}"):
+        path = f"{name}/{sub}".lstrip("/")
+        inside = list_dirs(spark, f"{folder}/{path}")
+        is_table = not inside or any("=" in s for s in inside) or incremental.is_merged(spark, f"{folder}/{path}")
+        found += [path] if is_table else _tables_below(spark, folder, path)
+    return found
+
+
 def lake_inventory(spark: SparkSession, lake_root: str) -> DataFrame:
     """Every table of every layer with its row count: ``(layer, table_name, row_count)``.
 
-    Mart folders are listed as ``<mart>/<table>``.  Counts are aggregates
-    over each table, combined with ``unionByName``.
+    Mart tables are listed as ``<mart>/<table>``.  Partitioned tables count as one, and
+    tables merged from batches have the rows of their last commit.
     """
-    parts = []
+    out = spark.createDataFrame([], "layer string, table_name string, row_count bigint")
     for layer in LAYERS:
         base = f"{lake_root.rstrip('/')}/{layer}"
-        for name in list_dirs(spark, base):
-            subs = list_dirs(spark, f"{base}/{name}")
-            names = [f"{name}/{s}" for s in subs] if subs and not name.startswith("loc_") else [name]
-            for table in names:
-                df = spark.read.parquet(f"{base}/{table}")
-                parts.append(df.agg(F.count(F.lit(1)).alias("row_count"))
-                             .select(F.lit(layer).alias("layer"), F.lit(table).alias("table_name"),
-                                     "row_count"))
-    if not parts:
-        return spark.createDataFrame([], "layer string, table_name string, row_count bigint")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        for table in _tables_below(spark, base):
+            path = f"{base}/{table}"
+            df = incremental.read_merged(spark, path) if incremental.is_merged(spark, path) else spark.read.parquet(path)
+            out = out.unionByName(df.agg(F.count(F.lit(1)).alias("row_count")).select(
+                F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), "row_count"))
     return out
 
 
@@ -252,9 +268,8 @@ def export_orders_by_month(spark: SparkSession, orders: DataFrame, lake_root: st
     use_utc(spark)
     path = table_path(lake_root, QUERY, "orders_by_month")
     out = orders.withColumns({"ano": F.year("dt_locacao"), "mes": F.month("dt_locacao")})
-    # Sorting inside each task keeps one open file per task at a time,
-    # without a shuffle that would put a whole month into one task.
-    overwrite_table(out.sortWithinPartitions("ano", "mes"), path, partition_by=["ano", "mes"])
+    # Rebalancing gathers a month's rows in few tasks and splits months that are too large for one.
+    overwrite_table(out.hint("rebalance", F.col("ano"), F.col("mes")), path, partition_by=["ano", "mes"])
     return spark.read.parquet(path).select(*orders.columns, F.col("ano").cast("int"),
                                            F.col("mes").cast("int"))
 
@@ -265,16 +280,16 @@ def run_ingest_layer(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest_layer(spark, parquet_export_reader(spark, source_dir), new_work_dir(spark, "lake"))
 
 
-def _ingested_lake(spark: SparkSession, source_dir: str) -> str:
+def _ingested_lake(spark: SparkSession, source_dir: str, tables: list[str] | None = None) -> str:
     from rentlake.session import new_work_dir
     root = new_work_dir(spark, "lake")
-    ingest_layer(spark, parquet_export_reader(spark, source_dir), root, strict=True)
+    ingest_layer(spark, parquet_export_reader(spark, source_dir), root, tables, strict=True)
     return root
 
 
-def _organized_lake(spark: SparkSession, source_dir: str) -> str:
-    root = _ingested_lake(spark, source_dir)
-    organize_layer(spark, root, strict=True)
+def _organized_lake(spark: SparkSession, source_dir: str, tables: list[str] | None = None) -> str:
+    root = _ingested_lake(spark, source_dir, tables)
+    organize_layer(spark, root, tables, strict=True)
     return root
 
 
@@ -289,7 +304,7 @@ def run_query_layer(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _publish(spark: SparkSession, source_dir: str, mart: str) -> DataFrame:
-    root = _organized_lake(spark, source_dir)
+    root = _organized_lake(spark, source_dir, mart_sources(mart))
     publish_mart(spark, root, mart, strict=True)
     return read_mart_fact(spark, root, mart)
 

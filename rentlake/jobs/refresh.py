@@ -72,16 +72,13 @@ def lake_refresh(spark: SparkSession, read_source: layers.TableReader, lake_root
         needs = [("ingestion", table)] + ([("ingestion", "loc_modelo")] if table == "loc_veiculo" else [])
         step("organization", table, lambda t=table: layers.cleansed_for_layer(spark, lake_root, t),
              table_path(lake_root, ORGANIZATION, table), needs)
-    org_ok = [t for t in listed if done.get(("organization", t))]
-    for name, build in layers.query_extracts(spark, lake_root, org_ok):
-        needs = [("organization", "loc_cliente"), ("organization", "loc_item_locacao")] \
-            if name == "loc_cliente_joined" else []
-        step("query", name, build, table_path(lake_root, QUERY, name), needs)
+    for name, reads, build in layers.query_extracts(spark, lake_root, listed):
+        step("query", name, build, table_path(lake_root, QUERY, name), [("organization", t) for t in reads])
     for mart in (layers.RENTAL, layers.REVENUE, layers.PERFORMANCE):
-        needs = [("organization", t) for t in layers.MART_INPUTS[mart]]
+        own = layers.MART_INPUTS[mart]
         for table, build in layers.mart_builders(spark, lake_root, mart):
+            needs = [(mart if t in own else "organization", t) for t in own[table]]
             step(mart, table, build, table_path(lake_root, QUERY, f"{mart}/{table}"), needs)
-            needs = needs + [(mart, table)]
     return spark.createDataFrame(rows, REFRESH_SCHEMA)
 
 

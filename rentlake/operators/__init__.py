@@ -1 +1 @@
-"""DataFrame-to-DataFrame operators: cleansing, versions, graphs, intervals, sketches."""
+"""DataFrame-to-DataFrame operators: cleansing, versions, graphs, intervals."""

@@ -7,7 +7,6 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlake.operators.sketches import frequent_item_counts
 from rentlake.plans import inputs
 
 
@@ -32,15 +31,17 @@ def approx_frequent_customers(raw_orders: DataFrame, support: float = 0.01,
                               error: float = 0.0025) -> DataFrame:
     """Customers holding at least ``support`` of all order rows, with estimated row counts.
 
-    Misra-Gries counters sized for an undercount of at most ``error`` times
-    the row count; customers are reported from ``support - error`` up, so no
-    customer at ``support`` is missed and none below ``support - 2 * error``
-    is reported.
+    One pass counts the rows and keeps a sketch of frequent items, whose
+    estimates are off by far less than ``error`` times the row count.  Customers are
+    reported from ``support - error`` up, so no customer at ``support`` is
+    missed and none below ``support - 2 * error`` is reported.
     """
-    capacity = int(math.ceil(1.0 / error))
-    total = raw_orders.count()
-    counts = frequent_item_counts(raw_orders, "cd_cliente", capacity)
-    return (counts.where(F.col("count") >= F.lit((support - error) * total))
+    most = math.ceil(1.0 / (support - 2 * error))
+    tracked = math.ceil(10.0 / error)
+    found = raw_orders.agg(F.count(F.lit(1)).alias("total"),
+                           F.expr(f"approx_top_k(cd_cliente, {most}, {tracked})").alias("items"))
+    return (found.select("total", F.inline("items"))
+            .where(F.col("item").isNotNull() & (F.col("count") >= F.lit(support - error) * F.col("total")))
             .select(F.col("item").alias("cd_cliente"), F.col("count").alias("rows_approx")))
 
 

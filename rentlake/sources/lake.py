@@ -116,6 +116,13 @@ def _fs(spark: SparkSession, path: str):
     return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def publish_folder(spark: SparkSession, written: str, target: str) -> None:
+    """Make a folder written elsewhere on the same file system visible as ``target``, in one step."""
+    jvm, path, fs = _fs(spark, target)
+    if fs.exists(path) or not fs.rename(jvm.org.apache.hadoop.fs.Path(written), path):
+        raise FileExistsError(target)
+
+
 def write_new_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that must not exist yet, atomically.
 

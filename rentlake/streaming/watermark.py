@@ -1,9 +1,10 @@
 """Hourly rental starts per branch from the order stream, with a lateness limit.
 
-Rows are counted in one-hour event-time windows of ``dt_locacao``.  The
-watermark trails the latest start seen by ``lateness``; a row whose window
-ended before the watermark is dropped, and a window is emitted once the
-watermark passes it (append mode), so state stays bounded.
+Orders are counted in one-hour event-time windows of ``dt_locacao``, each order
+number once however often it is exported.  The watermark trails the latest start seen by
+``lateness``; a row that starts before it is dropped, and the state of hours
+that it has passed is freed.  Every micro-batch emits the counts that it
+changed, so the last hours are there when the input ends.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ def hourly_starts(orders: DataFrame, lateness: str = "2 days") -> DataFrame:
     """Streaming count of rental starts per (branch, hour) with a watermark."""
     return (orders.where(F.col("dt_locacao").isNotNull())
             .withWatermark("dt_locacao", lateness)
+            .dropDuplicatesWithinWatermark(["nr_pedido"])
             .groupBy("cd_agencia", F.window("dt_locacao", "1 hour").alias("w"))
             .agg(F.count(F.lit(1)).alias("starts"))
             .select("cd_agencia", F.col("w.start").alias("hour_start"), F.col("w.end").alias("hour_end"),
@@ -27,13 +29,18 @@ def hourly_starts(orders: DataFrame, lateness: str = "2 days") -> DataFrame:
 def run_hourly_starts(spark: SparkSession, landing_dir: str, target: str, checkpoint: str,
                       glob: str = "*.parquet", lateness: str = "2 days",
                       files_per_batch: int = 1) -> DataFrame:
-    """Run the windowed count over the files present; return the emitted windows."""
+    """Run the windowed count over the files present; return the last count of each window."""
     counts = hourly_starts(order_stream(spark, landing_dir, glob, files_per_batch), lateness)
-    query = (counts.writeStream.outputMode("append").format("parquet")
-             .option("path", target).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+
+    def emit(changed: DataFrame, batch: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{target}/batch={batch}")
+
+    query = (counts.writeStream.outputMode("update").foreachBatch(emit)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(target)
+    # Counts only grow, so the greatest is the last.
+    return (spark.read.schema(counts.schema).parquet(target)
+            .groupBy("cd_agencia", "hour_start", "hour_end").agg(F.max("starts").alias("starts")))
 
 
 def run_streaming_hourly_starts_watermarked(spark: SparkSession, source_dir: str) -> DataFrame:

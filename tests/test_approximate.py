@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 
 from pyspark.sql import functions as F
 
@@ -56,3 +57,14 @@ def test_frequent_customers_meet_support_bounds(spark, sf001):
             assert c not in got
     for c, est in got.items():
         assert abs(est - true[c]) <= 0.005 * n
+
+
+def test_frequent_customers_on_skewed_rows_with_nulls(spark):
+    rng = random.Random(4)
+    # One value holds a third of the rows; the rest are spread thinly.
+    values = [10] * 30000 + [rng.randrange(1000, 50000) for _ in range(58000)] + [77] * 1500 + [None] * 2000 + [5] * 400
+    rows = spark.createDataFrame([(v,) for v in values], "cd_cliente long").repartition(12)
+    got = {r.cd_cliente: r.rows_approx for r in approx.approx_frequent_customers(rows).collect()}
+    assert set(got) == {10, 77}
+    assert abs(got[10] - 30000) <= 0.005 * len(values) and abs(got[77] - 1500) <= 0.005 * len(values)
+    assert approx.approx_frequent_customers(rows.limit(0)).collect() == []

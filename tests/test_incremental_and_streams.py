@@ -34,6 +34,15 @@ def test_change_ingest_lands_every_row_once(spark, sf0001, workdir):
     assert diff_rows(_bag(landed), _bag(source)) == []
 
 
+def test_ingest_without_new_rows_leaves_the_folder_as_it_was(spark, sf0001, workdir):
+    source = inputs.raw(spark, sf0001, "loc_pedido_locacao")
+    incremental.ingest_order_changes(spark, source, workdir)
+    table = f"{workdir}/ingestion/{incremental.CHANGES_TABLE}"
+    before = sorted(glob.glob(f"{table}/**", recursive=True))
+    assert incremental.ingest_order_changes(spark, source, workdir) == 0
+    assert sorted(glob.glob(f"{table}/**", recursive=True)) == before
+
+
 def test_failed_ingest_leaves_mark_and_table(spark, sf0001, workdir):
     source = inputs.raw(spark, sf0001, "loc_pedido_locacao")
     incremental.ingest_order_changes(spark, source, workdir, dt.datetime(2021, 1, 1, tzinfo=UTC))
@@ -134,7 +143,7 @@ def test_watermark_drops_rows_arriving_too_late(spark, tmp_path):
     base = dt.datetime(2024, 5, 1, 10, tzinfo=UTC)
 
     def file(name, starts):
-        rows = [(i, 1, 1, 7, 7, s, None, None, None, "A", None, s) for i, s in enumerate(starts)]
+        rows = [(ord(name) * 10 + i, 1, 1, 7, 7, s, None, None, None, "A", None, s) for i, s in enumerate(starts)]
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / name))
         part = glob.glob(str(tmp_path / name / "part-*.parquet"))[0]
         os.makedirs(landing, exist_ok=True)
@@ -145,6 +154,8 @@ def test_watermark_drops_rows_arriving_too_late(spark, tmp_path):
         os.utime(target, (stamp, stamp))
 
     file("a", [base, base + dt.timedelta(minutes=10)])
+    # The same two orders, exported again.
+    shutil.copy(landing / "a.parquet", landing / "a2.parquet")
     file("b", [base + dt.timedelta(days=5)])
     file("c", [base + dt.timedelta(days=6)])
     file("d", [base + dt.timedelta(minutes=20), base + dt.timedelta(days=10)])
@@ -152,5 +163,6 @@ def test_watermark_drops_rows_arriving_too_late(spark, tmp_path):
                                       lateness="1 day")
     got = {(r.hour_start.replace(tzinfo=None), r.starts) for r in out.collect()}
     # The 10:20 start in file d arrives after the watermark passed its hour: dropped.
-    assert (base.replace(tzinfo=None), 2) in got
-    assert all(n <= 2 for _, n in got)
+    # The last hour is there although no later row closes it.
+    assert got == {(base.replace(tzinfo=None), 2), *(((base + dt.timedelta(days=d)).replace(tzinfo=None), 1)
+                                                     for d in (5, 6, 10))}

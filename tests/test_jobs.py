@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import diff_rows
-from rentlake.jobs import layers, refresh
+from rentlake.jobs import incremental, layers, refresh
 from rentlake.operators.cleanse import clean_orders
 from rentlake.plans import facts, inputs
 from rentlake.sources.lake import overwrite_table
@@ -96,6 +96,19 @@ def test_inventory_lists_empty_tables(spark, workdir):
     assert [(r.layer, r.table_name, r.row_count) for r in rows] == [("organization", "empty_table", 0)]
 
 
+def test_inventory_counts_partitioned_and_merged_tables_once(spark, sf0001, workdir):
+    raw = inputs.raw(spark, sf0001, "loc_pedido_locacao")
+    layers.export_orders_by_month(spark, clean_orders(raw), workdir)
+    incremental.ingest_order_changes(spark, raw, workdir)
+    merged = f"{workdir}/organization/{incremental.MERGED_TABLE}"
+    incremental.merge_order_batch(spark, raw, merged)
+    incremental.merge_order_batch(spark, raw, merged)
+    rows = {(r.layer, r.table_name): r.row_count for r in layers.lake_inventory(spark, workdir).collect()}
+    assert rows == {("ingestion", incremental.CHANGES_TABLE): raw.count(),
+                    ("organization", incremental.MERGED_TABLE): raw.select("nr_pedido").distinct().count(),
+                    ("query", "orders_by_month"): raw.distinct().count()}
+
+
 class Stop(BaseException):
     """Stands for the process being stopped in the middle of a run."""
 
@@ -141,6 +154,22 @@ def test_refresh_skips_outputs_of_failed_inputs(spark, sf0001, tmp_path):
     assert status[("revenue", "fato_receita")] == "ok"
 
 
+def test_refresh_without_orders_writes_what_does_not_need_them(spark, sf0001, tmp_path):
+    reader = layers.parquet_export_reader(spark, sf0001)
+
+    def reader_without_orders(table):
+        if table == "loc_pedido_locacao":
+            raise FileNotFoundError(table)
+        return reader(table)
+
+    rows = refresh.lake_refresh(spark, reader_without_orders, str(tmp_path), run_id="r").collect()
+    skipped = {(r.stage, r.table_name) for r in rows if r.status == "skipped"}
+    assert skipped == {("organization", "loc_pedido_locacao"), ("query", "loc_pedido_locacao_filtered"),
+                       ("query", "loc_pedido_locacao_calculated"), ("rental", "fato_locacao"), ("revenue", "dim_tempo"),
+                       ("revenue", "fato_receita"), ("performance", "fato_desempenho_veiculo")}
+    assert {r.status for r in rows if (r.stage, r.table_name) not in skipped} == {"ok", "failed"}
+
+
 def test_export_replaces_only_written_months(spark, sf0001, workdir):
     orders = inputs.cleansed_orders(spark, sf0001)
     full = layers.export_orders_by_month(spark, orders, workdir)

@@ -9,7 +9,6 @@ import numpy as np
 
 from rentlake.operators.graph import connected_components, damped_walk_scores
 from rentlake.operators.intervals import coverage_counts, overlapping_pairs, union_length
-from rentlake.operators.sketches import frequent_item_counts
 
 UTC = dt.timezone.utc
 
@@ -124,25 +123,6 @@ def test_overlapping_pairs_match_brute_force(spark):
     assert norm == exp
 
 
-def test_frequent_items_bounds_on_skewed_data(spark):
-    rng = random.Random(4)
-    # One value holds a third of the rows; the rest are spread thinly.
-    values = [10] * 30000 + [rng.randrange(1000, 50000) for _ in range(60000)] + [77] * 1500
-    df = spark.createDataFrame([(v,) for v in values], "cd_cliente long").repartition(12)
-    capacity = 400
-    got = {r.item: r["count"] for r in frequent_item_counts(df, "cd_cliente", capacity).collect()}
-    n = len(values)
-    true = {}
-    for v in values:
-        true[v] = true.get(v, 0) + 1
-    for item, count in got.items():
-        assert count <= true[item]
-    for item, count in true.items():
-        if count > n / (capacity + 1):
-            assert true[item] - got.get(item, 0) <= n / (capacity + 1)
-    assert 10 in got and 77 in got
-
-
 def test_ordered_helpers_split_a_hot_key(spark):
     from rentlake.operators.ordered import max_before_in_key, previous_in_key
     rng = random.Random(8)
