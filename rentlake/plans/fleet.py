@@ -237,3 +237,50 @@ FLEET_UTILIZATION_SQL = (
     "DATE '2025-01-01') > 0 THEN (coalesce(u.covered, 0) / 86400.0) / date_diff('day', "
     "greatest(coalesce(v.acquired, DATE '2019-01-01'), DATE '2019-01-01'), DATE '2025-01-01') END AS utilization "
     "FROM v LEFT JOIN r USING (nr_placa) LEFT JOIN u USING (nr_placa)")
+
+
+def fleet_position(vehicles: DataFrame, items: DataFrame, current: DataFrame,
+                   as_of: dt.datetime = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Where every vehicle is at ``as_of``: rented, parked where its last rental ended, or unused at its home branch.
+
+    A vehicle's last rental is the one that started last by then; rentals
+    returned before they began, and those not returned but no longer open, do not count.
+    """
+    at = F.lit(as_of)
+    happened = (F.col("dt_locacao") <= at) & ((F.col("dt_entrega") > F.col("dt_locacao"))
+                                              | (F.col("dt_entrega").isNull() & (F.col("status") == "Ativo")))
+    last = (order_plates(current.where(happened), items).groupBy("nr_placa")
+            .agg(F.max(F.struct("dt_locacao", "nr_pedido", "dt_entrega", "cd_agencia_devolucao")).alias("last")))
+    homes = vehicles.groupBy("nr_placa").agg(F.min("cd_agencia").alias("home"))
+    unused = F.col("last").isNull()
+    rented = F.col("last.dt_entrega").isNull() | (F.col("last.dt_entrega") > at)
+
+    def by_situation(if_unused: F.Column, if_rented: F.Column, if_parked: F.Column) -> F.Column:
+        return F.when(unused, if_unused).when(rented, if_rented).otherwise(if_parked)
+
+    return homes.join(last, "nr_placa", "left").select(
+        "nr_placa", by_situation(F.lit("unused"), F.lit("rented"), F.lit("parked")).alias("situation"),
+        by_situation(F.col("home"), F.lit(None), F.col("last.cd_agencia_devolucao")).alias("cd_agencia"),
+        F.col("last.nr_pedido").alias("nr_pedido"),
+        by_situation(F.lit(None), F.col("last.dt_locacao"), F.col("last.dt_entrega")).alias("since"))
+
+
+def run_fleet_position(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fleet_position(inputs.cleansed(spark, source_dir, "loc_veiculo"), inputs.distinct_items(spark, source_dir),
+                          inputs.current_orders(spark, source_dir))
+
+
+#: DuckDB statement of the fleet's position at the start of 2025.
+FLEET_POSITION_SQL = f"""
+WITH o AS (SELECT i.nr_placa, c.* FROM ({inputs.CURRENT_ORDERS_SQL}) c
+           JOIN (SELECT DISTINCT nr_pedido, nr_placa FROM ({inputs.CLEANSED_SQL['loc_item_locacao']})) i USING (nr_pedido)
+           WHERE dt_locacao <= TIMESTAMPTZ '2025-01-01 00:00:00+00'
+             AND (dt_entrega > dt_locacao OR (dt_entrega IS NULL AND status = 'Ativo'))
+           QUALIFY row_number() OVER (PARTITION BY i.nr_placa ORDER BY dt_locacao DESC, nr_pedido DESC) = 1),
+v AS (SELECT nr_placa, min(cd_agencia) AS home FROM ({inputs.CLEANSED_SQL['loc_veiculo']}) GROUP BY nr_placa),
+s AS (SELECT v.*, o.* EXCLUDE (nr_placa, cd_agencia, status),
+             CASE WHEN o.nr_pedido IS NULL THEN 'unused'
+                  WHEN dt_entrega IS NULL OR dt_entrega > TIMESTAMPTZ '2025-01-01 00:00:00+00' THEN 'rented'
+                  ELSE 'parked' END AS situation FROM v LEFT JOIN o USING (nr_placa))
+SELECT nr_placa, situation, CASE situation WHEN 'unused' THEN home WHEN 'parked' THEN cd_agencia_devolucao END AS cd_agencia,
+       nr_pedido, CASE situation WHEN 'rented' THEN dt_locacao WHEN 'parked' THEN dt_entrega END AS since FROM s"""

@@ -339,3 +339,55 @@ EMPLOYEE_REVENUE_RANK_SQL = (
     "AS rank_in_branch FROM (SELECT cd_agencia, cd_funcionario, count(*) AS rentals, sum(vl_total) AS revenue "
     f"FROM ({_CUR}) WHERE cd_funcionario IS NOT NULL AND cd_agencia IS NOT NULL "
     "GROUP BY cd_agencia, cd_funcionario)")
+
+
+def earned_revenue_by_month(current: DataFrame) -> DataFrame:
+    """Revenue per branch in the UTC months in which it is earned, not in those in which rentals start.
+
+    A rental earns its total evenly from its start to its return, or to its planned return while
+    it is out.  Amounts are cumulative totals rounded to cents, less those of
+    the month before, so they add up exactly to the order's total.  A rental without a later end
+    earns everything in the month of its start.
+    """
+    start, end = F.unix_micros("dt_locacao"), F.unix_micros(F.coalesce("dt_entrega", "dt_devolucao_prevista"))
+    rentals = (current.where(F.col("dt_locacao").isNotNull() & F.col("vl_total").isNotNull())
+               .select("cd_agencia", "vl_total", start.alias("start"),
+                       F.greatest(F.coalesce(end, start), start + 1).alias("end")))
+    months = F.sequence(F.trunc(F.timestamp_micros("start"), "month"),
+                        F.trunc(F.timestamp_micros(F.col("end") - 1), "month"), F.expr("interval 1 month"))
+
+    def earned(month: F.Column) -> F.Column:
+        """What is earned before a month begins, in cents: whole numbers, halves rounded away from zero."""
+        passed = F.least(F.greatest(F.unix_micros(month.cast("timestamp")), F.col("start")), F.col("end")) - F.col("start")
+        whole = F.abs(F.col("vl_total") * 100).cast("decimal(14,0)")
+        length = F.col("end") - F.col("start")
+        cents = F.call_function("div", whole * 2 * passed.cast("decimal(18,0)") + length, length * 2)
+        return F.signum("vl_total").cast("long") * cents
+
+    return (rentals.withColumn("month", F.explode(months))
+            .select("cd_agencia", F.year("month").alias("ano"), F.month("month").alias("mes"),
+                    (earned(F.add_months("month", 1)) - earned(F.col("month"))).alias("cents"))
+            .groupBy("cd_agencia", "ano", "mes")
+            .agg(F.count(F.lit(1)).alias("rentals"),
+                 (F.sum("cents").cast("decimal(20,0)") * F.lit("0.01").cast("decimal(2,2)"))
+                 .cast("decimal(22,2)").alias("earned_revenue")))
+
+
+def run_earned_revenue_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return earned_revenue_by_month(inputs.current_orders(spark, source_dir))
+
+
+#: DuckDB statement of the revenue per branch and month in which it is earned.
+EARNED_REVENUE_BY_MONTH_SQL = f"""
+WITH r AS (SELECT cd_agencia, vl_total, timezone('UTC', dt_locacao) AS s,
+                  timezone('UTC', coalesce(dt_entrega, dt_devolucao_prevista)) AS given
+           FROM ({inputs.CURRENT_ORDERS_SQL}) WHERE dt_locacao IS NOT NULL AND vl_total IS NOT NULL),
+e AS (SELECT cd_agencia, vl_total, s, CASE WHEN given > s THEN given ELSE s + INTERVAL 1 microsecond END AS e FROM r),
+m AS (SELECT *, unnest(generate_series(date_trunc('month', s), e - INTERVAL 1 microsecond, INTERVAL 1 month)) AS m FROM e),
+p AS (SELECT *, epoch_us(e) - epoch_us(s) AS n, greatest(epoch_us(m) - epoch_us(s), 0) AS a,
+             least(epoch_us(m + INTERVAL 1 month), epoch_us(e)) - epoch_us(s) AS b,
+             CAST(abs(vl_total) * 100 AS HUGEINT) AS c FROM m)
+SELECT cd_agencia, CAST(year(m) AS INTEGER) AS ano, CAST(month(m) AS INTEGER) AS mes, count(*) AS rentals,
+       CAST(sum(sign(vl_total) * ((2 * c * b + n) // (2 * n) - (2 * c * a + n) // (2 * n))) AS DECIMAL(20,0)) * 0.01
+       AS earned_revenue
+FROM p GROUP BY ALL"""
