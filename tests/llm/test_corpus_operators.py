@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -178,3 +179,22 @@ def test_rare_ngrams_give_the_same_scores_through_the_join(docs, monkeypatch):
     joined = {r.doc_id: r for r in scoring.cross_entropy_difference(marked, "good").collect()}
     assert sent.keys() == joined.keys() and sent[0].score is None
     assert all(sent[i].score == pytest.approx(joined[i].score) for i in sent if sent[i].score is not None)
+
+
+def test_losses_equal_those_of_a_plain_count_of_five_bytes(spark):
+    texts = ["1abcd", "1abcd 2abce", "2abce", "2abcd 1abce"]  # made up: the digit four bytes back tells d from e
+    grams = [[(b"\0" * 4 + t.encode())[i:i + 5] for i in range(len(t))] for t in texts]
+
+    def losses(docs):
+        counts = Counter(g for d in docs for g in grams[d])
+        histories, singles = Counter(), Counter()
+        for gram, n in counts.items():
+            histories[gram[:4]] += n
+            singles[gram[4]] += n
+        single = {b: (singles[b] + 1) / (counts.total() + 256) for b in range(256)}
+        return [np.mean([-np.log((counts[g] + 4 * single[g[4]]) / (histories[g[:4]] + 4)) for g in own]) for own in grams]
+
+    frame = spark.createDataFrame([(i, t, i < 2) for i, t in enumerate(texts)], "doc_id long, text string, good boolean")
+    found = sorted(scoring.cross_entropy_difference(frame, "good").collect())
+    assert [r.target_loss for r in found] == pytest.approx(losses([0, 1]))
+    assert [r.all_loss for r in found] == pytest.approx(losses(range(4)))
