@@ -146,6 +146,15 @@ def test_small_vector_sets_are_searched_whole(spark):
         assert [(-r.score, r.vec_id) for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == query] == best
 
 
+def test_nine_in_ten_neighbours_are_found_without_a_whole_search(spark):
+    data = np.random.default_rng(5).normal(size=(1000, 64))  # no clusters, which is the hardest case
+    data /= np.linalg.norm(data, axis=1, keepdims=True)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in neighbours.nearest(frame, F.col("vec_id") % 20 == 0).collect()}
+    best = {(q, int(i)) for q in range(0, 1000, 20) for i in np.argsort(-(data @ data[q]))[1:21]}
+    assert len(found & best) >= 0.9 * len(best)
+
+
 def test_classifiers_on_held_out_texts(spark):
     draw = np.random.default_rng(4)
     rows = []
