@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rentlake.llm import (bpe, contamination, language, neighbours, quality, scoring, simhash, token_counts,
-                          token_files, toxicity)
+from rentlake.llm import (bpe, contamination, language, minhash, neighbours, quality, scoring, simhash,
+                          token_counts, token_files, toxicity)
 from rentlake.llm.samples import agreed_labels
 from rentlake.llm.text import map_texts
 
@@ -71,6 +71,12 @@ def run_simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def run_minhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicates by their shared word shingles, and the one document of each group that stays."""
+    found = minhash.near_duplicates(_table(spark, folder, "documents"))
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
 def _held_out(parts: int, part: int) -> F.Column:
     """Whether a document belongs to the part that models never learn from."""
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % parts == part
