@@ -9,11 +9,12 @@ probability below one in a million, and more similar ones far less often.
 
 Equal sets are one class from the start.  In a bucket of different sets, every member
 is compared with one centre only: the member that meets most others, such as the
-text that the others were copied from.  Members that this leaves apart from the
-centre's group are then compared with all others of the bucket, some at a
-time, while groups grow together.  In the end every two members were either
-compared or are in one group by other links, so no link between groups is missed and
-the pairs inside a large group are never formed.
+text that the others were copied from.  That tells how each member differs from
+the centre, and two members can only be similar, without both being similar to the
+centre, if they share enough of these differences.  So members meet again under the
+differences that they share, first one centre for each and then, where groups are still
+apart, each other.  No link between groups is missed, and the pairs inside a
+large group of copies are never formed.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,8 +33,6 @@ from rentlake.session import new_work_dir, ship_package
 
 #: Buckets of a document, and coordinates that form the key of each.
 BANDS, COORDINATES = 24, 5
-#: Members apart from a bucket's centre that meet all others in the second round; later rounds take twice as many.
-FIRST_OTHERS = 16
 #: Shingles whose coordinates are computed at a time, to stay in the processor's cache.
 _RUN = 1 << 15
 
@@ -111,7 +110,7 @@ def _sketches(docs: DataFrame, text: str, shingle: int, keep: list[str]) -> Data
                      compute, keep)
 
 
-def _full_sets(docs: DataFrame, text: str, shingle: int) -> DataFrame:
+def _full_sets(docs: DataFrame, text: str, shingle: int, keep: list[str]) -> DataFrame:
     """The digest and the full set of each text, as hashes."""
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         digests, sizes, parts = [], [0], [np.zeros(0, np.uint64)]
@@ -126,7 +125,7 @@ def _full_sets(docs: DataFrame, text: str, shingle: int) -> DataFrame:
         return [pa.array(both[:, 0]), pa.array(both[:, 1]), sets]
 
     return map_texts(docs, [T.StructField("digest", T.LongType()), T.StructField("digest_2", T.LongType()),
-                            T.StructField("shingles", T.ArrayType(T.LongType()))], compute, [])
+                            T.StructField("shingles", T.ArrayType(T.LongType()))], compute, keep)
 
 
 def _written(df: DataFrame, folder: str, name: str) -> DataFrame:
@@ -135,60 +134,85 @@ def _written(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(f"{folder}/{name}")
 
 
+def _side(sets: DataFrame, name: str) -> DataFrame:
+    return sets.select(F.col("set_id").alias(name), F.col("shingles").alias(f"{name}_set"))
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs ``(src, dst)`` whose sets are similar enough."""
-    def side(name: str) -> DataFrame:
-        return sets.select(F.col("set_id").alias(name), F.col("shingles").alias(f"{name}_set"))
-
     common = F.size(F.array_intersect("src_set", "dst_set"))
-    return (pairs.join(side("src"), "src").join(side("dst"), "dst")
+    return (pairs.join(_side(sets, "src"), "src").join(_side(sets, "dst"), "dst")
             .where(100 * common >= percent * (F.size("src_set") + F.size("dst_set") - common)).select("src", "dst"))
 
 
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """How each member ``src`` differs from its centre ``dst``: the shingles that only one of both has."""
+    return (pairs.join(_side(sets, "src"), "src").join(_side(sets, "dst"), "dst")
+            .select("src", "dst", "meets", F.size("src_set").alias("n"), F.size("dst_set").alias("centre_n"),
+                    F.sort_array(F.array_except("src_set", "dst_set")).alias("added"),
+                    F.sort_array(F.array_except("dst_set", "src_set")).alias("removed"))
+            .withColumn("d", F.size("added") + F.size("removed"))
+            .withColumn("is_close", (100 + percent) * F.col("d") <= (100 - percent) * (F.col("n") + F.col("centre_n"))))
+
+
+def _shared_differences(compared: DataFrame, percent: int) -> DataFrame:
+    """Members of a centre under each difference by which they may find similar ones.
+
+    Two sets are similar if they differ in at most ``a = (100 - percent) / (100 + percent)``
+    of their total size.  Where one of two members is not close to the centre, this
+    takes a number of common differences, so the last few of a member's list can be
+    left out: some other is common too.  Added shingles come first in
+    the list.  If the first common one is a removed shingle, so are all, and that is only
+    enough for a member that lost more shingles than it gained.
+    """
+    a = (100 - percent) / (100 + percent)
+    d = F.col("d")
+    common = F.greatest(F.lit(1), F.ceil(F.when(F.col("is_close"), d * (1 - a) / 2).otherwise(
+        (d - a * (F.col("n") + F.col("centre_n"))) / (1 + a)) - 1e-9))
+    crowded = compared.groupBy("dst").agg(F.count(F.lit(1)).alias("size"), F.min("is_close").alias("all_close")).where(
+        "size > 1 AND NOT all_close").select("dst")
+    listed = compared.join(crowded, "dst").select(
+        F.col("src").alias("set_id"), "dst", "meets", "n", "d", "is_close", F.size("added").alias("gained"),
+        F.posexplode(F.slice(F.concat("added", "removed"), F.lit(1), (d - common + 1).cast("int"))).alias("place", "shingle"))
+    return listed.select(F.xxhash64("dst", "shingle").alias("bucket"), "set_id", "meets", "n", "d", "place", "is_close",
+                         ((F.col("place") < F.col("gained")) | (d > 2 * F.col("gained"))).alias("is_enough"))
+
+
 def _links(members: DataFrame, sets: DataFrame, percent: int, folder: str) -> DataFrame:
-    """Links that join all similar sets of ``members (set_id, n_shingles, bucket, meets)``, directly or through others."""
-    spark = members.sparkSession
-    n, other = F.col("n_shingles"), F.col("other_size")
-    alike = 100 * F.least(n, other) >= percent * F.greatest(n, other)
-
-    centres = _written(members.groupBy("bucket").agg(F.max(F.struct("meets", -F.col("set_id"), "n_shingles")).alias("c")).select(
-        "bucket", (-F.col("c")["col2"]).alias("centre"), F.col("c.n_shingles").alias("other_size")), folder, "centres")
-    members = _written(members.join(centres, "bucket"), folder, "members")
-    stars = members.where((F.col("set_id") != F.col("centre")) & alike).select(
-        F.col("set_id").alias("src"), F.col("centre").alias("dst")).distinct()
-    links = _written(_confirmed(stars, sets, percent), folder, "links-0")
-    # Whoever has a link to a centre is in its group; later rounds know the groups exactly.
-    groups = links.groupBy("src").agg(F.min("dst").alias("group")).withColumnRenamed("src", "set_id")
-    members = members.drop("other_size").withColumn("met_all", F.col("set_id") == F.col("centre"))
-
-    taken, step = FIRST_OTHERS, 1
-    while True:
-        of_centre = groups.select(F.col("set_id").alias("centre"), F.col("group").alias("centre_group"))
-        known = (members.join(groups, "set_id", "left").join(of_centre, "centre", "left")
-                 .withColumn("group", F.coalesce("group", "set_id"))
-                 .withColumn("centre_group", F.coalesce("centre_group", "centre")))
-        if step == 1:  # a direct link to this bucket's centre also counts
-            direct = links.select(F.col("src").alias("set_id"), F.col("dst").alias("centre"), F.lit(True).alias("direct"))
-            known = known.join(direct, ["set_id", "centre"], "left").withColumn(
-                "group", F.when(F.col("direct"), F.col("centre_group")).otherwise(F.col("group"))).drop("direct")
-        known = _written(known, folder, f"known-{step}")
-        apart = known.where((F.col("group") != F.col("centre_group")) & ~F.col("met_all"))
-        order = Window.partitionBy("bucket").orderBy(F.desc("meets"), "set_id")
-        chosen = _written(apart.withColumn("place", F.row_number().over(order)).where(F.col("place") <= taken).select(
-            "bucket", F.col("set_id").alias("other"), F.col("group").alias("other_group"),
-            F.col("n_shingles").alias("other_size")), folder, f"chosen-{step}")
-        if chosen.isEmpty():
-            return links
-        pairs = (known.join(chosen, "bucket")
-                 .where((F.col("group") != F.col("other_group")) & (F.col("set_id") != F.col("centre")) & alike)
-                 .select(F.greatest("set_id", "other").alias("src"), F.least("set_id", "other").alias("dst")).distinct())
-        links = links.unionByName(_written(_confirmed(pairs, sets, percent), folder, f"links-{step}"))
-        groups = _written(connected_components(spark, links).select(
-            F.col("vertex").alias("set_id"), F.col("component").alias("group")), folder, f"groups-{step}")
-        done = chosen.select("bucket", F.col("other").alias("set_id"), F.lit(True).alias("now_met"))
-        members = known.drop("group", "centre_group").join(done, ["bucket", "set_id"], "left").withColumn(
-            "met_all", F.col("met_all") | F.coalesce("now_met", F.lit(False))).drop("now_met")
-        taken, step = 2 * taken, step + 1
+    """Links that join all similar sets of ``members (bucket, set_id, meets)``, directly or through others."""
+    centres = _written(members.groupBy("bucket").agg(F.max(F.struct("meets", "set_id")).alias("best")).select(
+        "bucket", F.col("best.set_id").alias("dst")), folder, "centres")
+    pairs = members.withColumnRenamed("set_id", "src").join(centres, "bucket").where("src != dst").select(
+        "src", "dst", "meets").distinct()
+    compared = _written(_compared(pairs, sets, percent), folder, "compared")
+    links = compared.where("is_close").select("src", "dst")
+
+    def may_be_similar(x: str, y: str) -> F.Column:
+        """Whether two members may have enough common differences from the shared one on."""
+        def of(side: str, name: str) -> F.Column:
+            return F.col(f"{side}.{name}")
+
+        left = F.least(of(x, "d") - of(x, "place"), of(y, "d") - of(y, "place"))
+        return (~(of(x, "is_close") & of(y, "is_close")) & (of(x, "set_id") != of(y, "set_id"))
+                & ((100 + percent) * (of(x, "d") + of(y, "d") - 2 * left) <= (100 - percent) * (of(x, "n") + of(y, "n"))))
+
+    differing = _written(_shared_differences(compared, percent), folder, "differing")
+    meeting = _written(differing.groupBy("bucket").agg(
+        F.max(F.struct("meets", "set_id", "n", "d", "place", "is_close")).alias("best"), F.count(F.lit(1)).alias("size"),
+        F.min("is_close").alias("all_close"), F.max("is_enough").alias("any_enough"))
+        .where("size > 1 AND NOT all_close AND any_enough").select("bucket", "size", "best.*"), folder, "meeting")
+    stars = differing.alias("x").join(meeting.alias("y"), "bucket").where(may_be_similar("x", "y")).select(
+        F.col("x.set_id").alias("src"), F.col("y.set_id").alias("dst")).distinct()
+    links = links.unionByName(_written(_confirmed(stars, sets, percent), folder, "star-links"))
+
+    groups = _written(connected_components(members.sparkSession, links), folder, "groups")
+    larger = _written(differing.join(meeting.where("size > 2").select("bucket"), "bucket")
+                      .join(groups.withColumnRenamed("vertex", "set_id"), "set_id", "left")
+                      .withColumn("component", F.coalesce("component", "set_id")), folder, "larger")
+    rest = larger.alias("x").join(larger.alias("y"), "bucket").where(
+        (F.col("x.set_id") > F.col("y.set_id")) & (F.col("x.component") != F.col("y.component")) & may_be_similar("x", "y")
+    ).select(F.col("x.set_id").alias("src"), F.col("y.set_id").alias("dst")).distinct()
+    return links.unionByName(_written(_confirmed(rest, sets, percent), folder, "last-links"))
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", shingle: int = 5,
@@ -217,21 +241,24 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", sh
     classes = _written(rows.where("n_shingles > 0").groupBy(*digest).agg(
         F.min("key").alias("smallest"), F.min("row").alias("set_id")), folder, "classes")
     # One row of each class stands for it in the buckets.
-    index = _written(rows.select("row", "n_shingles", F.explode("buckets").alias("bucket")).join(
+    index = _written(rows.select("row", F.explode("buckets").alias("bucket")).join(
         classes.select(F.col("set_id").alias("row")), "row", "left_semi").withColumnRenamed("row", "set_id"), folder, "index")
     shared = _written(index.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), folder, "shared")
-    met = (index.join(shared, "bucket").groupBy("set_id", "n_shingles")
-           .agg(F.sum("size").alias("meets"), F.collect_list("bucket").alias("buckets")))
-    members = _written(met, folder, "met")
+    met = _written(index.join(shared, "bucket").groupBy("set_id").agg(
+        F.sum("size").alias("meets"), F.collect_list("bucket").alias("buckets")), folder, "met")
 
     # Only texts that meet others are read again, for their full sets.
-    wanted = _written(classes.join(members.select("set_id"), "set_id"), folder, "wanted")
-    again = texts.join(rows.join(wanted.select(F.col("set_id").alias("row")), "row", "left_semi")
-                       .select(F.col("key").alias("wanted_key")), F.col("key").eqNullSafe(F.col("wanted_key")), "left_semi")
-    sets = _written(_full_sets(again, "text", shingle).join(wanted.select(*digest, "set_id"), digest)
-                    .select("set_id", "shingles").dropDuplicates(["set_id"]), folder, "sets")
-
-    links = _links(members.withColumn("bucket", F.explode("buckets")).drop("buckets"), sets, percent, folder)
+    wanted = _written(rows.select(F.col("row").alias("set_id"), F.col("key").alias("wanted_key"),
+                                  *(F.col(d).alias(f"wanted_{d}") for d in digest)).join(met.select("set_id"), "set_id"),
+                      folder, "wanted")
+    again = texts.join(wanted, F.col("key").eqNullSafe(F.col("wanted_key")))
+    sets = _written(_full_sets(again, "text", shingle, ["set_id", *(f"wanted_{d}" for d in digest)]).where(
+        " AND ".join(f"{d} = wanted_{d}" for d in digest)).select("set_id", "shingles"), folder, "sets")
+    if sets.count() > wanted.count():  # rows that repeat both key and text
+        sets = _written(sets.dropDuplicates(["set_id"]), folder, "different-sets")
+
+    members = met.select(F.explode("buckets").alias("bucket"), "set_id", "meets")
+    links = _links(members, sets, percent, folder)
     groups = connected_components(spark, links).withColumnRenamed("vertex", "set_id")
     grouped = classes.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     names = grouped.groupBy("component").agg(F.min("smallest").alias("component_id"))
