@@ -22,7 +22,7 @@ from rentlake.operators.cleanse import cleanse_columns, with_rental_length
 from rentlake.operators.versions import latest_versions, version_struct
 from rentlake.session import new_work_dir, use_utc
 from rentlake.sources.lake import (INGESTION, ORGANIZATION, exists, latest_commit, list_dirs, overwrite_table,
-                                   publish_folder, table_path, write_commit)
+                                   publish_folder, read_lake_table, table_path, write_commit)
 
 CHANGES_TABLE = "loc_pedido_locacao_changes"
 MERGED_TABLE = "loc_pedido_locacao_merged"
@@ -86,7 +86,13 @@ def ingest_order_changes(spark: SparkSession, source: DataFrame, lake_root: str,
 def read_ingested_changes(spark: SparkSession, lake_root: str, columns: list[str],
                           table: str = CHANGES_TABLE) -> DataFrame:
     """All rows ingested into the change table."""
-    return spark.read.parquet(table_path(lake_root, INGESTION, table)).select(*columns)
+    return read_lake_table(spark, lake_root, INGESTION, table).select(*columns)
+
+
+def ingest_by_month(spark: SparkSession, source: DataFrame, lake_root: str) -> None:
+    """Ingest a source's orders by monthly update-time bounds, then a final unbounded run."""
+    for bound in [*month_starts(*update_range(source)), None]:
+        ingest_order_changes(spark, source, lake_root, bound)
 
 
 def run_incremental_order_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -94,10 +100,7 @@ def run_incremental_order_ingest(spark: SparkSession, source_dir: str) -> DataFr
     use_utc(spark)
     source = spark.read.parquet(f"{source_dir.rstrip('/')}/loc_pedido_locacao.parquet")
     root = new_work_dir(spark, "lake")
-    first, last = update_range(source)
-    for bound in month_starts(first, last):
-        ingest_order_changes(spark, source, root, bound)
-    ingest_order_changes(spark, source, root, None)
+    ingest_by_month(spark, source, root)
     return read_ingested_changes(spark, root, source.columns)
 
 

@@ -230,14 +230,14 @@ def read_mart_fact(spark: SparkSession, lake_root: str, mart: str) -> DataFrame:
     return read_lake_table(spark, lake_root, QUERY, f"{mart}/{MART_TABLES[mart][-1]}")
 
 
-def _tables_below(spark: SparkSession, folder: str, name: str = "") -> list[str]:
+def tables_below(spark: SparkSession, folder: str, name: str = "") -> list[str]:
     """Paths of the tables in a layer's folder; a folder of folders is a group, unless they are partitions."""
     found = []
     for sub in list_dirs(spark, f"{folder}/{name}"):
         path = f"{name}/{sub}".lstrip("/")
         inside = list_dirs(spark, f"{folder}/{path}")
         is_table = not inside or any("=" in s for s in inside) or incremental.is_merged(spark, f"{folder}/{path}")
-        found += [path] if is_table else _tables_below(spark, folder, path)
+        found += [path] if is_table else tables_below(spark, folder, path)
     return found
 
 
@@ -250,9 +250,9 @@ def lake_inventory(spark: SparkSession, lake_root: str) -> DataFrame:
     out = spark.createDataFrame([], "layer string, table_name string, row_count bigint")
     for layer in LAYERS:
         base = f"{lake_root.rstrip('/')}/{layer}"
-        for table in _tables_below(spark, base):
+        for table in tables_below(spark, base):
             path = f"{base}/{table}"
-            df = incremental.read_merged(spark, path) if incremental.is_merged(spark, path) else spark.read.parquet(path)
+            df = incremental.read_merged(spark, path) if incremental.is_merged(spark, path) else read_lake_table(spark, lake_root, layer, table)
             out = out.unionByName(df.agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), "row_count"))
     return out

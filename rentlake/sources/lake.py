@@ -29,8 +29,10 @@ def read_exported_table(spark: SparkSession, folder: str, table: str) -> DataFra
 
 
 def read_lake_table(spark: SparkSession, root: str, layer: str, table: str) -> DataFrame:
-    """Read one lake table by layer and name."""
-    return spark.read.parquet(table_path(root, layer, table))
+    """Read one lake table by layer and name, from merged files where it has them."""
+    from rentlake.sources.filesets import read_table
+
+    return read_table(spark, table_path(root, layer, table))
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: Iterable[str] = ()) -> int:
@@ -116,6 +118,12 @@ def _fs(spark: SparkSession, path: str):
     return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The whole address of ``path``, with the scheme of its file system."""
+    _, hpath, fs = _fs(spark, path)
+    return str(fs.makeQualified(hpath).toString())
+
+
 def publish_folder(spark: SparkSession, written: str, target: str) -> None:
     """Make a folder written elsewhere on the same file system visible as ``target``, in one step."""
     jvm, path, fs = _fs(spark, target)
