@@ -105,3 +105,29 @@ def neighbours_in_key(df: DataFrame, key: str, order: list[str], carry: list[str
     return joined.select(*[F.col(f"`{c}`") for c in df.columns],
                          (F.col("__offset") + F.col("__pos")).cast("int").alias("position"), *out,
                          (tail & F.col("__next_head").isNull()).alias("is_last"))
+
+
+def bracket_levels(df: DataFrame, key: str, order: list[str], opens: str, partitions: int | None = None) -> DataFrame:
+    """Add ``level``, by which opening and closing rows of a key pair up like brackets.
+
+    ``opens`` is a boolean column.  A closing row pairs with the last opening row before it that no earlier
+    closing row took; both get the same ``level``, on which they are neighbours in ``order``.  Closing
+    rows that find none left get null.  ``order`` should be unique within a key.
+    """
+    ranged = _stretches(df, key, order, partitions)
+    upto = (Window.partitionBy(key, "__stretch").orderBy(*order)
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    earlier_rows = upto.rowsBetween(Window.unboundedPreceding, -1)
+    local = (ranged.withColumn("__sum", F.sum(F.when(F.col(opens), 1).otherwise(-1)).over(upto))
+             .withColumn("__low", F.min("__sum").over(earlier_rows)))
+    totals = local.groupBy(key, "__stretch").agg(F.sum(F.when(F.col(opens), 1).otherwise(-1)).alias("__total"),
+                                                 F.min("__sum").alias("__least"))
+    earlier = Window.partitionBy(key).orderBy("__stretch").rowsBetween(Window.unboundedPreceding, -1)
+    before = (totals.withColumn("__offset", F.coalesce(F.sum("__total").over(earlier), F.lit(0)))
+              .withColumn("__floor", F.min(F.col("__offset") + F.col("__least")).over(earlier))
+              .select(key, "__stretch", "__offset", "__floor"))
+    joined = _attach(local, before, key)
+    # Closing rows that found nothing lower the floor from which depth is counted.
+    depth = F.col("__offset") + F.col("__sum") - F.least(F.lit(0), F.col("__floor"), F.col("__offset") + F.col("__low"))
+    return joined.select(*[F.col(f"`{c}`") for c in df.columns],
+                         F.when(F.col(opens), depth).when(depth >= 0, depth + 1).alias("level"))
