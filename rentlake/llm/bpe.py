@@ -26,7 +26,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from rentlake.llm.text import (ASCII_SPACES, Block, ChunkIds, blocks, byte_set, gather_spans, id_lists,
+from rentlake.llm.text import (ASCII_SPACES, Block, ChunkIds, blocks, byte_set, gather_spans, id_lists, joined_ids,
                                 map_texts, mark_after_letter)
 from rentlake.session import ship_package
 
@@ -90,7 +90,7 @@ class ByteBpe:
         self._fits: dict[int, bool] = {}
         self._token_bytes = np.frombuffer(b"".join(self.tokens), np.uint8)
         self._token_bounds = np.cumsum([0, *map(len, self.tokens)])
-        self._chunks = ChunkIds(self._encode_chunks, {name: [i] for name, i in self.special.items()})
+        self._chunks = ChunkIds(lambda chunks: joined_ids(self._encode_chunks(chunks)), {name: [i] for name, i in self.special.items()})
 
     def compatible(self, left: int, right: int) -> bool:
         """Whether BPE leaves two adjacent tokens as they are.

@@ -19,7 +19,6 @@ from pyspark.sql import types as T
 from rentlake.llm import (bpe, contamination, language, minhash, neighbours, quality, scoring, simhash,
                           token_counts, token_files, toxicity)
 from rentlake.llm.samples import agreed_labels
-from rentlake.llm.text import map_texts
 
 #: E-mail addresses and IPv4 addresses.
 PERSONAL_ADDRESSES = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+|\b\d{1,3}(?:\.\d{1,3}){3}\b"
@@ -52,8 +51,8 @@ def run_token_files(spark: SparkSession, folder: str) -> DataFrame:
         return [pa.array(np.diff(bounds), pa.int64()),
                 pa.array([zlib.crc32(flat[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.int64())]
 
-    return map_texts(token_files.read(files), [T.StructField("n_tokens", T.LongType()),
-                                               T.StructField("ids_crc32", T.LongType())], digest, ["doc_id", "start"])
+    return token_files.read(files, columns=[T.StructField("n_tokens", T.LongType()),
+                                            T.StructField("ids_crc32", T.LongType())], compute=digest)
 
 
 def run_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:

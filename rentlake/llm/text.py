@@ -134,14 +134,23 @@ def gather_spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tu
     return values[np.repeat(starts - bounds[:-1], sizes) + np.arange(bounds[-1])], bounds
 
 
+def joined_ids(lists: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of ids one after another, and how many each had."""
+    flat, sizes = array("i"), array("q")
+    for ids in lists:
+        flat.extend(ids)
+        sizes.append(len(ids))
+    return np.array(flat, np.int32), np.array(sizes, np.int64)
+
+
 class ChunkIds:
     """Token ids of chunks of text, encoding each distinct chunk once while it stays cached.
 
-    ``encode`` gives the ids of a list of chunks.  ``fixed`` chunks have given
+    ``encode`` gives the ids of a list of chunks, as :func:`joined_ids` does.  ``fixed`` chunks have given
     ids.  The cache starts afresh once it holds more than ``limit`` chunks.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], Iterable[list[int]]],
+    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]],
                  fixed: dict[bytes, list[int]] | None = None, limit: int = 500_000):
         self._encode, self._fixed, self._limit = encode, fixed or {}, limit
         self._forget()
@@ -149,13 +158,12 @@ class ChunkIds:
     def _forget(self) -> None:
         self._slots: dict[bytes, int] = {}
         self._starts, self._flat = array("q", [0]), array("i")
-        self._remember(self._fixed, self._fixed.values())
+        self._remember(list(self._fixed), *joined_ids(self._fixed.values()))
 
-    def _remember(self, chunks: Iterable[bytes], ids: Iterable[list[int]]) -> None:
-        for chunk, values in zip(chunks, ids, strict=True):
-            self._slots[chunk] = len(self._slots)
-            self._flat.extend(values)
-            self._starts.append(len(self._flat))
+    def _remember(self, chunks: list[bytes], ids: np.ndarray, sizes: np.ndarray) -> None:
+        self._slots.update(zip(chunks, range(len(self._slots), len(self._slots) + len(chunks)), strict=True))
+        self._starts.frombytes((np.cumsum(sizes, dtype=np.int64) + len(self._flat)).tobytes())
+        self._flat.frombytes(ids.astype(np.int32).tobytes())
 
     def __call__(self, block: Block, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of a block cut at ``starts``, and where the ids of each of its texts start.
@@ -167,13 +175,17 @@ class ChunkIds:
             pa.large_binary(), len(starts), [None, pa.py_buffer(cuts), pa.py_buffer(block.data)]).dictionary_encode()
         if len(self._slots) > self._limit:
             self._forget()
-        chunks = coded.dictionary.to_pylist()
-        new = [c for c in chunks if c not in self._slots]
-        self._remember(new, self._encode(new))
-        slots = np.array([self._slots[c] for c in chunks], np.int64)[coded.indices.to_numpy()]
-        known = np.array(self._starts)
-        ids, bounds = gather_spans(np.array(self._flat), known[slots], known[slots + 1])
-        return ids, bounds[np.searchsorted(starts, block.bounds)]
+        chunks, known = coded.dictionary.to_pylist(), self._slots.get
+        slots = np.array([known(c, -1) for c in chunks], np.int64)
+        missing = np.flatnonzero(slots < 0)
+        if len(missing):
+            slots[missing] = np.arange(len(self._slots), len(self._slots) + len(missing))
+            new = [chunks[i] for i in missing.tolist()]
+            self._remember(new, *self._encode(new))
+        slots = slots[coded.indices.to_numpy()]
+        bounds = np.array(self._starts)
+        ids, ends = gather_spans(np.array(self._flat), bounds[slots], bounds[slots + 1])
+        return ids, ends[np.searchsorted(starts, block.bounds)]
 
 
 def id_lists(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:

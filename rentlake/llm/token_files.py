@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentlake.llm.text import (ASCII_SPACES, Block, ChunkIds, blocks, byte_set, gather_spans, id_lists,
-                                map_texts, mark_after_letter)
+                                joined_ids, map_texts, mark_after_letter)
 from rentlake.session import new_work_dir, shared_dir, ship_package
 
 MAGIC = b"TOKRANK1"
@@ -105,23 +105,30 @@ class WordTokenizer:
                               and all(name.startswith(b"<|") for name in self._names))
         self._chunks = ChunkIds(self._encode_words)
 
-    def _encode_words(self, words: list[bytes]) -> list[list[int]]:
+    def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Encode chunks.  Plain words go together, since their last tokens tell them apart."""
         texts = [w.decode("utf-8", "replace") for w in words]
-        found: list[list[int] | None] = [None] * len(words)
-        plain = [i for i, t in enumerate(texts) if t.strip(" ").lower().isalpha()]
+        is_plain = np.fromiter((t.strip(" ").lower().isalpha() for t in texts), bool, len(texts))
+        plain, rest = np.flatnonzero(is_plain).tolist(), np.flatnonzero(~is_plain).tolist()
+        done, ids, sizes = [], [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
         for at in range(0, len(plain), 1000):
             some = plain[at:at + 1000]
-            ids = self._tokenizer.encode_batch_fast([" ".join([texts[i] for i in some])], add_special_tokens=False)[0].ids
-            ends = np.flatnonzero(self._ends_word[ids]) + 1
+            line = " ".join([texts[i] for i in some])
+            found = np.array(self._tokenizer.encode_batch_fast([line], add_special_tokens=False)[0].ids, np.int32)
+            ends = np.flatnonzero(self._ends_word[found]) + 1
             if len(ends) == len(some):
-                for i, start, end in zip(some, [0, *ends[:-1].tolist()], ends.tolist(), strict=True):
-                    found[i] = ids[start:end]
-        rest = [i for i, ids in enumerate(found) if ids is None]
-        for i, one in zip(rest, self._tokenizer.encode_batch_fast([texts[i] for i in rest], add_special_tokens=False),
-                          strict=True):
-            found[i] = one.ids
-        return found
+                done += some
+                ids.append(found)
+                sizes.append(np.diff(ends, prepend=0))
+            else:
+                rest += some
+        alone = self._tokenizer.encode_batch_fast([texts[i] for i in rest], add_special_tokens=False)
+        for part, new in zip((ids, sizes), joined_ids(one.ids for one in alone), strict=True):
+            part.append(new)
+        flat, counts = np.concatenate(ids), np.concatenate(sizes)
+        order = np.argsort(np.array(done + rest, np.int64))
+        ends = np.cumsum(counts)[order]
+        return gather_spans(flat, ends - counts[order], ends)[0], counts[order]
 
     def encode(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a block, and where the ids of each text start."""
@@ -143,7 +150,7 @@ def word_tokenizer(definition: str) -> WordTokenizer:
 
 
 def write(docs: DataFrame, tokenizer_path: str, end_id: int, text: str = "text", key: str = "doc_id",
-          folder: str | None = None, file_ids: int = 4_000_000) -> DataFrame:
+          folder: str | None = None, file_ids: int = 1_000_000) -> DataFrame:
     """Encode every whole text and write the ids to files in ascending order of ``key``.
 
     ``end_id`` follows every document; a null or empty text has only that.  A
@@ -210,26 +217,35 @@ def write(docs: DataFrame, tokenizer_path: str, end_id: int, text: str = "text",
     return files.withColumn("start", F.coalesce(F.sum("ids").over(before), F.lit(0)))
 
 
-def read(files: DataFrame, folder_uri: str | None = None) -> DataFrame:
-    """The documents of listed files: ``doc_id``, ``start`` (ids of all documents before) and ``token_ids``."""
+def read(files: DataFrame, folder_uri: str | None = None, columns: list[T.StructField] | None = None,
+         compute: Callable[[pa.RecordBatch], list[pa.Array]] | None = None) -> DataFrame:
+    """The documents of listed files: ``doc_id``, ``start`` (ids of all documents before) and ``token_ids``.
+
+    With ``compute``, the ``columns`` that it derives from each batch stand in place of ``token_ids``, which then
+    never leave the task that reads them.
+    """
     spark = files.sparkSession
     root = folder_uri or shared_dir(spark)
+    ids = T.StructField("token_ids", T.ArrayType(T.IntegerType()))
+    schema = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("start", T.LongType()),
+                           *((columns or []) if compute else [ids])])
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, _ = FileSystem.from_uri(root if "://" in root else "file://" + root.removeprefix("file:"))
-        for batch in batches:
-            for path, start in zip(batch.column("path").to_pylist(), batch.column("start").to_pylist(), strict=True):
+        for listed in batches:
+            for path, start in zip(listed.column("path").to_pylist(), listed.column("start").to_pylist(), strict=True):
                 with system.open_input_stream(path) as file:
                     doc_ids, sizes, ids = unpack(file.read())
                 bounds = np.concatenate([[0], np.cumsum(sizes)])
                 for at in range(0, len(sizes), 1000):
                     cut = bounds[at:at + 1001]
                     keys = doc_ids[at:at + 1000]
-                    yield pa.RecordBatch.from_arrays(
+                    batch = pa.RecordBatch.from_arrays(
                         [pa.array(keys, pa.int64(), mask=keys == NULL_ID), pa.array(start + cut[:-1]),
                          id_lists(ids[cut[0]:cut[-1]].astype(np.int32), cut - cut[0])],
                         names=["doc_id", "start", "token_ids"])
+                    yield batch if compute is None else pa.RecordBatch.from_arrays(
+                        [*batch.columns[:2], *compute(batch)], names=schema.names)
 
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return (files.select("path", "start").repartition(parts, "path")
-            .mapInArrow(load, "doc_id long, start long, token_ids array<int>"))
+    return files.select("path", "start").repartition(parts, "path").mapInArrow(load, schema)
