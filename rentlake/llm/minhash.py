@@ -174,7 +174,7 @@ def _shared_differences(compared: DataFrame, percent: int) -> DataFrame:
     listed = compared.join(crowded, "dst").select(
         F.col("src").alias("set_id"), "dst", "meets", "n", "d", "is_close", F.size("added").alias("gained"),
         F.posexplode(F.slice(F.concat("added", "removed"), F.lit(1), (d - common + 1).cast("int"))).alias("place", "shingle"))
-    return listed.select(F.xxhash64("dst", "shingle").alias("bucket"), "set_id", "meets", "n", "d", "place", "is_close",
+    return listed.select(F.xxhash64("dst", "shingle").alias("bucket"), "dst", "set_id", "meets", "n", "d", "place", "is_close",
                          ((F.col("place") < F.col("gained")) | (d > 2 * F.col("gained"))).alias("is_enough"))
 
 
@@ -206,13 +206,21 @@ def _links(members: DataFrame, sets: DataFrame, percent: int, folder: str) -> Da
     links = links.unionByName(_written(_confirmed(stars, sets, percent), folder, "star-links"))
 
     groups = _written(connected_components(members.sparkSession, links), folder, "groups")
-    larger = _written(differing.join(meeting.where("size > 2").select("bucket"), "bucket")
-                      .join(groups.withColumnRenamed("vertex", "set_id"), "set_id", "left")
-                      .withColumn("component", F.coalesce("component", "set_id")), folder, "larger")
-    rest = larger.alias("x").join(larger.alias("y"), "bucket").where(
-        (F.col("x.set_id") > F.col("y.set_id")) & (F.col("x.component") != F.col("y.component")) & may_be_similar("x", "y")
+    grouped = _written(differing.join(meeting.where("size > 2").select("bucket"), "bucket")
+                       .join(groups.withColumnRenamed("vertex", "set_id"), "set_id", "left")
+                       .withColumn("component", F.coalesce("component", "set_id")), folder, "grouped")
+    apart = grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                          F.min("is_close").alias("all_close")).where("low < high AND NOT all_close")
+    # Members of one centre differ from each other by what only one of them differs in from the centre.
+    differences = compared.select(F.col("src").alias("set_id"), "dst", F.concat("added", "removed").alias("differences"))
+    rest = _written(grouped.join(apart.select("bucket"), "bucket").join(differences, ["set_id", "dst"]), folder, "apart")
+    total = F.col("x.d") + F.col("y.d") - 2 * F.size(F.array_intersect("x.differences", "y.differences"))
+    last = rest.alias("x").join(rest.alias("y"), "bucket").where(
+        (F.col("x.dst") == F.col("y.dst")) & (F.col("x.set_id") > F.col("y.set_id"))
+        & (F.col("x.component") != F.col("y.component")) & may_be_similar("x", "y")
+        & ((100 + percent) * total <= (100 - percent) * (F.col("x.n") + F.col("y.n")))
     ).select(F.col("x.set_id").alias("src"), F.col("y.set_id").alias("dst")).distinct()
-    return links.unionByName(_written(_confirmed(rest, sets, percent), folder, "last-links"))
+    return links.unionByName(_written(last, folder, "last-links"))
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", shingle: int = 5,
@@ -251,7 +259,8 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", sh
     wanted = _written(rows.select(F.col("row").alias("set_id"), F.col("key").alias("wanted_key"),
                                   *(F.col(d).alias(f"wanted_{d}") for d in digest)).join(met.select("set_id"), "set_id"),
                       folder, "wanted")
-    again = texts.join(wanted, F.col("key").eqNullSafe(F.col("wanted_key")))
+    # Both grow with the documents, so the join is planned for large ones at every size.
+    again = texts.join(wanted.hint("merge"), F.col("key").eqNullSafe(F.col("wanted_key")))
     sets = _written(_full_sets(again, "text", shingle, ["set_id", *(f"wanted_{d}" for d in digest)]).where(
         " AND ".join(f"{d} = wanted_{d}" for d in digest)).select("set_id", "shingles"), folder, "sets")
     if sets.count() > wanted.count():  # rows that repeat both key and text
