@@ -6,7 +6,10 @@
     python -m rentlake.cli report monthly_revenue_by_branch --export /data/export --out hdfs:///reports/m
 
 A JDBC properties file holds ``key=value`` lines (user, password, driver,
-SSL options); values named ``password`` are masked in reports.
+SSL options); secret values, also those in the URL, are masked in reports.
+``--table`` limits a refresh to the tables named.  ``--split
+loc_pedido_locacao:nr_pedido:1:2000000000:64`` reads a large table over 64
+connections, each with its own range of the column.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ import importlib
 from rentlake.session import build_session
 
 REPORT_MODULES = ["cleansing", "extracts", "dimensions", "facts", "orders", "revenue", "branches",
-                  "flows", "fleet", "customers", "approx", "quality", "learning", "primitives"]
+                  "flows", "fleet", "homes", "customers", "quotes", "retention", "approx", "quality", "learning", "primitives"]
 
 
 def _properties(path: str) -> dict[str, str]:
@@ -31,6 +34,15 @@ def _properties(path: str) -> dict[str, str]:
     return props
 
 
+def _split(text: str) -> tuple[str, dict[str, object]]:
+    """Split options of one table, from ``table:column:lower:upper:partitions``."""
+    try:
+        table, column, lower, upper, partitions = text.split(":")
+        return table, {"column": column, "lower": int(lower), "upper": int(upper), "partitions": int(partitions)}
+    except ValueError:
+        raise argparse.ArgumentTypeError("expected table:column:lower:upper:partitions") from None
+
+
 def find_report(name: str):
     """The ``run_<name>`` function of the plans modules."""
     for module_name in REPORT_MODULES:
@@ -50,6 +62,8 @@ def main(argv: list[str] | None = None) -> None:
     refresh_cmd.add_argument("--export", help="folder of <table>.parquet files to ingest")
     refresh_cmd.add_argument("--jdbc-url")
     refresh_cmd.add_argument("--jdbc-properties")
+    refresh_cmd.add_argument("--table", action="append", dest="tables", help="a source table; all by default")
+    refresh_cmd.add_argument("--split", action="append", type=_split, default=[], help="table:column:lower:upper:partitions")
     report_cmd = sub.add_parser("report", help="write one report computed from a raw export")
     report_cmd.add_argument("name")
     report_cmd.add_argument("--export", required=True)
@@ -60,14 +74,12 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "refresh":
         from rentlake.jobs import layers, refresh
         if args.export:
-            reader, secrets = layers.parquet_export_reader(spark, args.export), ()
+            reader = layers.parquet_export_reader(spark, args.export)
         elif args.jdbc_url and args.jdbc_properties:
-            props = _properties(args.jdbc_properties)
-            reader = layers.jdbc_reader(spark, args.jdbc_url, props)
-            secrets = tuple(v for k, v in props.items() if "password" in k.lower())
+            reader = layers.jdbc_reader(spark, args.jdbc_url, _properties(args.jdbc_properties), dict(args.split))
         else:
             raise SystemExit("give --export or --jdbc-url with --jdbc-properties")
-        report = refresh.lake_refresh(spark, reader, args.lake, args.run_id, secrets=secrets)
+        report = refresh.lake_refresh(spark, reader, args.lake, args.run_id, args.tables)
         report.show(report.count(), truncate=False)
         if report.where("status = 'failed'").limit(1).count():
             raise SystemExit(1)

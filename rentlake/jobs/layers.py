@@ -15,7 +15,9 @@ observed during the write, so no table is computed twice.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +28,7 @@ from rentlake.jobs.report import FAILED, OK, Outcome, describe_error, report_fra
 from rentlake.operators.cleanse import attach_models, clean_orders, clean_table
 from rentlake.plans import dimensions, extracts, facts
 from rentlake.session import use_utc
-from rentlake.sources.lake import (INGESTION, LAYERS, ORGANIZATION, QUERY, list_dirs,
+from rentlake.sources.lake import (INGESTION, LAYERS, ORGANIZATION, QUERY, jdbc_scan, list_dirs,
                                    overwrite_table, read_lake_table, table_path)
 from rentlake.sources.schemas import SOURCE_TABLES
 
@@ -39,18 +41,44 @@ def parquet_export_reader(spark: SparkSession, folder: str) -> TableReader:
     return lambda table: spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
-def jdbc_reader(spark: SparkSession, url: str, properties: Mapping[str, str],
-                partitioning: Mapping[str, Mapping[str, object]] | None = None) -> TableReader:
-    """Source tables over JDBC; ``partitioning`` names split options per large table."""
-    from rentlake.sources.lake import jdbc_scan
+#: Names of connection options and URL parameters whose values never appear in reports.
+_SECRET_NAMES = re.compile("user|passw|pwd|secret|token|credential|key", re.IGNORECASE)
+
+
+def connection_secrets(url: str, properties: Mapping[str, str]) -> tuple[str, ...]:
+    """Secret values of a JDBC connection: those of its properties, and those written into its URL."""
+    named = [*properties.items(), *re.findall(r"([^?&;,()/:]+)=([^&;,()]*)", url)]
+    login = re.search(r"//([^/@:]*)(?::([^/@]*))?@", url)
+    found = [value for name, value in named if _SECRET_NAMES.search(name)] + list(login.groups() if login else ())
+    found += [unquote(value) for value in found if value]
+    # Flags such as "true" are no secrets, and masking them would garble messages.
+    return tuple(dict.fromkeys(v for v in found if v and v.lower() not in ("true", "false")))
+
+
+class JdbcReader:
+    """Source tables over JDBC; ``partitioning`` names split options per large table.
+
+    ``secrets`` holds the secret values of the connection; jobs mask them in whatever they report.
+    """
 
-    def read(table: str) -> DataFrame:
-        opts = dict((partitioning or {}).get(table, {}))
-        return jdbc_scan(spark, url, table, properties,
+    def __init__(self, spark: SparkSession, url: str, properties: Mapping[str, str],
+                 partitioning: Mapping[str, Mapping[str, object]] | None = None):
+        self._spark, self._url, self._properties = spark, url, properties
+        self._partitioning = partitioning or {}
+        self.secrets = connection_secrets(url, properties)
+
+    def __call__(self, table: str) -> DataFrame:
+        opts = self._partitioning.get(table, {})
+        return jdbc_scan(self._spark, self._url, table, self._properties,
                          partition_column=opts.get("column"),
                          lower_bound=opts.get("lower"), upper_bound=opts.get("upper"),
                          num_partitions=opts.get("partitions"))
-    return read
+
+
+def jdbc_reader(spark: SparkSession, url: str, properties: Mapping[str, str],
+                partitioning: Mapping[str, Mapping[str, object]] | None = None) -> TableReader:
+    """A :class:`JdbcReader`."""
+    return JdbcReader(spark, url, properties, partitioning)
 
 
 def _run(outcomes: list[Outcome], name: str, build: Callable[[], DataFrame], path: str,
@@ -69,7 +97,11 @@ def _run(outcomes: list[Outcome], name: str, build: Callable[[], DataFrame], pat
 def ingest_layer(spark: SparkSession, read_source: TableReader, lake_root: str,
                  tables: list[str] | None = None, strict: bool = False,
                  secrets: tuple[str, ...] = ()) -> DataFrame:
-    """Copy each listed source table whole and unchanged to ``ingestion/<table>``."""
+    """Copy each listed source table whole and unchanged to ``ingestion/<table>``.
+
+    Errors are reported without ``secrets`` and without those that the reader itself carries.
+    """
+    secrets = (*secrets, *getattr(read_source, "secrets", ()))
     outcomes: list[Outcome] = []
     for table in tables or SOURCE_TABLES:
         _run(outcomes, table, lambda t=table: read_source(t),

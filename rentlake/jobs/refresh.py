@@ -39,6 +39,7 @@ def lake_refresh(spark: SparkSession, read_source: layers.TableReader, lake_root
                  run_id: str, tables: list[str] | None = None,
                  secrets: tuple[str, ...] = ()) -> DataFrame:
     """Run the six stages in order; return one report row per output."""
+    secrets = (*secrets, *getattr(read_source, "secrets", ()))
     listed = tables or SOURCE_TABLES
     rows: list[tuple] = []
     done: dict[tuple[str, str], bool] = {}

@@ -111,7 +111,8 @@ def dim_branch_geo(branches: DataFrame, locations: DataFrame) -> DataFrame:
 
 
 def run_dim_time(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dim_time(inputs.cleansed_orders(spark, source_dir))
+    # Cleansing leaves start times as they are, so only that column is read.
+    return dim_time(inputs.raw(spark, source_dir, "loc_pedido_locacao").select("dt_locacao"))
 
 
 def run_dim_customer_typed(spark: SparkSession, source_dir: str) -> DataFrame:
