@@ -19,6 +19,16 @@ from rentlake.session import new_work_dir
 LEAST_QUALITY = 0.3
 
 
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """The texts, with all other columns under private names, so that no result replaces one of them."""
+    return docs.select(*(F.col(f"`{c}`").alias(c if c == "text" else f"__own_{c}") for c in docs.columns))
+
+
+def _restored(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The documents that are left, as they came."""
+    return found.select(*(F.col(c if c == "text" else f"`__own_{c}`").alias(c) for c in docs.columns))
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that a classifier learnt from ``labels`` finds to be junk."""
     weights = quality.fit(docs, spark.read.parquet(f"{folder}/labels.parquet"))
@@ -27,8 +37,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def keep_clear_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a language, or with one that is hard to tell."""
-    found = language.identify(docs, language.fit(docs))
-    return found.where(~F.col("lang_ambiguous")).select(*docs.columns)
+    found = language.identify(_set_aside(docs), language.fit(docs))
+    return _restored(found.where(~F.col("lang_ambiguous")), docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,8 +48,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that share too many words with passages of ``benchmark``."""
-    found = contamination.find_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return found.where(~contamination.is_contaminated()).select(*docs.columns)
+    found = contamination.find_passages(_set_aside(docs), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return _restored(found.where(~contamination.is_contaminated()), docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
