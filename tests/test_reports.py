@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from rentlake.plans import customers, flows, inputs, learning, quality
+from rentlake.plans import customers, demand, flows, inputs, learning, quality
 from rentlake.sources.schemas import DECLARED_COLUMNS
 from test_operators import _components
 
@@ -107,7 +107,7 @@ def test_segments_cover_known_customers(spark, sf0001):
 
 
 def test_forecast_covers_four_weeks_per_branch(spark, sf0001):
-    fc = learning.run_rental_demand_forecast(spark, sf0001)
+    fc = demand.run_rental_demand_forecast(spark, sf0001)
     per_branch = fc.groupBy("cd_agencia").count().select("count").distinct().collect()
     assert [r["count"] for r in per_branch] == [28]
     assert fc.where(F.col("forecast_rentals") < 0).count() == 0
