@@ -20,8 +20,10 @@ from rentlake.llm import (bpe, contamination, language, minhash, neighbours, qua
                           token_counts, token_files, toxicity)
 from rentlake.llm.samples import agreed_labels
 
-#: E-mail addresses and IPv4 addresses.
-PERSONAL_ADDRESSES = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+|\b\d{1,3}(?:\.\d{1,3}){3}\b"
+#: E-mail addresses and IPv4 addresses; e-mail addresses that touch count as one.  A search starts only where a run of
+#: their characters does and never goes back, so that its time grows with the length of the text.
+PERSONAL_ADDRESSES = (r"(?<![A-Za-z0-9._%+-])(?:[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)++"
+                      r"|\b\d{1,3}(?:\.\d{1,3}){3}\b")
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:

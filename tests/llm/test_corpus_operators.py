@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -12,7 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rentlake.llm import (bpe, contamination, language, neighbours, quality, scoring, simhash, token_counts,
+from rentlake.llm import (bpe, contamination, language, neighbours, quality, queries, scoring, simhash, token_counts,
                           token_files, toxicity)
 
 # Invented texts with the cases that go wrong first: nulls, spaces, special tokens, wide spaces, long and repeated rows.
@@ -133,6 +134,16 @@ def test_edited_counts_equal_a_full_count(docs):
         assert row.token_tree.tokens[1] == len(exact.encode(row.text or "", add_special_tokens=False).ids)
 
 
+def test_addresses_are_found_in_long_runs_at_once():
+    # Addresses made up for the test.
+    text = "Ask ana.b+c@mail.example.org, x@y.z_w@v.u or 10.0.0.255; not a@b or 1.2.3"
+    assert re.findall(queries.PERSONAL_ADDRESSES, text) == ["ana.b+c@mail.example.org", "x@y.z_w@v.u", "10.0.0.255"]
+    start = time.process_time()
+    for run in ("a", "a@", "1.", "1.1.1.1", "a@b", "a.-"):
+        list(re.finditer(queries.PERSONAL_ADDRESSES, run * (1_000_000 // len(run))))
+    assert time.process_time() - start < 20
+
+
 def test_small_vector_sets_are_searched_whole(spark):
     draw = np.random.default_rng(3)
     data = draw.integers(-3, 4, (120, 4)).astype(float)
