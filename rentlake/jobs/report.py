@@ -29,11 +29,11 @@ class Outcome:
 
 
 def describe_error(exc: BaseException, secrets: tuple[str, ...] = ()) -> str:
-    """A one-line error message with any secret values masked."""
+    """The whole error message, with any secret values masked."""
     text = f"{type(exc).__name__}: {exc}"
     for secret in sorted(filter(None, secrets), key=len, reverse=True):
         text = text.replace(secret, "***")
-    return text.splitlines()[0][:500]
+    return text
 
 
 def report_frame(spark: SparkSession, outcomes: list[Outcome]) -> DataFrame:
