@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rentlake.session import ship_package
 
@@ -81,6 +82,20 @@ class ThresholdIndex:
         return query[enough], rows[at[enough]], scores[enough]
 
 
+def _contenders(scores: np.ndarray, low: float, high: float, need: int, slack: float) -> np.ndarray:
+    """Places of all scores that may be among the first ``need`` from ``low`` to ``high``, if each is off by ``slack``."""
+    inside = scores[(scores >= low + 2 * slack) & (scores <= high - 2 * slack)]
+    if len(inside) >= need:
+        low = max(low, np.partition(inside, -need)[-need])
+    return np.flatnonzero((scores >= low - 2 * slack) & (scores <= high + 2 * slack))
+
+
+def _integer_scores(rows: np.ndarray, query: np.ndarray, largest: float) -> np.ndarray:
+    """Exact inner products, as Python integers; ``largest`` bounds their size."""
+    kind = np.int64 if largest < 2.0 ** 62 else object
+    return (rows.astype(kind) @ query.astype(kind)).astype(object)
+
+
 def fill_windows(rows: np.ndarray, ids: np.ndarray, queries: np.ndarray, own_ids: np.ndarray, lows: list[np.ndarray],
                  highs: list[np.ndarray], need: int, barred: np.ndarray | None = None,
                  own_bars: np.ndarray | None = None) -> list[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -88,18 +103,23 @@ def fill_windows(rows: np.ndarray, ids: np.ndarray, queries: np.ndarray, own_ids
 
     Bounds are in hundredths of a score.  Rows with the query's own id are left out, and so are those
     whose ``barred`` value is the query's.  Returns query, window, ids and scores; ties go to smaller ids.
+
+    The search is in floats.  Where they may round the scores of integers, it looks a little further, and
+    what may be among the first is scored again in integers.
     """
-    index, result = ThresholdIndex(rows), []
-    queries = queries[:, index.order]
+    index, result = ThresholdIndex(rows.astype(np.float64)), []
+    given, queries = queries, queries.astype(np.float64)[:, index.order]
     norms = np.sqrt((queries ** 2).sum(axis=1))
     top = index.rest[:, 0].max(initial=0.0)
+    rounded = (rows.dtype.kind == "i") & (100 * norms * top >= 2.0 ** 52)
+    slack = np.where(rounded, norms * top * (rows.shape[1] + 8) * 2.0 ** -52, 0.0)
     for first in range(0, len(queries), _SLICE):
         waiting = {q: list(range(len(lows[q]))) for q in range(first, min(first + _SLICE, len(queries)))}
         for level in _LEVELS:
             left = np.array([q for q, windows in waiting.items() if windows], np.int64)
             if not len(left):
                 break
-            floor = np.array([lows[q][waiting[q]].min() for q in left]) / 100
+            floor = np.array([lows[q][waiting[q]].min() for q in left], np.float64) / 100 - 2 * slack[left]
             least = np.maximum(level * norms[left] * top if level > -np.inf else level, floor)
             query, row, score = index.search(queries[left], least)
             cuts = np.searchsorted(query, np.arange(len(left) + 1))
@@ -111,19 +131,27 @@ def fill_windows(rows: np.ndarray, ids: np.ndarray, queries: np.ndarray, own_ids
                 near, scores = near[fits], scores[fits]
                 open_windows = []
                 for w in waiting[q]:
-                    inside = np.flatnonzero((100 * scores >= lows[q][w]) & (100 * scores <= highs[q][w]))
-                    if len(inside) < need and 100 * least[i] > lows[q][w]:
+                    low, high = lows[q][w], highs[q][w]
+                    if rounded[q]:
+                        at = _contenders(scores, float(low) / 100, float(high) / 100, need, slack[q])
+                        found, exact = near[at], _integer_scores(rows[near[at]], given[q], norms[q] * top)
+                    else:
+                        found, exact = near, scores
+                    inside = np.flatnonzero((100 * exact >= low) & (100 * exact <= high))
+                    best = inside[np.lexsort((ids[found[inside]], -exact[inside]))[:need]]
+                    # All rows down to this score are known.
+                    known = least[i] + slack[q]
+                    if level > -np.inf and 100 * known > low and (len(best) < need or exact[best[-1]] < known):
                         open_windows.append(w)
                         continue
-                    best = inside[np.lexsort((ids[near[inside]], -scores[inside]))[:need]]
-                    result.append((int(q), w, ids[near[best]], scores[best]))
+                    result.append((int(q), w, ids[found[best]], exact[best]))
                 waiting[q] = open_windows
     return result
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     values = column.combine_chunks()
-    return np.asarray(values.flatten(), np.float64).reshape(len(values), -1)
+    return np.asarray(values.flatten()).reshape(len(values), -1)
 
 
 def _without_repeats(rows: pa.Table) -> pa.Table:
@@ -152,8 +180,8 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
     and the negatives of a positive its best ``negatives`` rows with another label whose score
     is within ``window`` percent of the positive's.  Returns ``anchor_id``,
     ``positive_id``, ``rank`` from 1, ``negative_id``, ``positive_score`` and
-    ``negative_score``; ties go to smaller ids.  All rows are searched, and scores of
-    whole numbers are exact below 2**53.
+    ``negative_score``; ties go to smaller ids.  All rows are searched.  Vectors of
+    integers have exact scores, as ``decimal(38,0)``; those of other numbers are doubles.
 
     Rows with a null id or label, or a vector that is null or holds null or
     non-finite values, take no part.  Only vectors of equal length meet.  A row never
@@ -162,15 +190,23 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
     """
     ship_package(vectors.sparkSession)
     value = F.col("v")
+    exact = isinstance(vectors.select(vector).schema[0].dataType.elementType, T.IntegralType)
+    number, score, score_type = (("bigint", "decimal(38,0)", pa.decimal128(38, 0)) if exact
+                                 else ("double", "double", pa.float64()))
+
+    def scores_of(parts: list) -> pa.Array:
+        return pa.array([int(s) if exact else s for part in parts for s in part], score_type)
+
     rows = (vectors.select(F.col(key).cast("long").alias("id"), F.col(label).cast("string").alias("label"),
-                           F.col(vector).cast("array<double>").alias("v"), is_anchor.alias("is_anchor"))
+                           F.col(vector).cast(f"array<{number}>").alias("v"), is_anchor.alias("is_anchor"))
             .where(F.col("id").isNotNull() & F.col("label").isNotNull() & value.isNotNull()
                    & F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))))
     total, chosen = rows.agg(F.count(F.lit(1)), F.count_if("is_anchor")).first()
     row_blocks, anchor_blocks = -(-total // BLOCK_ROWS) or 1, -(-chosen // BLOCK_ANCHORS) or 1
 
     def spread(side: DataFrame, mine: str, blocks: int, other: str, other_blocks: int) -> DataFrame:
-        return (side.withColumn("width", F.size("v")).withColumn(mine, F.pmod(F.xxhash64("id"), F.lit(blocks)))
+        # Both sides need block numbers of one type: equal numbers of two types go to different partitions.
+        return (side.withColumn("width", F.size("v")).withColumn(mine, F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
                 .groupBy("width", "row_block", "anchor_block"))
 
@@ -198,10 +234,11 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
         at = pa.array(np.repeat([f[0] for f in found], [len(f[1]) for f in found]).astype(np.int64))
         return pa.table([right.column("anchor").take(at), right.column("id").take(at), right.column("label").take(at),
                          right.column("v").take(at), np.concatenate([np.zeros(0, np.int64), *(f[1] for f in found)]),
-                         np.concatenate([np.zeros(0), *(f[2] for f in found)])],
+                         scores_of([f[2] for f in found])],
                         names=["anchor", "id", "label", "v", "positive_id", "positive_score"])
 
-    near = meet(anchors, same_label, "anchor long, id long, label string, v array<double>, positive_id long, positive_score double")
+    near = meet(anchors, same_label, f"anchor long, id long, label string, v array<{number}>, positive_id long, "
+                                     f"positive_score {score}")
     best = Window.partitionBy("anchor").orderBy(F.desc("positive_score"), "positive_id")
     goals = (near.withColumn("place", F.row_number().over(best)).where(F.col("place") <= positives)
              .groupBy("anchor", "id", "label").agg(F.first("v").alias("v"), F.sort_array(F.collect_list(
@@ -213,7 +250,8 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
             left = _without_repeats(left)
             labels, own = _codes(left.column("label"), right.column("label"))
             wanted = right.column("goals").to_pylist()
-            scores = [np.array([g["positive_score"] for g in goals]) for goals in wanted]
+            scores = [np.array([int(g["positive_score"]) if exact else g["positive_score"] for g in goals],
+                               object if exact else np.float64) for goals in wanted]
             found = fill_windows(_matrix(left.column("v")), left.column("id").to_numpy(), _matrix(right.column("v")),
                                  right.column("id").to_numpy(), [window[0] * s for s in scores],
                                  [window[1] * s for s in scores], negatives, labels, own)
@@ -224,14 +262,15 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
             return np.repeat(np.array([wanted[q][w][name] for q, w, *_ in found], kind), sizes)
 
         return pa.table([right.column("anchor").take(at), right.column("id").take(at), repeated("place", np.int64),
-                         repeated("positive_id", np.int64), repeated("positive_score", np.float64),
+                         repeated("positive_id", np.int64),
+                         scores_of([[wanted[q][w]["positive_score"]] * len(near) for q, w, near, _ in found]),
                          np.concatenate([np.zeros(0, np.int64), *(near for _, _, near, _ in found)]),
-                         np.concatenate([np.zeros(0), *(score for *_, score in found)])],
+                         scores_of([near_scores for *_, near_scores in found])],
                         names=["anchor", "anchor_id", "place", "positive_id", "positive_score", "negative_id",
                                "negative_score"])
 
-    hard = meet(goals, other_label, "anchor long, anchor_id long, place long, positive_id long, positive_score double, "
-                                    "negative_id long, negative_score double")
+    hard = meet(goals, other_label, "anchor long, anchor_id long, place long, positive_id long, "
+                                    f"positive_score {score}, negative_id long, negative_score {score}")
     order = Window.partitionBy("anchor", "place").orderBy(F.desc("negative_score"), "negative_id")
     return (hard.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= negatives)
             .select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score"))

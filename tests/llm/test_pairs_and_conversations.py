@@ -68,6 +68,38 @@ def test_hard_negatives_equal_a_full_search(spark):
     assert negatives.hard_negatives(table.limit(0), F.col("vec_id") == 0).isEmpty()
 
 
+def test_hard_negatives_do_not_depend_on_partitions(spark, monkeypatch):
+    draw = np.random.default_rng(4)
+    rows = [(i, int(draw.integers(3)), (draw.integers(-60, 60, 20) + 25).astype(float).tolist()) for i in range(300)]
+    table = spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>")
+    setting, found = "spark.sql.adaptive.coalescePartitions.enabled", []
+    for together, size in (("true", 1000), ("false", 1000), ("false", 70)):
+        monkeypatch.setattr(negatives, "BLOCK_ROWS", size)
+        spark.conf.set(setting, together)
+        try:
+            found.append(sorted(map(tuple, negatives.hard_negatives(table, F.col("vec_id") % 20 == 0).collect())))
+        finally:
+            spark.conf.unset(setting)
+    assert found[0] and found[0] == found[1] == found[2]
+
+
+def test_scores_of_large_integers_are_exact(spark):
+    draw = np.random.default_rng(3)
+    for largest in (10 ** 8, 10 ** 12):
+        rows = [(i, i % 2, [int(x) for x in draw.integers(largest // 3, largest, 9)]) for i in range(60)]
+        # Scores that differ in their last digits only.
+        rows += [(60 + i, i % 2, [rows[1][2][0] + i % 5, *rows[1][2][1:]]) for i in range(20)]
+        table = spark.createDataFrame(rows, "vec_id long, label int, embedding array<long>")
+        expected = []
+        for anchor, label, vector in rows[::20]:
+            order = sorted((-sum(a * b for a, b in zip(vector, v, strict=True)), i, lab) for i, lab, v in rows if i != anchor)
+            for score, positive, _ in [r for r in order if r[2] == label][:5]:
+                near = [r for r in order if r[2] != label and -50 * score <= -100 * r[0] <= -95 * score][:3]
+                expected += [(anchor, positive, k + 1, i, -score, -s) for k, (s, i, _) in enumerate(near)]
+        found = negatives.hard_negatives(table, F.col("vec_id") % 20 == 0)
+        assert sorted(map(tuple, found.collect())) == sorted(expected) and expected
+
+
 def _cheapest(turns):
     """Cost and audit of the cheapest repair, by trying all edits."""
     best = (10 ** 6, "")
