@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from rentlake.plans.quality import schema_differences
 from rentlake.session import use_utc
+from rentlake.sources.lake import exported_files
 from rentlake.sources.schemas import DECLARED_COLUMNS, declared_schema
 
 REJECT_SCHEMA = T.StructType([T.StructField("path", T.StringType()),
@@ -96,10 +97,10 @@ def land_order_stream(spark: SparkSession, landing_dir: str, lake_root: str, glo
 
 
 def run_streaming_order_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Land the export's order file through the stream into a fresh lake."""
+    """Land the export's order files through the stream into a fresh lake."""
     from rentlake.session import new_work_dir
-    return land_order_stream(spark, source_dir, new_work_dir(spark, "lake"),
-                             glob="loc_pedido_locacao.parquet")
+    landing_dir, glob = exported_files(spark, source_dir, "loc_pedido_locacao")
+    return land_order_stream(spark, landing_dir, new_work_dir(spark, "lake"), glob=glob)
 
 
 #: DuckDB statement of the landed rows: every raw order row, repeats kept.

@@ -7,6 +7,7 @@ import glob
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import diff_rows
@@ -166,3 +167,20 @@ def test_watermark_drops_rows_arriving_too_late(spark, tmp_path):
     # The last hour is there although no later row closes it.
     assert got == {(base.replace(tzinfo=None), 2), *(((base + dt.timedelta(days=d)).replace(tzinfo=None), 1)
                                                      for d in (5, 6, 10))}
+
+
+@pytest.fixture(scope="module")
+def export_in_parts(spark, sf0001, tmp_path_factory):
+    """An export whose order table is a folder of files."""
+    folder = str(tmp_path_factory.mktemp("export"))
+    spark.read.parquet(f"{sf0001}/loc_pedido_locacao.parquet").repartition(3).write.parquet(f"{folder}/loc_pedido_locacao.parquet")
+    return folder
+
+
+def _same_from_parts(run, spark, whole, parts):
+    expected = _bag(run(spark, whole))
+    assert expected and diff_rows(_bag(run(spark, parts)), expected) == []
+
+
+def test_landing_takes_an_export_in_parts(spark, sf0001, export_in_parts):
+    _same_from_parts(ingest.run_streaming_order_ingest, spark, sf0001, export_in_parts)
