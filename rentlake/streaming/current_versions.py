@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from rentlake.operators.versions import latest_versions, version_struct
 from rentlake.session import use_utc
-from rentlake.sources.lake import latest_commit, write_commit
+from rentlake.sources.lake import exported_files, latest_commit, write_commit
 from rentlake.sources.schemas import declared_schema
 
 #: Columns of a change row after ``nr_pedido`` and ``sign``.
@@ -68,17 +68,20 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str)
 
 
 def order_stream(spark: SparkSession, landing_dir: str, glob: str = "*.parquet",
-                 files_per_batch: int = 1) -> DataFrame:
-    """The order export read as a stream of rows with the declared schema."""
+                 files_per_batch: int | None = 1) -> DataFrame:
+    """The order export read as a stream of rows with the declared schema.
+
+    Without ``files_per_batch``, all files that are there come in one micro-batch.
+    """
     use_utc(spark)
-    return (spark.readStream.schema(declared_schema("loc_pedido_locacao"))
-            .option("pathGlobFilter", glob)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(landing_dir))
+    reader = spark.readStream.schema(declared_schema("loc_pedido_locacao")).option("pathGlobFilter", glob)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing_dir)
 
 
 def run_change_log(spark: SparkSession, landing_dir: str, root: str, glob: str = "*.parquet",
-                   files_per_batch: int = 1) -> None:
+                   files_per_batch: int | None = 1) -> None:
     """Process the files present into the state and change log under ``root``, then stop."""
     query = (order_stream(spark, landing_dir, glob, files_per_batch).writeStream
              .option("checkpointLocation", f"{root}/_checkpoint")
@@ -118,7 +121,9 @@ def open_rentals_from_changes(changes: DataFrame) -> DataFrame:
 def _fresh_log(spark: SparkSession, source_dir: str) -> str:
     from rentlake.session import new_work_dir
     root = new_work_dir(spark, "stream")
-    run_change_log(spark, source_dir, root, glob="loc_pedido_locacao.parquet")
+    # The parts of one export arrive together, and every micro-batch writes the whole state.
+    landing_dir, glob = exported_files(spark, source_dir, "loc_pedido_locacao")
+    run_change_log(spark, landing_dir, root, glob, files_per_batch=None)
     return root
 
 

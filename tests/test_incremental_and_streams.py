@@ -184,3 +184,7 @@ def _same_from_parts(run, spark, whole, parts):
 
 def test_landing_takes_an_export_in_parts(spark, sf0001, export_in_parts):
     _same_from_parts(ingest.run_streaming_order_ingest, spark, sf0001, export_in_parts)
+
+
+def test_daily_revenue_takes_an_export_in_parts(spark, sf0001, export_in_parts):
+    _same_from_parts(current_versions.run_streaming_branch_daily_revenue, spark, sf0001, export_in_parts)
