@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentlake.sources.lake import exported_files
 from rentlake.streaming.current_versions import order_stream
 
 
@@ -28,7 +29,7 @@ def hourly_starts(orders: DataFrame, lateness: str = "2 days") -> DataFrame:
 
 def run_hourly_starts(spark: SparkSession, landing_dir: str, target: str, checkpoint: str,
                       glob: str = "*.parquet", lateness: str = "2 days",
-                      files_per_batch: int = 1) -> DataFrame:
+                      files_per_batch: int | None = 1) -> DataFrame:
     """Run the windowed count over the files present; return the last count of each window."""
     counts = hourly_starts(order_stream(spark, landing_dir, glob, files_per_batch), lateness)
 
@@ -47,5 +48,7 @@ def run_streaming_hourly_starts_watermarked(spark: SparkSession, source_dir: str
     """Stream the order export; rental starts per branch and hour, late rows dropped."""
     from rentlake.session import new_work_dir
     root = new_work_dir(spark, "stream")
-    return run_hourly_starts(spark, source_dir, f"{root}/hourly_starts", f"{root}/_checkpoint",
-                             glob="loc_pedido_locacao.parquet")
+    landing_dir, glob = exported_files(spark, source_dir, "loc_pedido_locacao")
+    # The parts of one export arrive together, so none of them makes another late.
+    return run_hourly_starts(spark, landing_dir, f"{root}/hourly_starts", f"{root}/_checkpoint", glob,
+                             files_per_batch=None)

@@ -188,3 +188,9 @@ def test_landing_takes_an_export_in_parts(spark, sf0001, export_in_parts):
 
 def test_daily_revenue_takes_an_export_in_parts(spark, sf0001, export_in_parts):
     _same_from_parts(current_versions.run_streaming_branch_daily_revenue, spark, sf0001, export_in_parts)
+
+
+def test_hourly_starts_take_an_export_in_parts(spark, sf0001, export_in_parts):
+    from rentlake.streaming import watermark
+
+    _same_from_parts(watermark.run_streaming_hourly_starts_watermarked, spark, sf0001, export_in_parts)
