@@ -194,3 +194,7 @@ def test_hourly_starts_take_an_export_in_parts(spark, sf0001, export_in_parts):
     from rentlake.streaming import watermark
 
     _same_from_parts(watermark.run_streaming_hourly_starts_watermarked, spark, sf0001, export_in_parts)
+
+
+def test_open_rentals_take_an_export_in_parts(spark, sf0001, export_in_parts):
+    _same_from_parts(current_versions.run_streaming_open_rentals_state, spark, sf0001, export_in_parts)
