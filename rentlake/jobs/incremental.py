@@ -106,14 +106,15 @@ def run_incremental_order_ingest(spark: SparkSession, source_dir: str) -> DataFr
 
 # ---------------------------------------------------------------- current-version merge
 #
-# The current-orders table is kept merge-on-read: a base snapshot plus the
-# change sets of the batches merged since, each holding the batch's latest
-# version per order.  The table is, per order, the version that wins the
-# latest-version rule over base and change sets.  That rule is a maximum, so
+# The current-orders table is kept merge-on-read: change sets of the batches,
+# each holding the batch's latest version per order.  The table is, per order,
+# the version that wins the latest-version rule over all of them.  That rule is a maximum, so
 # a batch merges without reading the table, merging a batch twice changes
 # nothing, and the order or cut of batches does not matter.  Every
-# ``compact_every`` batches the table is rewritten as a new base.  Each
-# write goes to a new folder and becomes visible with its commit file.
+# ``compact_every`` change sets become one of the next level, and so do those,
+# so that a row is rewritten once for each level and not with every later
+# compaction.  Each write goes to a new folder and becomes visible with its commit file.
+# Tables from before there were levels also have a base snapshot.
 
 
 def _commits(target: str) -> str:
@@ -138,8 +139,11 @@ def is_merged(spark: SparkSession, target: str) -> bool:
 
 def _current_view(spark: SparkSession, target: str, state: dict) -> DataFrame | None:
     folders = ([state["base"]] if state["base"] else []) + state["changes"]
-    if not folders:
-        return None
+    return _winners(spark, target, folders) if folders else None
+
+
+def _winners(spark: SparkSession, target: str, folders: list[str]) -> DataFrame:
+    """The winning version of each order in some change sets."""
     rows = spark.read.parquet(*[f"{target}/{f}" for f in folders])
     cols = [c for c in rows.columns if c != "nr_pedido"]
     best = rows.groupBy("nr_pedido").agg(F.max(F.struct(*[F.col(c) for c in ["__version"] + [
@@ -147,6 +151,11 @@ def _current_view(spark: SparkSession, target: str, state: dict) -> DataFrame |
     return best.select("nr_pedido", *[F.col(f"__best.`{c}`").alias(c) for c in cols])
 
 
+def _level(folder: str) -> int:
+    """How often the rows of a change set were compacted, by its folder."""
+    return int(folder.split("/")[0].removeprefix("level-")) if folder.startswith("level-") else 0
+
+
 def merge_order_batch(spark: SparkSession, batch: DataFrame, target: str,
                       compact_every: int = 12) -> None:
     """Upsert one batch of raw order rows into the current-orders table at ``target``.
@@ -160,12 +169,13 @@ def merge_order_batch(spark: SparkSession, batch: DataFrame, target: str,
     seq = state["seq"] + 1
     folder = f"changes/{seq:06d}-{uuid.uuid4().hex[:8]}"
     overwrite_table(_stored(latest_versions(batch)), f"{target}/{folder}")
-    state = {"seq": seq, "base": state["base"], "changes": state["changes"] + [folder]}
-    if len(state["changes"]) >= compact_every:
-        base = f"base/{seq:06d}-{uuid.uuid4().hex[:8]}"
-        overwrite_table(_current_view(spark, target, state), f"{target}/{base}")
-        state = {**state, "base": base, "changes": []}
-    write_commit(spark, _commits(target), seq, state)
+    changes, level = state["changes"] + [folder], 0
+    while len(full := [c for c in changes if _level(c) == level]) >= max(compact_every, 2):
+        level += 1
+        folder = f"level-{level}/{seq:06d}-{uuid.uuid4().hex[:8]}"
+        overwrite_table(_winners(spark, target, full), f"{target}/{folder}")
+        changes = [c for c in changes if c not in full] + [folder]
+    write_commit(spark, _commits(target), seq, {"seq": seq, "base": state["base"], "changes": changes})
 
 
 def read_merged(spark: SparkSession, target: str) -> DataFrame:

@@ -198,3 +198,13 @@ def test_hourly_starts_take_an_export_in_parts(spark, sf0001, export_in_parts):
 
 def test_open_rentals_take_an_export_in_parts(spark, sf0001, export_in_parts):
     _same_from_parts(current_versions.run_streaming_open_rentals_state, spark, sf0001, export_in_parts)
+
+
+def test_merge_rewrites_a_row_once_for_each_level(spark, sf0001, tmp_path):
+    raw = inputs.raw(spark, sf0001, "loc_pedido_locacao")
+    target = str(tmp_path / "merged")
+    for i in range(12):
+        incremental.merge_order_batch(spark, raw.where(F.col("nr_pedido") % 12 == i), target, compact_every=4)
+    written = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(target)
+    orders = raw.select("nr_pedido").distinct().count()
+    assert orders and written.count() == 2 * orders and incremental.read_merged(spark, target).count() == orders
