@@ -25,6 +25,9 @@ from rentlake.session import shared_dir
 AS_OF = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
 PERIOD_DAYS = 90
 
+#: Customers' periods with events that one task takes.
+_ROWS_PER_TASK = 50_000
+
 _FEATURES = ["rentals", "rentals_1", "rentals_2", "rentals_4", "rate", "days_since_rental", "rented_lately", "days_known",
              "quotes_1", "quotes_4", "days_since_quote", "has_new_quote", "is_out", "season_sin", "season_cos"]
 
@@ -35,6 +38,8 @@ def behaviour(current: DataFrame, quotes: DataFrame, as_of: dt.datetime = AS_OF,
     Returns ``cd_cliente``, ``period`` (0 starts at ``as_of``, 1 a period earlier, and so on), ``rented_again`` and
     the features.  A customer's rows begin with the first period after their first rental.
     """
+    spark = current.sparkSession
+    shared_dir(spark)
     instant, length = F.lit(int(as_of.timestamp())), F.lit(days * SECONDS_PER_DAY)
 
     def events(rows: DataFrame, kind: str, at: Column) -> DataFrame:
@@ -53,10 +58,14 @@ def behaviour(current: DataFrame, quotes: DataFrame, as_of: dt.datetime = AS_OF,
         F.count(only("rental", F.lit(1))).alias("started"), F.min(only("rental", F.col("at"))).alias("first_rental"),
         F.max(only("rental", F.col("at"))).alias("last_rental"), F.count(only("return", F.lit(1))).alias("returned"),
         F.count(only("quote", F.lit(1))).alias("asked"), F.max(only("quote", F.col("at"))).alias("last_quote")))
+    by_period = by_period.checkpoint()
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-by_period.count() // _ROWS_PER_TASK))
     # An event just at the start of a period belongs to it, so it is rounded into the period before.
     since = by_period.where("started > 0").groupBy("cd_cliente").agg(F.max("period").alias("first"))
     every = since.where("first > 0").select("cd_cliente", F.explode(F.sequence(F.lit(0), F.col("first"))).alias("period"))
     rows = every.join(by_period, ["cd_cliente", "period"], "left").fillna(0, ["started", "returned", "asked"])
+    # Tasks get no larger with more customers; the features of a part are read by one task.
+    rows = rows.repartition(parts, "cd_cliente")
 
     before = Window.partitionBy("cd_cliente").orderBy(F.desc("period"))
 

@@ -48,3 +48,11 @@ def test_periods_begin_with_their_first_instant(spark):
     # The first rental falls into period 3; 90 days before the instant starts period 1.
     assert {p: r.rented_again for p, r in rows.items()} == {0: True, 1: True, 2: False}
     assert [round(2.718281828459045 ** rows[p].rentals - 1) for p in (0, 1, 2)] == [3, 1, 1]
+
+
+def test_more_customers_make_more_parts(spark, monkeypatch):
+    monkeypatch.setattr(retention, "_ROWS_PER_TASK", 10)
+    start = F.timestamp_seconds(F.lit(1_600_000_000) + F.col("id"))
+    orders = spark.range(300).select(F.col("id").alias("cd_cliente"), start.alias("dt_locacao"), start.alias("dt_entrega"))
+    quotes = orders.select("cd_cliente", F.col("dt_locacao").alias("dt_cotacao"))
+    assert retention.behaviour(orders, quotes).rdd.getNumPartitions() == 30
