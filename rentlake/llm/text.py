@@ -11,6 +11,7 @@ from __future__ import annotations
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ BATCH_ROWS = 1000
 ASCII_SPACES = b"\t\n\x0b\x0c\r "
 
 _LETTERS = bytes(range(0x41, 0x5B)) + bytes(range(0x61, 0x7B))
-_MARKS = b".,;:!?"
+_MARKS = b".,;:!?\"#$%&()*"
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _POWERS = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -147,23 +148,35 @@ class ChunkIds:
     """Token ids of chunks of text, encoding each distinct chunk once while it stays cached.
 
     ``encode`` gives the ids of a list of chunks, as :func:`joined_ids` does.  ``fixed`` chunks have given
-    ids.  The cache starts afresh once it holds more than ``limit`` chunks.
+    ids.  Once the cache holds more than ``limit`` chunks, the half that most blocks used remains.
     """
 
     def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]],
                  fixed: dict[bytes, list[int]] | None = None, limit: int = 500_000):
-        self._encode, self._fixed, self._limit = encode, fixed or {}, limit
-        self._forget()
+        self._encode, self._fixed, self._limit = encode, len(fixed or {}), limit
+        self._clear()
+        self._remember(list(fixed or {}), *joined_ids((fixed or {}).values()))
 
-    def _forget(self) -> None:
+    def _clear(self) -> None:
         self._slots: dict[bytes, int] = {}
         self._starts, self._flat = array("q", [0]), array("i")
-        self._remember(list(self._fixed), *joined_ids(self._fixed.values()))
+        self._uses = np.zeros(0, np.int64)
 
     def _remember(self, chunks: list[bytes], ids: np.ndarray, sizes: np.ndarray) -> None:
         self._slots.update(zip(chunks, range(len(self._slots), len(self._slots) + len(chunks)), strict=True))
         self._starts.frombytes((np.cumsum(sizes, dtype=np.int64) + len(self._flat)).tobytes())
         self._flat.frombytes(ids.astype(np.int32).tobytes())
+        self._uses = np.append(self._uses, np.zeros(len(chunks), np.int64))
+
+    def _forget_rare(self) -> None:
+        """Keep the fixed chunks and those that most blocks used; older uses then count half."""
+        uses, bounds, chunks = self._uses, np.array(self._starts), list(self._slots)
+        uses[:self._fixed] = np.iinfo(np.int64).max
+        kept = np.sort(np.argsort(-uses, kind="stable")[:max(self._limit // 2, self._fixed)])
+        ids, cuts = gather_spans(np.array(self._flat), bounds[kept], bounds[kept + 1])
+        self._clear()
+        self._remember([chunks[i] for i in kept.tolist()], ids, np.diff(cuts))
+        self._uses = uses[kept] // 2
 
     def __call__(self, block: Block, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of a block cut at ``starts``, and where the ids of each of its texts start.
@@ -174,14 +187,15 @@ class ChunkIds:
         coded = pa.LargeBinaryArray.from_buffers(
             pa.large_binary(), len(starts), [None, pa.py_buffer(cuts), pa.py_buffer(block.data)]).dictionary_encode()
         if len(self._slots) > self._limit:
-            self._forget()
-        chunks, known = coded.dictionary.to_pylist(), self._slots.get
-        slots = np.array([known(c, -1) for c in chunks], np.int64)
+            self._forget_rare()
+        chunks = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        slots = np.fromiter(map(self._slots.get, chunks, repeat(-1)), np.int64, len(chunks))
         missing = np.flatnonzero(slots < 0)
         if len(missing):
             slots[missing] = np.arange(len(self._slots), len(self._slots) + len(missing))
             new = [chunks[i] for i in missing.tolist()]
             self._remember(new, *self._encode(new))
+        self._uses[slots] += 1
         slots = slots[coded.indices.to_numpy()]
         bounds = np.array(self._starts)
         ids, ends = gather_spans(np.array(self._flat), bounds[slots], bounds[slots + 1])

@@ -36,26 +36,29 @@ NULL_ID = np.iinfo(np.int64).min
 #: Bytes of data for each two-bit code, and the codes of the four slots of each control byte.
 _WIDTHS = np.array([0, 1, 2, 4], np.int64)
 _SLOT_WIDTHS = _WIDTHS[(np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3]
+#: Bytes of text encoded at a time: every distinct word is looked up once for each block.
+BLOCK_BYTES = 1 << 22
 _IS_SPACE = byte_set(ASCII_SPACES)
 _LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 
 def pack(doc_ids: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> bytes:
     """File content for documents with the given numbers of ids, in order."""
-    distinct, inverse, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    rank = np.empty(len(order), np.uint32)
-    rank[order] = np.arange(len(order), dtype=np.uint32)
+    uses = np.bincount(ids)
+    distinct = np.flatnonzero(uses)
+    by_rank = distinct[np.argsort(-uses[distinct], kind="stable")]
+    rank = np.zeros(len(uses), np.uint32)
+    rank[by_rank] = np.arange(len(by_rank), dtype=np.uint32)
     slots = -(-sizes // 4) * 4
     starts, first = np.cumsum(slots) - slots, np.cumsum(sizes) - sizes
     padded = np.zeros(int(slots.sum()), "<u4")
-    padded[np.repeat(starts - first, sizes) + np.arange(len(ids))] = rank[inverse]
+    padded[np.repeat(starts - first, sizes) + np.arange(len(ids))] = rank[ids]
     codes = (padded > 0).astype(np.uint8) + (padded > 0xFF) + (padded > 0xFFFF)
     control = (codes.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8)
     data = padded.view(np.uint8).reshape(-1, 4)[np.arange(4) < _WIDTHS[codes][:, None]]
     counts = np.array([len(doc_ids), len(distinct), len(control), len(data), len(ids)], "<i8")
     return b"".join([MAGIC, counts.tobytes(), doc_ids.astype("<i8").tobytes(), sizes.astype("<u4").tobytes(),
-                     distinct[order].astype("<u4").tobytes(), control.tobytes(), data.tobytes()])
+                     by_rank.astype("<u4").tobytes(), control.tobytes(), data.tobytes()])
 
 
 def unpack(content: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -88,6 +91,7 @@ class WordTokenizer:
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores already
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import WhitespaceSplit
 
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
@@ -104,25 +108,37 @@ class WordTokenizer:
                               and self._tokenizer.normalizer.normalize_str("ABCXYZ") == "abcxyz"
                               and all(name.startswith(b"<|") for name in self._names))
         self._chunks = ChunkIds(self._encode_words)
+        # The rules for characters and splits take half the time.  Words of a to z skip them, if they change no such word.
+        bare = Tokenizer(self._tokenizer.model)
+        bare.pre_tokenizer = WhitespaceSplit()
+        known = [t.removesuffix(suffix or "") for t in vocabulary]
+        line = " ".join(sorted(t for t in known if t.isascii() and t.isalpha() and t.islower())[::10])
+        with_rules, without = (t.encode(line, add_special_tokens=False).ids for t in (self._tokenizer, bare))
+        self._for_letters = bare if self._ignores_case and with_rules == without else self._tokenizer
 
     def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Encode chunks.  Plain words go together, since their last tokens tell them apart."""
-        texts = [w.decode("utf-8", "replace") for w in words]
-        is_plain = np.fromiter((t.strip(" ").lower().isalpha() for t in texts), bool, len(texts))
-        plain, rest = np.flatnonzero(is_plain).tolist(), np.flatnonzero(~is_plain).tolist()
-        done, ids, sizes = [], [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
-        for at in range(0, len(plain), 1000):
-            some = plain[at:at + 1000]
-            line = " ".join([texts[i] for i in some])
-            found = np.array(self._tokenizer.encode_batch_fast([line], add_special_tokens=False)[0].ids, np.int32)
-            ends = np.flatnonzero(self._ends_word[found]) + 1
-            if len(ends) == len(some):
-                done += some
-                ids.append(found)
-                sizes.append(np.diff(ends, prepend=0))
+        letters, plain, rest = [], [], []
+        for i, word in enumerate(words):
+            if word.isalpha() and word.islower():
+                letters.append(i)
             else:
-                rest += some
-        alone = self._tokenizer.encode_batch_fast([texts[i] for i in rest], add_special_tokens=False)
+                (plain if word.decode("utf-8", "replace").lower().isalpha() else rest).append(i)
+        done, ids, sizes = [], [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+        for tokenizer, group in ((self._for_letters, letters), (self._tokenizer, plain)):
+            for at in range(0, len(group), 1000):
+                some = group[at:at + 1000]
+                line = b" ".join([words[i] for i in some]).decode("utf-8", "replace")
+                found = np.array(tokenizer.encode_batch_fast([line], add_special_tokens=False)[0].ids, np.int32)
+                ends = np.flatnonzero(self._ends_word[found]) + 1
+                if len(ends) == len(some):
+                    done += some
+                    ids.append(found)
+                    sizes.append(np.diff(ends, prepend=0))
+                else:
+                    rest += some
+        alone = self._tokenizer.encode_batch_fast([words[i].decode("utf-8", "replace") for i in rest],
+                                                  add_special_tokens=False)
         for part, new in zip((ids, sizes), joined_ids(one.ids for one in alone), strict=True):
             part.append(new)
         flat, counts = np.concatenate(ids), np.concatenate(sizes)
@@ -132,14 +148,18 @@ class WordTokenizer:
 
     def encode(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a block, and where the ids of each text start."""
-        if not len(block.data):
-            return np.zeros(0, np.int32), np.zeros(len(block.bounds), np.int64)
+        # White space only parts words: without it, a word is the same chunk wherever it stands.
         space = _IS_SPACE[block.data]
+        solid = np.flatnonzero(~space)
+        if not len(solid):
+            return np.zeros(0, np.int32), np.zeros(len(block.bounds), np.int64)
         opens = mark_after_letter(block.data)
-        opens[1:] |= ~space[1:] & space[:-1]
-        opens[block.bounds[:-1][np.diff(block.bounds) > 0]] = True
+        opens[1:] |= space[:-1]
+        opens, bounds = opens[solid], np.searchsorted(solid, block.bounds)
+        opens[bounds[:-1][np.diff(bounds) > 0]] = True
+        block = Block(block.first, block.data[solid], bounds)
         if self._ignores_case and b"<|" not in block.data.tobytes():
-            block = Block(block.first, _LOWER[block.data], block.bounds)
+            block = Block(block.first, _LOWER[block.data], bounds)
         return self._chunks(block, np.flatnonzero(opens))
 
 
@@ -174,7 +194,7 @@ def write(docs: DataFrame, tokenizer_path: str, end_id: int, text: str = "text",
     def encode(batch: pa.RecordBatch) -> list[pa.Array]:
         keys = batch.column("key").fill_null(int(NULL_ID)).to_numpy(zero_copy_only=False)
         payload = []
-        for block in blocks(batch.column("text")):
+        for block in blocks(batch.column("text"), BLOCK_BYTES):
             ids, bounds = word_tokenizer(definition.value).encode(block)
             small = ids.astype(kind)
             payload += [small[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]

@@ -8,6 +8,7 @@ import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -15,10 +16,11 @@ from tokenizers import Tokenizer
 
 from rentlake.llm import (bpe, contamination, language, neighbours, quality, queries, scoring, simhash, token_counts,
                           token_files, toxicity)
+from rentlake.llm.text import Block, ChunkIds, blocks, joined_ids
 
 # Invented texts with the cases that go wrong first: nulls, spaces, special tokens, wide spaces, long and repeated rows.
 TEXTS = [None, "", " ", "\n\n a  b\t", "It's a test, isn't it?", "x<|endoftext|> y", "a b　 c", "é ñandú 42 ½ 😀",
-         "the same line", "the same line", "word " * 5000, "A.b,c;d:e!f?g", "<|ENDOFTEXT|> Straße İ ΑΣ"]
+         "the same line", "the same line", "word " * 5000, "A.b,c;d:e!f?g", "f(x)*2 \"say\" a&&b#c$ 5%", "<|ENDOFTEXT|> Straße İ ΑΣ"]
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +53,34 @@ def test_token_files_return_what_was_written(docs):
         start += len(row.token_ids)
 
 
+def test_a_word_is_encoded_once_wherever_it_stands(monkeypatch):
+    seen, encode = [], token_files.WordTokenizer._encode_words
+    monkeypatch.setattr(token_files.WordTokenizer, "_encode_words",
+                        lambda self, words: seen.extend(words) or encode(self, words))
+    with open(_path("word_bpe_49k.json"), encoding="utf-8") as file:
+        tokenizer = token_files.WordTokenizer(file.read())
+    for block in blocks(pa.array(["Word word\nword, word", " word  word"])):
+        tokenizer.encode(block)
+    assert sorted(seen) == [b",", b"word"]
+
+
+def test_common_chunks_stay_cached_when_rare_ones_go():
+    seen = []
+
+    def encode(chunks):
+        seen.extend(chunks)
+        return joined_ids([len(c), ord(c[:1])] for c in chunks)
+
+    cache = ChunkIds(encode, {b"<s>": [7]}, limit=6)
+    for k in range(20):
+        words = [b"<s>", b"common", *(b"%c%d" % (97 + k, i) for i in range(3))]
+        data = np.frombuffer(b"".join(words), np.uint8)
+        starts = np.cumsum([0, *map(len, words)])
+        ids, bounds = cache(Block(0, data, np.array([0, len(data)])), starts[:-1])
+        assert ids.tolist() == [7, *(n for w in words[1:] for n in (len(w), w[0]))] and bounds.tolist() == [0, 9]
+    assert seen.count(b"common") == 1 and b"<s>" not in seen and len(seen) == 61
+
+
 def test_token_file_widths():
     ids = np.repeat(np.arange(70_000), 2)
     keys, sizes, back = token_files.unpack(token_files.pack(np.array([1, 2, 3]), np.array([0, 5, len(ids) - 5]), ids))
